@@ -43,7 +43,8 @@ def to_decimal(c: Column | str, dtype: str = WIDE) -> Column:
 
 def truncated_long(c: Column | str) -> Column:
     """A decimal number truncated toward zero (``"12.7"`` is 12); null if not a number."""
-    return to_decimal(c).cast("decimal(38,0)").try_cast("bigint")
+    d = to_decimal(c)
+    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("bigint")
 
 
 def is_bad_number(c: Column | str) -> Column:

@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.functions import dates, keys, measures
-from adtide.functions.measures import WIDE
+from adtide.functions.measures import (LINKEDIN_CONVERSION_FIELDS, LINKEDIN_SPEND_FIELDS,
+                                      LINKEDIN_VALUE_FIELDS, META_CONVERSION_EXCLUSIONS,
+                                      META_CONVERSION_HINTS, WIDE)
 from adtide.operators import pulls as P
 from adtide.schemas import MEASURES, METRICS_COLUMNS, MONEY
 from adtide.sources.tables import Landing
@@ -243,3 +245,165 @@ def web_daily(events: DataFrame, start: str, end: str, synced_at: str) -> DataFr
 
 def metrics_columns(df: DataFrame) -> DataFrame:
     return df.select(*METRICS_COLUMNS)
+
+
+# --- reference SQL (DuckDB) of the daily series, used to test the plans above -------------
+
+_PULL_INDEX_SQL = """
+pidx AS (
+  SELECT pull_id,
+         arg_min(source, page_no) AS source_raw, arg_min(account_id, page_no) AS account_raw,
+         arg_min(level, page_no) AS level, arg_min(status, page_no) AS status,
+         arg_min(range_start, page_no) AS range_start, arg_min(range_end, page_no) AS range_end,
+         arg_min(pulled_at, page_no) AS pulled_at, bool_or(conversions_ok) AS conversions_ok
+  FROM pulls GROUP BY pull_id),
+pcan AS (
+  SELECT *, lower(regexp_replace(source_raw, '^\\s+|\\s+$', '', 'g')) AS source FROM pidx)"""
+
+_WINNERS_SQL = """
+days AS (
+  SELECT account_id, pull_id, pulled_at, conversions_ok,
+         unnest(generate_series(range_start::TIMESTAMP, range_end::TIMESTAMP, INTERVAL 1 DAY))::DATE AS metric_date
+  FROM usable WHERE range_start <= range_end),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, metric_date
+                                 ORDER BY pulled_at DESC, pull_id DESC) AS rn FROM days) WHERE rn = 1)"""
+
+SYNC_GOOGLE_DAILY_SQL = f"""
+WITH {_PULL_INDEX_SQL},
+usable AS (
+  SELECT pull_id, regexp_replace(account_raw, '[-\\s]', '', 'g') AS account_id, range_start, range_end,
+         pulled_at, conversions_ok
+  FROM pcan WHERE source = 'google' AND status = 'ok'),
+{_WINNERS_SQL},
+rows AS (SELECT DISTINCT ON (pull_id, page_no, pos) * FROM google_rows),
+facts AS (
+  SELECT pull_id, try_strptime(segments.date, '%Y-%m-%d')::DATE AS metric_date,
+         sum(coalesce(TRY_CAST(metrics.cost_micros AS BIGINT), 0)) AS cost_micros,
+         sum(coalesce(TRY_CAST(metrics.clicks AS BIGINT), 0)) AS clicks,
+         sum(coalesce(TRY_CAST(metrics.impressions AS BIGINT), 0)) AS impressions,
+         sum(coalesce(TRY_CAST(metrics.conversions AS DECIMAL(38,6)), 0)) AS conversions,
+         sum(coalesce(TRY_CAST(metrics.conversions_value AS DECIMAL(38,6)), 0)) AS conversion_value
+  FROM rows GROUP BY ALL)
+SELECT 'google' AS source, w.account_id, w.metric_date,
+       coalesce(CAST(f.cost_micros AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)), 0)::DECIMAL(18,6) AS spend,
+       coalesce(f.clicks, 0)::BIGINT AS clicks, coalesce(f.impressions, 0)::BIGINT AS impressions,
+       coalesce(f.conversions, 0)::DECIMAL(18,6) AS conversions,
+       coalesce(f.conversion_value, 0)::DECIMAL(18,6) AS conversion_value, w.pulled_at AS synced_at
+FROM winners w LEFT JOIN facts f ON f.pull_id = w.pull_id AND f.metric_date = w.metric_date
+"""
+
+SYNC_META_DAILY_SQL = f"""
+WITH {_PULL_INDEX_SQL},
+bad AS (
+  SELECT DISTINCT pull_id FROM meta_insights
+  WHERE (spend IS NOT NULL AND TRY_CAST(spend AS DECIMAL(38,6)) IS NULL)
+     OR (clicks IS NOT NULL AND TRY_CAST(clicks AS DECIMAL(38,6)) IS NULL)
+     OR (impressions IS NOT NULL AND TRY_CAST(impressions AS DECIMAL(38,6)) IS NULL)),
+usable AS (
+  SELECT pull_id,
+         string_split(regexp_replace(trim(account_raw), '^act_', '', 'i'), ':')[-1] AS account_id,
+         range_start, range_end, pulled_at, conversions_ok
+  FROM pcan WHERE source = 'meta' AND level = 'account' AND status = 'ok'
+    AND pull_id NOT IN (SELECT pull_id FROM bad)),
+{_WINNERS_SQL},
+scored AS (
+  SELECT pull_id, page_no, pos, try_strptime(date_start, '%Y-%m-%d')::DATE AS metric_date,
+         coalesce(TRY_CAST(spend AS DECIMAL(38,6)), 0) AS spend,
+         coalesce(trunc(TRY_CAST(clicks AS DECIMAL(38,6))), 0)::BIGINT AS clicks,
+         coalesce(trunc(TRY_CAST(impressions AS DECIMAL(38,6))), 0)::BIGINT AS impressions,
+         coalesce(list_sum(list_transform(list_filter(actions, lambda a:
+             regexp_matches(lower(a.action_type), '{{hints}}')
+             AND NOT regexp_matches(lower(a.action_type), '{{exclusions}}')),
+             lambda a: coalesce(TRY_CAST(a.value AS DECIMAL(38,6)), 0))), 0) AS conversions,
+         coalesce(list_sum(list_transform(list_filter(action_values, lambda a:
+             regexp_matches(lower(a.action_type), '{{hints}}')
+             AND NOT regexp_matches(lower(a.action_type), '{{exclusions}}')),
+             lambda a: coalesce(TRY_CAST(a.value AS DECIMAL(38,6)), 0))), 0) AS conversion_value
+  FROM meta_insights),
+facts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pull_id, metric_date ORDER BY page_no DESC, pos DESC) AS rn
+    FROM scored WHERE metric_date IS NOT NULL) WHERE rn = 1)
+SELECT 'meta' AS source, w.account_id, w.metric_date,
+       coalesce(f.spend, 0)::DECIMAL(18,6) AS spend, coalesce(f.clicks, 0)::BIGINT AS clicks,
+       coalesce(f.impressions, 0)::BIGINT AS impressions,
+       coalesce(f.conversions, 0)::DECIMAL(18,6) AS conversions,
+       coalesce(f.conversion_value, 0)::DECIMAL(18,6) AS conversion_value, w.pulled_at AS synced_at
+FROM winners w LEFT JOIN facts f ON f.pull_id = w.pull_id AND f.metric_date = w.metric_date
+""".replace("{hints}", "|".join(META_CONVERSION_HINTS)).replace("{exclusions}", "|".join(META_CONVERSION_EXCLUSIONS))
+
+SYNC_WEB_DAILY_SQL = """
+WITH props AS (
+  SELECT DISTINCT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id FROM web_events),
+cal AS (
+  SELECT unnest(generate_series(TIMESTAMP '2025-12-02', TIMESTAMP '2025-12-31', INTERVAL 1 DAY))::DATE AS metric_date),
+counts AS (
+  SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id,
+         strptime(event_date, '%Y%m%d')::DATE AS metric_date,
+         count(*) FILTER (WHERE event_name = 'session_start') AS clicks,
+         count(*) FILTER (WHERE event_name = 'page_view') AS impressions,
+         count(*) FILTER (WHERE event_name IN ('purchase', 'generate_lead', 'sign_up', 'form_submit')) AS conversions
+  FROM web_events WHERE shard BETWEEN '20251202' AND '20251231' GROUP BY ALL)
+SELECT 'ga4' AS source, p.account_id, c0.metric_date, 0::DECIMAL(18,6) AS spend,
+       coalesce(c.clicks, 0)::BIGINT AS clicks, coalesce(c.impressions, 0)::BIGINT AS impressions,
+       coalesce(c.conversions, 0)::DECIMAL(18,6) AS conversions, 0::DECIMAL(18,6) AS conversion_value,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS synced_at
+FROM props p CROSS JOIN cal c0
+LEFT JOIN counts c ON c.account_id = p.account_id AND c.metric_date = c0.metric_date
+"""
+
+
+def _duck_truthy(field: str) -> str:
+    path = f"'$.{field}'"
+    return (f"(CASE json_type(j, {path}) WHEN 'VARCHAR' THEN length(json_extract_string(j, {path})) > 0 "
+            f"WHEN 'NULL' THEN false WHEN 'OBJECT' THEN false WHEN 'ARRAY' THEN false "
+            f"WHEN 'BOOLEAN' THEN false "
+            f"ELSE coalesce(TRY_CAST(json_extract_string(j, {path}) AS DOUBLE) <> 0, false) END)")
+
+
+def _duck_first_truthy(fields: tuple[str, ...]) -> str:
+    whens = " ".join(f"WHEN {_duck_truthy(f)} THEN TRY_CAST(json_extract_string(j, '$.{f}') AS DECIMAL(38,6))"
+                     for f in fields)
+    return f"(CASE {whens} END)"
+
+
+SYNC_LINKEDIN_DAILY_SQL = f"""
+WITH {_PULL_INDEX_SQL},
+usable AS (
+  SELECT pull_id, string_split(trim(account_raw), ':')[-1] AS account_id, range_start, range_end,
+         pulled_at, conversions_ok
+  FROM pcan WHERE source = 'linkedin' AND level = 'account' AND status = 'ok'),
+{_WINNERS_SQL},
+el AS (
+  SELECT pull_id, CASE WHEN json_valid(element) THEN element::JSON END AS j
+  FROM (SELECT DISTINCT ON (pull_id, page_no, pos) * FROM linkedin_analytics)),
+parts AS (
+  SELECT *, coalesce(json_type(j, '$.dateRange.start'), 'NULL') <> 'NULL' AS has_start FROM el),
+typed AS (
+  SELECT pull_id,
+         try_strptime(concat_ws('-',
+             TRY_CAST(json_extract_string(j, CASE WHEN has_start THEN '$.dateRange.start.year' ELSE '$.dateRange.year' END) AS INTEGER),
+             TRY_CAST(json_extract_string(j, CASE WHEN has_start THEN '$.dateRange.start.month' ELSE '$.dateRange.month' END) AS INTEGER),
+             TRY_CAST(json_extract_string(j, CASE WHEN has_start THEN '$.dateRange.start.day' ELSE '$.dateRange.day' END) AS INTEGER)),
+             '%Y-%m-%d')::DATE AS metric_date,
+         coalesce({_duck_first_truthy(LINKEDIN_SPEND_FIELDS)}, 0) AS spend,
+         coalesce(TRY_CAST(json_extract_string(j, '$.clicks') AS BIGINT), 0) AS clicks,
+         coalesce(TRY_CAST(json_extract_string(j, '$.impressions') AS BIGINT), 0) AS impressions,
+         {" + ".join(f"coalesce(TRY_CAST(json_extract_string(j, '$.{f}') AS DECIMAL(38,6)), 0)"
+                     for f in LINKEDIN_CONVERSION_FIELDS)} AS conversions,
+         coalesce({_duck_first_truthy(LINKEDIN_VALUE_FIELDS)}, 0) AS conversion_value
+  FROM parts),
+facts AS (
+  SELECT pull_id, metric_date, sum(spend) AS spend, sum(clicks) AS clicks, sum(impressions) AS impressions,
+         sum(conversions) AS conversions, sum(conversion_value) AS conversion_value
+  FROM typed WHERE metric_date IS NOT NULL GROUP BY ALL)
+SELECT 'linkedin' AS source, w.account_id, w.metric_date,
+       coalesce(f.spend, 0)::DECIMAL(18,6) AS spend, coalesce(f.clicks, 0)::BIGINT AS clicks,
+       coalesce(f.impressions, 0)::BIGINT AS impressions,
+       (CASE WHEN w.conversions_ok THEN coalesce(f.conversions, 0) ELSE 0 END)::DECIMAL(18,6) AS conversions,
+       (CASE WHEN w.conversions_ok THEN coalesce(f.conversion_value, 0) ELSE 0 END)::DECIMAL(18,6) AS conversion_value,
+       w.pulled_at AS synced_at
+FROM winners w LEFT JOIN facts f ON f.pull_id = w.pull_id AND f.metric_date = w.metric_date
+"""

@@ -20,6 +20,7 @@ from adtide.operators import linkedin_listing as LL
 from adtide.operators import media as ME
 from adtide.operators import pulls as P
 from adtide.operators import reports as R
+from adtide.operators import staging as ST
 from adtide.operators import web as WEB
 from adtide.plans import adhoc as Q
 from adtide.plans import scheduled as S
@@ -71,6 +72,29 @@ def resolve_date_ranges(spark, root):
     return P.resolve_date_ranges(_L(spark, root).pulls)
 
 
+# --- staging ---------------------------------------------------------------------------------
+
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{run_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_google_rows(spark, root):
+    L = _L(spark, root)
+    return _stage(spark, ST.stage_google_rows(L.pulls, L.google_rows), "stage_google_rows")
+
+
+def stage_meta_insights(spark, root):
+    L = _L(spark, root)
+    return _stage(spark, ST.stage_meta_insights(L.pulls, L.meta_insights), "stage_meta_insights")
+
+
+def stage_linkedin_elements(spark, root):
+    L = _L(spark, root)
+    return _stage(spark, ST.stage_linkedin_elements(L.pulls, L.linkedin_analytics), "stage_linkedin_elements")
+
+
 # --- registries ---------------------------------------------------------------------------
 
 def load_sync_clients(spark, root):

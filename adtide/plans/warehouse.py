@@ -25,7 +25,7 @@ _LINEAGE = [T.StructField("pull_id", T.StringType())]
 class TableSpec:
     schema: T.StructType
     key: tuple[str, ...]
-    partitions: tuple[str, ...]
+    partitions: tuple[str, ...]  # the last one is the date partition
 
 
 METRICS_DAILY_TABLE = TableSpec(
@@ -72,10 +72,11 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
     touched = b.select(*spec.partitions).distinct()
     # Partition values are bounded by the calendar (and the warehouse locations), so the
     # touched dates are collected to prune the stored table's scan statically.
-    dates = [r[0] for r in touched.select("metric_date").distinct().collect()]
+    day = spec.partitions[-1]
+    dates = [r[0] for r in touched.select(day).distinct().collect()]
     if not dates:
         return 0
-    stored = (read_stored(spark, path, spec).where(F.col("metric_date").isin(dates))
+    stored = (read_stored(spark, path, spec).where(F.col(day).isin(dates))
               .join(F.broadcast(touched), list(spec.partitions), "left_semi").select(*cols))
     order: Column
     if versioned:
