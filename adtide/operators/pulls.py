@@ -138,3 +138,74 @@ def resolve_date_ranges(pulls: DataFrame) -> DataFrame:
     match = ((F.col("start_date") == F.col("range_start")) & (F.col("end_date") == F.col("range_end")))
     return out.select("pull_id", "resolved_key", "is_fallback", "start_date", "end_date",
                       F.coalesce(match, F.lit(False)).alias("matches_window"))
+
+
+# --- reference SQL (DuckDB), used to test the plans above --------------------------------
+
+CANONICALIZE_KEYS_SQL = """
+WITH raw AS (SELECT DISTINCT source AS raw_source, account_id AS raw_account_id FROM pulls),
+c AS (SELECT *, lower(regexp_replace(raw_source, '^\\s+|\\s+$', '', 'g')) AS source FROM raw)
+SELECT raw_source, raw_account_id, source, source IN ('google', 'meta', 'linkedin') AS valid,
+       CASE source
+         WHEN 'google' THEN regexp_replace(raw_account_id, '[-\\s]', '', 'g')
+         WHEN 'meta' THEN string_split(regexp_replace(regexp_replace(raw_account_id, '^\\s+|\\s+$', '', 'g'),
+                                                      '^act_', '', 'i'), ':')[-1]
+         WHEN 'linkedin' THEN string_split(regexp_replace(raw_account_id, '^\\s+|\\s+$', '', 'g'), ':')[-1]
+       END AS account_id
+FROM c
+"""
+
+RESOLVE_DATE_RANGES_SQL = """
+WITH p AS (
+  SELECT pull_id, arg_min(preset, page_no) AS preset, arg_min(pulled_at, page_no) AS pulled_at,
+         arg_min(range_start, page_no) AS range_start, arg_min(range_end, page_no) AS range_end
+  FROM pulls GROUP BY pull_id),
+k AS (
+  SELECT *, CAST(timezone('UTC', pulled_at) AS DATE) AS as_of,
+         coalesce(nullif(upper(replace(regexp_replace(coalesce(preset, ''), '^\\s+|\\s+$', '', 'g'), '-', '_')), ''),
+                  'LAST_30_DAYS') AS key
+  FROM p),
+r AS (
+  SELECT *, CASE WHEN key IN ('LAST_7_DAYS', 'LAST_30_DAYS', 'LAST_90_DAYS', 'LAST_180_DAYS',
+                              'THIS_MONTH', 'LAST_MONTH') THEN key ELSE 'LAST_30_DAYS' END AS resolved_key
+  FROM k),
+s AS (
+  SELECT *, CASE resolved_key
+      WHEN 'LAST_7_DAYS' THEN as_of - 6 WHEN 'LAST_30_DAYS' THEN as_of - 29
+      WHEN 'LAST_90_DAYS' THEN as_of - 89 WHEN 'LAST_180_DAYS' THEN as_of - 179
+      WHEN 'THIS_MONTH' THEN date_trunc('month', as_of)::DATE
+      WHEN 'LAST_MONTH' THEN date_trunc('month', as_of - INTERVAL 1 MONTH)::DATE END AS start_date,
+    CASE resolved_key WHEN 'LAST_MONTH' THEN (date_trunc('month', as_of) - INTERVAL 1 DAY)::DATE
+                      ELSE as_of END AS end_date
+  FROM r)
+SELECT pull_id, resolved_key, resolved_key <> key AS is_fallback, start_date, end_date,
+       coalesce(start_date = range_start AND end_date = range_end, false) AS matches_window
+FROM s
+"""
+
+LATEST_PULLS_SQL = """
+WITH p AS (
+  SELECT pull_id, arg_min(source, page_no) AS source_raw, arg_min(account_id, page_no) AS account_raw,
+         arg_min(endpoint, page_no) AS endpoint, arg_min(level, page_no) AS level,
+         arg_min(granularity, page_no) AS granularity, arg_min(range_start, page_no) AS range_start,
+         arg_min(range_end, page_no) AS range_end, arg_min(pulled_at, page_no) AS pulled_at,
+         arg_min(status, page_no) AS status
+  FROM pulls GROUP BY pull_id),
+c AS (SELECT *, lower(regexp_replace(source_raw, '^\\s+|\\s+$', '', 'g')) AS source FROM p),
+k AS (
+  SELECT *, CASE source
+         WHEN 'google' THEN regexp_replace(account_raw, '[-\\s]', '', 'g')
+         WHEN 'meta' THEN string_split(regexp_replace(regexp_replace(account_raw, '^\\s+|\\s+$', '', 'g'),
+                                                      '^act_', '', 'i'), ':')[-1]
+         WHEN 'linkedin' THEN string_split(regexp_replace(account_raw, '^\\s+|\\s+$', '', 'g'), ':')[-1]
+       END AS account_id
+  FROM c WHERE source IN ('google', 'meta', 'linkedin') AND status = 'ok'),
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, account_id, endpoint, level, granularity,
+                                              range_start, range_end
+                                 ORDER BY pulled_at DESC, pull_id DESC) AS rn FROM k) WHERE rn = 1)
+SELECT DISTINCT c.source, c.account_id, c.endpoint, c.level, c.granularity, c.range_start, c.range_end,
+       c.pull_id, pg.page_no, c.pulled_at
+FROM chosen c JOIN pulls pg ON pg.pull_id = c.pull_id
+"""

@@ -80,3 +80,27 @@ def resolve_property_targets(events: DataFrame, properties: DataFrame) -> DataFr
     j = seen.join(reg, "account_id", "left")
     return j.select("account_id", "client_key", "project", "dataset",
                     F.when(F.col("client_key").isNotNull(), "registry").otherwise("unregistered").alias("resolved"))
+
+
+# --- reference SQL (DuckDB), used to test the plans above --------------------------------
+
+WEB_EVENT_COUNTS_SQL = """
+SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id,
+       strptime(event_date, '%Y%m%d')::DATE AS event_date, event_name,
+       count(*) AS events, count(DISTINCT user_pseudo_id) AS users,
+       count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL AND session_id IS NOT NULL
+                           THEN (user_pseudo_id, session_id) END) AS sessions
+FROM web_events GROUP BY ALL
+"""
+
+WEB_DATA_QUALITY_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM web_events GROUP BY ALL)
+SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id,
+       strptime(event_date, '%Y%m%d')::DATE AS event_date,
+       sum(n)::BIGINT AS rows, (sum(n) - count(*))::BIGINT AS duplicate_rows,
+       sum(CASE WHEN shard > event_date THEN n ELSE 0 END)::BIGINT AS late_rows,
+       sum(CASE WHEN user_pseudo_id IS NULL THEN n ELSE 0 END)::BIGINT AS no_user_rows,
+       sum(CASE WHEN session_id IS NULL THEN n ELSE 0 END)::BIGINT AS no_session_rows
+FROM d GROUP BY 1, 2
+"""
+
