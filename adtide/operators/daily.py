@@ -74,8 +74,13 @@ def meta_row_measures(rows: DataFrame) -> DataFrame:
 
 
 def linkedin_element_measures(elements: DataFrame) -> DataFrame:
-    """Typed B2B analytics elements: date, measures and pivot URNs from the JSON text."""
-    v = F.try_parse_json("element")
+    """Typed B2B analytics elements: date, measures and pivot URNs from the JSON text.
+
+    Each element is parsed once (to a variant); every field is then read from it.
+    """
+    parsed = elements.dropDuplicates(["pull_id", "page_no", "pos"]).select(
+        "pull_id", "page_no", "pos", F.try_parse_json("element").alias("v"))
+    v = F.col("v")
     start = F.try_variant_get(v, "$.dateRange.start", "variant")
     has_start = start.isNotNull() & ~F.coalesce(F.is_variant_null(start), F.lit(False))
 
@@ -84,16 +89,16 @@ def linkedin_element_measures(elements: DataFrame) -> DataFrame:
                 .otherwise(F.try_variant_get(v, f"$.dateRange.{name}", "int"))
     spend = measures.first_truthy_decimal(v, measures.LINKEDIN_SPEND_FIELDS)
     value = measures.first_truthy_decimal(v, measures.LINKEDIN_VALUE_FIELDS)
-    return (elements.dropDuplicates(["pull_id", "page_no", "pos"])
-            .select("pull_id", "page_no", "pos",
-                    F.try_variant_get(v, "$.pivotValues", "array<string>").alias("pivots"),
-                    dates.date_from_parts(part("year"), part("month"), part("day")).alias("metric_date"),
-                    _dec0(spend).alias("spend"),
-                    _long0(F.try_variant_get(v, "$.clicks", "bigint")).alias("clicks"),
-                    _long0(F.try_variant_get(v, "$.impressions", "bigint")).alias("impressions"),
-                    measures.sum_fields_decimal(v, measures.LINKEDIN_CONVERSION_FIELDS).alias("conversions"),
-                    _dec0(value).alias("conversion_value"),
-                    v.isNotNull().alias("parsed")))
+    return parsed.select(
+        "pull_id", "page_no", "pos",
+        F.try_variant_get(v, "$.pivotValues", "array<string>").alias("pivots"),
+        dates.date_from_parts(part("year"), part("month"), part("day")).alias("metric_date"),
+        _dec0(spend).alias("spend"),
+        _long0(F.try_variant_get(v, "$.clicks", "bigint")).alias("clicks"),
+        _long0(F.try_variant_get(v, "$.impressions", "bigint")).alias("impressions"),
+        measures.sum_fields_decimal(v, measures.LINKEDIN_CONVERSION_FIELDS).alias("conversions"),
+        _dec0(value).alias("conversion_value"),
+        v.isNotNull().alias("parsed"))
 
 
 # --- facts per (pull, day) ---------------------------------------------------------------

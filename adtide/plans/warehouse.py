@@ -66,37 +66,39 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
     cols = [f.name for f in spec.schema.fields]
     pull = F.coalesce(F.col("pull_id"), F.lit("")) if "pull_id" in cols else F.lit("")
     version = F.struct(F.col("synced_at"), pull)
+    values = [c for c in cols if c not in spec.key]
+    # The batch is computed once: it feeds the touched-partition list, the merge and the count.
     b = (batch.select(*cols).groupBy(*spec.key)
-         .agg(F.max_by(F.struct(*[c for c in cols if c not in spec.key]), version).alias("r"))
-         .select(*spec.key, "r.*").select(*cols))
-    touched = b.select(*spec.partitions).distinct()
-    # Partition values are bounded by the calendar (and the warehouse locations), so the
-    # touched dates are collected to prune the stored table's scan statically.
-    day = spec.partitions[-1]
-    dates = [r[0] for r in touched.select(day).distinct().collect()]
-    if not dates:
-        return 0
-    stored = (read_stored(spark, path, spec).where(F.col(day).isin(dates))
-              .join(F.broadcast(touched), list(spec.partitions), "left_semi").select(*cols))
-    order: Column
-    if versioned:
-        order = F.struct(version, F.col("_from_batch"))
-    else:
-        order = F.col("_from_batch")
-    merged = (stored.withColumn("_from_batch", F.lit(0))
-              .unionByName(b.withColumn("_from_batch", F.lit(1)))
-              .groupBy(*spec.key)
-              .agg(F.max_by(F.struct(*[c for c in cols if c not in spec.key], "_from_batch"),
-                            order).alias("r"))
-              .select(*spec.key, "r.*"))
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+         .agg(F.max_by(F.struct(*values), version).alias("r"))
+         .select(*spec.key, "r.*").select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = None
     try:
+        touched = b.select(*spec.partitions).distinct()
+        day = spec.partitions[-1]
+        # Partition values are bounded by the calendar (and the warehouse locations), so the
+        # touched days are collected to prune the stored table's scan statically.
+        days = [r[0] for r in touched.select(day).distinct().collect()]
+        if not days:
+            return 0
+        stored = (read_stored(spark, path, spec).where(F.col(day).isin(days))
+                  .join(F.broadcast(touched), list(spec.partitions), "left_semi").select(*cols))
+        order = F.struct(version, F.col("_from_batch")) if versioned else F.col("_from_batch")
+        merged = (stored.withColumn("_from_batch", F.lit(0))
+                  .unionByName(b.withColumn("_from_batch", F.lit(1)))
+                  .groupBy(*spec.key)
+                  .agg(F.max_by(F.struct(*values, "_from_batch"), order).alias("r"))
+                  .select(*spec.key, "r.*")).persist(StorageLevel.MEMORY_AND_DISK)
         written = merged.where(F.col("_from_batch") == 1).count()
-        (merged.select(*cols).repartition(*[F.col(p) for p in spec.partitions])
+        # An explicit writer count keeps one writer per partition group in parallel (adaptive
+        # execution would otherwise coalesce the small merged table into one serial writer).
+        writers = max(1, min(len(days), spark.sparkContext.defaultParallelism * 4))
+        (merged.select(*cols).repartition(writers, *[F.col(p) for p in spec.partitions])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partitions).parquet(path))
     finally:
-        merged.unpersist()
+        if merged is not None:
+            merged.unpersist()
+        b.unpersist()
     return written
 
 
