@@ -73,13 +73,15 @@ def meta_row_measures(rows: DataFrame) -> DataFrame:
         (~bad).alias("valid"))
 
 
-def linkedin_element_measures(elements: DataFrame) -> DataFrame:
+def linkedin_element_measures(elements: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed B2B analytics elements: date, measures and pivot URNs from the JSON text.
 
-    Each element is parsed once (to a variant); every field is then read from it.
+    Each element is parsed once (to a variant); every field is then read from it.  With
+    ``dedup`` copies of a landed element are removed first (the staging view needs that;
+    aggregating callers remove copies on the narrow typed columns instead).
     """
-    parsed = elements.dropDuplicates(["pull_id", "page_no", "pos"]).select(
-        "pull_id", "page_no", "pos", F.try_parse_json("element").alias("v"))
+    src = elements.dropDuplicates(["pull_id", "page_no", "pos"]) if dedup else elements
+    parsed = src.select("pull_id", "page_no", "pos", F.try_parse_json("element").alias("v"))
     v = F.col("v")
     start = F.try_variant_get(v, "$.dateRange.start", "variant")
     has_start = start.isNotNull() & ~F.coalesce(F.is_variant_null(start), F.lit(False))
@@ -103,29 +105,53 @@ def linkedin_element_measures(elements: DataFrame) -> DataFrame:
 
 # --- facts per (pull, day) ---------------------------------------------------------------
 
+def dedup_numeric(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Remove copies of landed rows (equal in ``pull_id, page_no, pos``).
+
+    Copies are identical, so grouping on the row key plus any columns the row determines
+    and taking ``max`` of the numeric values is exact, and it stays a hash aggregation on
+    narrow typed columns (no sort of wide text rows before the shuffle).
+    """
+    return df.groupBy("pull_id", "page_no", "pos", *keys).agg(*[F.max(c).alias(c) for c in values])
+
+
+def _google_values(rows: DataFrame) -> DataFrame:
+    m = F.col("metrics")
+    return rows.select(
+        "pull_id", "page_no", "pos", dates.iso_date(F.col("segments.date")).alias("metric_date"),
+        _long0(measures.to_long(m["cost_micros"])).alias("cost_micros"),
+        _long0(measures.to_long(m["clicks"])).alias("clicks"),
+        _long0(measures.to_long(m["impressions"])).alias("impressions"),
+        _dec0(measures.to_decimal(m["conversions"])).alias("conversions"),
+        _dec0(measures.to_decimal(m["conversions_value"])).alias("conversion_value"),
+    ).where(F.col("metric_date").isNotNull())
+
+
 def google_facts(rows: DataFrame) -> DataFrame:
-    r = google_row_measures(rows).where(F.col("metric_date").isNotNull())
-    return r.groupBy("pull_id", "metric_date").agg(
-        F.sum(_long0(F.col("cost_micros"))).alias("cost_micros"),
-        F.sum(_long0(F.col("clicks"))).alias("clicks"),
-        F.sum(_long0(F.col("impressions"))).alias("impressions"),
-        F.sum(_dec0(F.col("conversions"))).alias("conversions"),
-        F.sum(_dec0(F.col("conversions_value"))).alias("conversion_value"),
-    ).select("pull_id", "metric_date",
-             (F.col("cost_micros").cast("decimal(38,0)") / F.lit(1_000_000)).cast(WIDE).alias("spend"),
-             "clicks", "impressions", "conversions", "conversion_value")
+    vals = ["cost_micros", "clicks", "impressions", "conversions", "conversion_value"]
+    r = dedup_numeric(_google_values(rows), ["metric_date"], vals)
+    return r.groupBy("pull_id", "metric_date").agg(*[F.sum(c).alias(c) for c in vals]).select(
+        "pull_id", "metric_date",
+        (F.col("cost_micros").cast("decimal(38,0)") / F.lit(1_000_000)).cast(WIDE).alias("spend"),
+        "clicks", "impressions", "conversions", "conversion_value")
+
+
+def row_order() -> Column:
+    """A row's landing order within its pull as one number: page first, then position."""
+    return F.col("page_no").cast("bigint") * F.lit(1 << 32) + F.col("pos").cast("bigint")
 
 
 def meta_facts(rows: DataFrame) -> DataFrame:
-    """The last row of a day (by page and position) decides that day; rows are not summed."""
-    r = meta_row_measures(rows).where(F.col("metric_date").isNotNull())
-    last = F.max_by(F.struct(*MEASURES), F.struct("page_no", "pos"))
-    return (r.groupBy("pull_id", "metric_date").agg(last.alias("m"))
-            .select("pull_id", "metric_date", "m.*"))
+    """The last row of a day (by page and position) decides that day; rows are not summed.
+    Copies share their order key and values, so they need no removal."""
+    r = meta_row_measures(rows).where(F.col("metric_date").isNotNull()).withColumn("ord", row_order())
+    return r.groupBy("pull_id", "metric_date").agg(
+        *[F.max_by(c, "ord").alias(c) for c in MEASURES])
 
 
 def linkedin_facts(elements: DataFrame) -> DataFrame:
-    r = linkedin_element_measures(elements).where(F.col("metric_date").isNotNull())
+    r = linkedin_element_measures(elements, dedup=False).where(F.col("metric_date").isNotNull())
+    r = dedup_numeric(r, ["metric_date"], list(MEASURES))
     return r.groupBy("pull_id", "metric_date").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 

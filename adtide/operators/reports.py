@@ -51,17 +51,23 @@ def meta_entity_rows(L: Landing, level: str, start: str, end: str) -> DataFrame:
     """Insight rows of the winning pull of each (account, day) in range, copies removed."""
     winners = range_winners(L, "meta", level, start, end).select(
         "pull_id", "metric_date", "account_id", "pulled_at")
-    rows = D.meta_row_measures(L.meta_insights.dropDuplicates(["pull_id", "page_no", "pos"])) \
-        .drop("account_id")
+    rows = D.meta_row_measures(L.meta_insights).drop("account_id")
     return rows.join(winners, ["pull_id", "metric_date"])
 
 
+def _meta_sums(rows: DataFrame, idcol: str) -> DataFrame:
+    """Summed measures per (account, entity) over distinct landed rows."""
+    deduped = D.dedup_numeric(rows, ["account_id", "metric_date", idcol], list(D.MEASURES))
+    return deduped.groupBy("account_id", F.col(idcol).alias("id")).agg(
+        *[F.sum(c).alias(c) for c in D.MEASURES])
+
+
 def meta_campaign_report(L: Landing, start: str, end: str) -> DataFrame:
     r = meta_entity_rows(L, "campaign", start, end).where(F.col("campaign_id").isNotNull())
     order = F.struct("pulled_at", "pull_id", "page_no", "pos")
-    out = (r.groupBy("account_id", F.col("campaign_id").alias("id"))
-           .agg(_last_non_empty("campaign_name", order).alias("name"),
-                *[F.sum(c).alias(c) for c in D.MEASURES]))
+    names = (r.groupBy("account_id", F.col("campaign_id").alias("id"))
+             .agg(_last_non_empty("campaign_name", order).alias("name")))
+    out = _meta_sums(r, "campaign_id").join(names, ["account_id", "id"])
     return out.select(
         "account_id", "id", F.lit("campaign").alias("entity_level"),
         keys.null_to_blank("name").alias("name"), F.lit("").alias("status"),
@@ -72,10 +78,10 @@ def meta_campaign_report(L: Landing, start: str, end: str) -> DataFrame:
 def meta_adset_report(L: Landing, start: str, end: str, campaign_id: str | None = None) -> DataFrame:
     r = meta_entity_rows(L, "adset", start, end).where(F.col("adset_id").isNotNull())
     order = F.struct("pulled_at", "pull_id", "page_no", "pos")
-    out = (r.groupBy("account_id", F.col("adset_id").alias("id"))
-           .agg(_last_non_empty("adset_name", order).alias("name"),
-                F.max_by(F.struct("campaign_id", "campaign_name"), order).alias("parent"),
-                *[F.sum(c).alias(c) for c in D.MEASURES]))
+    names = (r.groupBy("account_id", F.col("adset_id").alias("id"))
+             .agg(_last_non_empty("adset_name", order).alias("name"),
+                  F.max_by(F.struct("campaign_id", "campaign_name"), order).alias("parent")))
+    out = _meta_sums(r, "adset_id").join(names, ["account_id", "id"])
     out = out.select(
         "account_id", "id", F.lit("adset").alias("entity_level"),
         keys.null_to_blank("name").alias("name"), F.lit("").alias("status"),
@@ -98,12 +104,15 @@ def linkedin_entity_rows(L: Landing, level: str, urn_type: str, start: str, end:
     """
     winners = range_winners(L, "linkedin", level, start, end).select(
         "pull_id", "metric_date", "account_id", "conversions_ok")
-    el = D.linkedin_element_measures(L.linkedin_analytics).where(F.col("metric_date").isNotNull())
+    el = D.linkedin_element_measures(L.linkedin_analytics, dedup=False).where(F.col("metric_date").isNotNull())
     wanted = F.filter("pivots", lambda u: (media.urn_type(u) == urn_type)
                       & (F.substring_index(u, ":", -1) != ""))
-    per_pull = (el.select("pull_id", "metric_date", *D.MEASURES,
-                          F.explode(wanted).alias("urn"))
-                .groupBy("pull_id", "metric_date", F.substring_index("urn", ":", -1).alias("id"))
+    per_urn = el.select("pull_id", "page_no", "pos", "metric_date", *D.MEASURES,
+                        F.posexplode(wanted).alias("k", "urn"))
+    # Copies of an element are removed on (row key, pivot position): narrow, hash-aggregated.
+    deduped = D.dedup_numeric(per_urn.withColumn("id", F.substring_index("urn", ":", -1)),
+                              ["k", "id", "metric_date"], list(D.MEASURES))
+    per_pull = (deduped.groupBy("pull_id", "metric_date", "id")
                 .agg(*[F.sum(c).alias(c) for c in D.MEASURES]))
     j = per_pull.join(winners, ["pull_id", "metric_date"])
     ok = F.coalesce(F.col("conversions_ok"), F.lit(False))
