@@ -150,8 +150,11 @@ def meta_facts(rows: DataFrame) -> DataFrame:
 
 
 def linkedin_facts(elements: DataFrame) -> DataFrame:
-    r = linkedin_element_measures(elements, dedup=False).where(F.col("metric_date").isNotNull())
-    r = dedup_numeric(r, ["metric_date"], list(MEASURES))
+    # The date is an aggregated value of the copy removal, not a grouping key: a filter on it
+    # then stays above the aggregation instead of being pushed down into the JSON parsing
+    # (where the optimizer would inline the parse once per date part).
+    r = dedup_numeric(linkedin_element_measures(elements, dedup=False), [], ["metric_date", *MEASURES])
+    r = r.where(F.col("metric_date").isNotNull())
     return r.groupBy("pull_id", "metric_date").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 

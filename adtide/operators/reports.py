@@ -104,15 +104,15 @@ def linkedin_entity_rows(L: Landing, level: str, urn_type: str, start: str, end:
     """
     winners = range_winners(L, "linkedin", level, start, end).select(
         "pull_id", "metric_date", "account_id", "conversions_ok")
-    el = D.linkedin_element_measures(L.linkedin_analytics, dedup=False).where(F.col("metric_date").isNotNull())
+    el = D.linkedin_element_measures(L.linkedin_analytics, dedup=False)
     wanted = F.filter("pivots", lambda u: (media.urn_type(u) == urn_type)
                       & (F.substring_index(u, ":", -1) != ""))
     per_urn = el.select("pull_id", "page_no", "pos", "metric_date", *D.MEASURES,
                         F.posexplode(wanted).alias("k", "urn"))
     # Copies of an element are removed on (row key, pivot position): narrow, hash-aggregated.
     deduped = D.dedup_numeric(per_urn.withColumn("id", F.substring_index("urn", ":", -1)),
-                              ["k", "id", "metric_date"], list(D.MEASURES))
-    per_pull = (deduped.groupBy("pull_id", "metric_date", "id")
+                              ["k", "id"], ["metric_date", *D.MEASURES])
+    per_pull = (deduped.where(F.col("metric_date").isNotNull()).groupBy("pull_id", "metric_date", "id")
                 .agg(*[F.sum(c).alias(c) for c in D.MEASURES]))
     j = per_pull.join(winners, ["pull_id", "metric_date"])
     ok = F.coalesce(F.col("conversions_ok"), F.lit(False))
