@@ -65,7 +65,8 @@ def approx_property_reach(events: DataFrame, lg_k: int = REACH_LG_K) -> DataFram
     e = _prop_day(events).withColumn("period", F.date_format("day", "yyyy-MM"))
     months = e.groupBy(F.col("property_id").alias("account_id"), "period").agg(
         F.hll_sketch_agg(F.col("user_pseudo_id"), lg_k).alias("sk"))
-    per_month = months.select("account_id", "period", F.hll_sketch_estimate("sk").alias("users"))
+    per_month = months.where(F.col("period").isNotNull()).select(
+        "account_id", "period", F.hll_sketch_estimate("sk").alias("users"))
     overall = months.groupBy("account_id").agg(F.hll_union_agg("sk").alias("sk")).select(
         "account_id", F.lit("all").alias("period"), F.hll_sketch_estimate("sk").alias("users"))
     return per_month.unionByName(overall).select("account_id", "period", F.col("users").cast("bigint"))
