@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtide.schemas import ACCOUNT_DAILY, METRICS_COLUMNS, METRICS_DAILY
+from adtide.schemas import ACCOUNT_DAILY, CAMPAIGN_DAILY, METRICS_COLUMNS, METRICS_DAILY
 
 _LINEAGE = [T.StructField("pull_id", T.StringType())]
 
@@ -50,6 +50,26 @@ def ensure_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
         .partitionBy(*spec.partitions).parquet(path)
 
 
+CAMPAIGN_DAILY_TABLE = TableSpec(
+    T.StructType([T.StructField("platform", T.StringType())] + CAMPAIGN_DAILY.fields
+                 + [T.StructField("project", T.StringType()), T.StructField("dataset", T.StringType())]),
+    ("project", "dataset", "platform", "account_id", "campaign_id", "metric_date"),
+    ("project", "dataset", "metric_date"))
+
+WAREHOUSE_TABLES = {"metrics_daily": METRICS_DAILY_TABLE, "metrics_account_daily": ACCOUNT_DAILY_TABLE,
+                    "metrics_campaign_daily": CAMPAIGN_DAILY_TABLE}
+
+
+def ensure_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create the three fact tables below ``root`` if missing (idempotent); returns their
+    paths.  All are partitioned by date."""
+    paths = {}
+    for name, spec in WAREHOUSE_TABLES.items():
+        paths[name] = f"{root.rstrip('/')}/{name}"
+        ensure_table(spark, paths[name], spec)
+    return paths
+
+
 def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(path)
 
