@@ -39,11 +39,22 @@ ACCOUNT_DAILY_TABLE = TableSpec(
     ("project", "dataset", "metric_date"))
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """True when the table folder holds at least one partition (a cheap top-level listing)."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(hpath))
+
+
 def ensure_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Create an empty table at ``path`` if none exists (idempotent)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs(spark, path)
     if fs.exists(hpath):
         return
     spark.createDataFrame([], spec.schema).write.mode("ignore") \
@@ -100,15 +111,26 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
         days = [r[0] for r in touched.select(day).distinct().collect()]
         if not days:
             return 0
-        stored = (read_stored(spark, path, spec).where(F.col(day).isin(days))
-                  .join(F.broadcast(touched), list(spec.partitions), "left_semi").select(*cols))
-        order = F.struct(version, F.col("_from_batch")) if versioned else F.col("_from_batch")
-        merged = (stored.withColumn("_from_batch", F.lit(0))
-                  .unionByName(b.withColumn("_from_batch", F.lit(1)))
-                  .groupBy(*spec.key)
-                  .agg(F.max_by(F.struct(*values, "_from_batch"), order).alias("r"))
-                  .select(*spec.key, "r.*")).persist(StorageLevel.MEMORY_AND_DISK)
-        written = merged.where(F.col("_from_batch") == 1).count()
+        if has_partitions(spark, path):
+            stored = (read_stored(spark, path, spec).where(F.col(day).isin(days))
+                      .join(F.broadcast(touched), list(spec.partitions), "left_semi").select(*cols))
+            order = F.struct(version, F.col("_from_batch")) if versioned else F.col("_from_batch")
+            merged = (stored.withColumn("_from_batch", F.lit(0))
+                      .unionByName(b.withColumn("_from_batch", F.lit(1)))
+                      .groupBy(*spec.key)
+                      .agg(F.max_by(F.struct(*values, "_from_batch"), order).alias("r"))
+                      .select(*spec.key, "r.*"))
+            if versioned:
+                # counted and written: computed once
+                merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+                written = merged.where(F.col("_from_batch") == 1).count()
+            else:
+                # Without the version rule every batch key is written (replaced or inserted).
+                written = b.count()
+        else:
+            # A new table has nothing to merge: the deduplicated batch is the table.
+            merged = b.withColumn("_from_batch", F.lit(1))
+            written = b.count()
         # An explicit writer count keeps one writer per partition group in parallel (adaptive
         # execution would otherwise coalesce the small merged table into one serial writer).
         writers = max(1, min(len(days), spark.sparkContext.defaultParallelism * 4))
@@ -116,7 +138,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partitions).parquet(path))
     finally:
-        if merged is not None:
+        if merged is not None and merged.is_cached:
             merged.unpersist()
         b.unpersist()
     return written
