@@ -224,6 +224,25 @@ def platform_pull_daily(L: Landing, platform: str, pulled_before: str | None = N
     return _finish(joined, platform, ["pull_id", "landed_at"])
 
 
+def all_pull_daily(L: Landing, pulled_before: str | None = None) -> DataFrame:
+    """``platform_pull_daily`` of the three ad platforms."""
+    out = None
+    for name in PLATFORMS:
+        d = platform_pull_daily(L, name, pulled_before=pulled_before)
+        out = d if out is None else out.unionByName(d)
+    return out
+
+
+def newest_per_day(pull_daily: DataFrame) -> DataFrame:
+    """Reduce per-pull daily rows to the daily series: the newest pull decides each
+    (source, account, day).  Over any subset of pulls this equals the daily series built
+    from that subset alone."""
+    version = F.struct("synced_at", "pull_id")
+    return (pull_daily.groupBy("source", "account_id", "metric_date")
+            .agg(F.max_by(F.struct(*MEASURES, "synced_at", "pull_id"), version).alias("r"))
+            .select("source", "account_id", "metric_date", "r.*"))
+
+
 def paid_daily(L: Landing, pulled_before: str | None = None, with_pull: bool = False,
                pulled_from: str | None = None) -> DataFrame:
     """Union of the three ad platforms' daily series."""

@@ -164,17 +164,29 @@ def date_coverage(spark, root):
 
 
 def merge_account_daily(spark, root, cutoff=MERGE_CUTOFF):
-    """Store the series known before ``cutoff``, then merge the later pulls' rows into it."""
+    """Store the series known before ``cutoff``, then merge the later pulls' rows into it.
+
+    Each pull's daily rows are computed once; the stored table and the batch are the
+    newest-pull reductions of the pulls before and after the cut-off.
+    """
+    from pyspark import StorageLevel
     L = _L(spark, root)
     path = f"{run_dir(spark, 'merge_account_daily')}/metrics_account_daily"
+    loc = F.create_map(*[F.lit(x) for kv in REG.DEFAULT_DATASETS.items() for x in kv])
 
     def shaped(df: DataFrame) -> DataFrame:
-        loc = F.create_map(*[F.lit(x) for kv in REG.DEFAULT_DATASETS.items() for x in kv])
         return W.as_account_daily(df).withColumn("project", F.lit("warehouse")) \
                 .withColumn("dataset", F.element_at(loc, F.col("platform")))
-    W.ensure_table(spark, path, W.ACCOUNT_DAILY_TABLE)
-    W.upsert(spark, path, shaped(D.paid_daily(L, pulled_before=cutoff)), W.ACCOUNT_DAILY_TABLE)
-    W.upsert(spark, path, shaped(D.paid_daily(L, pulled_from=cutoff)), W.ACCOUNT_DAILY_TABLE)
+    per_pull = D.all_pull_daily(L).persist(StorageLevel.MEMORY_AND_DISK)
+    cut = F.lit(cutoff).cast("timestamp")
+    try:
+        W.ensure_table(spark, path, W.ACCOUNT_DAILY_TABLE)
+        W.upsert(spark, path, shaped(D.newest_per_day(per_pull.where(F.col("synced_at") < cut))),
+                 W.ACCOUNT_DAILY_TABLE)
+        W.upsert(spark, path, shaped(D.newest_per_day(per_pull.where(F.col("synced_at") >= cut))),
+                 W.ACCOUNT_DAILY_TABLE)
+    finally:
+        per_pull.unpersist()
     return W.read_stored(spark, path, W.ACCOUNT_DAILY_TABLE).select(
         "platform", "account_id", "metric_date", "spend", "clicks", "impressions", "conversions",
         "conversion_value", "synced_at")
