@@ -117,6 +117,21 @@ def _write_and_read(spark: SparkSession, daily: DataFrame, name: str) -> DataFra
     return W.read_metrics_daily(spark, path)
 
 
+def google_daily(spark, root):
+    """The search-platform daily series (no write)."""
+    return D.platform_daily(_L(spark, root), "google")
+
+
+def meta_daily(spark, root):
+    """The social-platform daily series from account-level pulls (no write)."""
+    return D.platform_daily(_L(spark, root), "meta")
+
+
+def linkedin_daily(spark, root):
+    """The B2B-platform daily series from account-level pulls (no write)."""
+    return D.platform_daily(_L(spark, root), "linkedin")
+
+
 def sync_google_daily(spark, root):
     return _write_and_read(spark, D.platform_daily(_L(spark, root), "google", with_pull=True), "sync_google")
 
