@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from adtide.functions import dates, keys
 
-# Relative standard error of the distinct-user estimates (HyperLogLog++).
-USERS_RSD = 0.01
-# log2 of the sketch size for mergeable reach sketches (about 0.8% standard error).
-REACH_LG_K = 14
+# log2 of the sketch size of the mergeable distinct-user sketches: about 0.8% standard error
+# at large counts, while small counts stay exact (the sketch keeps hash coupons until full).
+USERS_LG_K = 14
+REACH_LG_K = USERS_LG_K
 
 
 def _prop_day(events: DataFrame) -> DataFrame:
@@ -49,11 +49,12 @@ def web_data_quality(events: DataFrame) -> DataFrame:
                                            "no_session_rows")])
 
 
-def approx_daily_users(events: DataFrame, rsd: float = USERS_RSD) -> DataFrame:
-    """Approximate distinct users per property and event day (HyperLogLog++)."""
+def approx_daily_users(events: DataFrame, lg_k: int = USERS_LG_K) -> DataFrame:
+    """Approximate distinct users per property and event day (mergeable HLL sketches,
+    combined map-side, so a hot property never meets in one task)."""
     e = _prop_day(events)
     return e.groupBy(F.col("property_id").alias("account_id"), F.col("day").alias("event_date")) \
-        .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("bigint").alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_pseudo_id"), lg_k)).cast("bigint").alias("users"))
 
 
 def approx_property_reach(events: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
