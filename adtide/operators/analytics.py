@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtide.functions import dates
 from adtide.operators import daily as D
 from adtide.operators import pulls as P
 from adtide.schemas import MEASURES, MONEY

@@ -300,7 +300,7 @@ def metrics_columns(df: DataFrame) -> DataFrame:
     return df.select(*METRICS_COLUMNS)
 
 
-# --- reference SQL (DuckDB) of the daily series, used to test the plans above -------------
+# --- independent SQL (DuckDB) of the daily series, used to test the plans above -----------
 
 _PULL_INDEX_SQL = """
 pidx AS (

@@ -140,7 +140,7 @@ def resolve_date_ranges(pulls: DataFrame) -> DataFrame:
                       F.coalesce(match, F.lit(False)).alias("matches_window"))
 
 
-# --- reference SQL (DuckDB), used to test the plans above --------------------------------
+# --- independent SQL (DuckDB), used to test the plans above ------------------------------
 
 CANONICALIZE_KEYS_SQL = """
 WITH raw AS (SELECT DISTINCT source AS raw_source, account_id AS raw_account_id FROM pulls),

@@ -84,7 +84,7 @@ def resolve_property_targets(events: DataFrame, properties: DataFrame) -> DataFr
                     F.when(F.col("client_key").isNotNull(), "registry").otherwise("unregistered").alias("resolved"))
 
 
-# --- reference SQL (DuckDB), used to test the plans above --------------------------------
+# --- independent SQL (DuckDB), used to test the plans above ------------------------------
 
 WEB_EVENT_COUNTS_SQL = """
 SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id,

@@ -59,8 +59,6 @@ def test_linkedin_campaign_rows_rollup_and_pivot_types(spark):
         ("l", "linkedin", "adCampaigns", None, c + "2", None, "ok", json.dumps({"name": "B", "campaignGroupUrn": "urn:li:sponsoredCampaignGroup:7"})),
         ("l", "linkedin", "adCampaigns", None, c + "3", None, "ok", json.dumps({"name": "C", "status": "ACTIVE"})),
     ])
-    import datetime as dt
-    from pyspark.sql import functions as F
     L = Landing(spark, root)
     rows = {r["id"]: r for r in R.linkedin_campaign_report(L, *Q).collect()}
     assert sorted(rows) == ["1", "2", "3"]          # the group URN is not a campaign
@@ -70,4 +68,3 @@ def test_linkedin_campaign_rows_rollup_and_pivot_types(spark):
         {"7": (Decimal("3.000000"), 2), "3": (Decimal("4.000000"), 1)}
     groups = {r["id"]: r for r in R.linkedin_group_report(L, *Q).collect()}
     assert (groups["3"]["name"], groups["3"]["status"]) == ("C", "ACTIVE")   # its own group
-    del dt, F
