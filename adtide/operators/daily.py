@@ -347,6 +347,25 @@ SELECT 'google' AS source, w.account_id, w.metric_date,
 FROM winners w LEFT JOIN facts f ON f.pull_id = w.pull_id AND f.metric_date = w.metric_date
 """
 
+_META_SCORED_SQL = """
+scored AS (
+  SELECT pull_id, page_no, pos, campaign_id, campaign_name, adset_id, adset_name,
+         try_strptime(date_start, '%Y-%m-%d')::DATE AS metric_date,
+         coalesce(TRY_CAST(spend AS DECIMAL(38,6)), 0) AS spend,
+         coalesce(trunc(TRY_CAST(clicks AS DECIMAL(38,6))), 0)::BIGINT AS clicks,
+         coalesce(trunc(TRY_CAST(impressions AS DECIMAL(38,6))), 0)::BIGINT AS impressions,
+         coalesce(list_sum(list_transform(list_filter(actions, lambda a:
+             regexp_matches(lower(a.action_type), '{hints}')
+             AND NOT regexp_matches(lower(a.action_type), '{exclusions}')),
+             lambda a: coalesce(TRY_CAST(a.value AS DECIMAL(38,6)), 0))), 0) AS conversions,
+         coalesce(list_sum(list_transform(list_filter(action_values, lambda a:
+             regexp_matches(lower(a.action_type), '{hints}')
+             AND NOT regexp_matches(lower(a.action_type), '{exclusions}')),
+             lambda a: coalesce(TRY_CAST(a.value AS DECIMAL(38,6)), 0))), 0) AS conversion_value
+  FROM meta_insights)
+""".replace("{hints}", "|".join(META_CONVERSION_HINTS)).replace(
+    "{exclusions}", "|".join(META_CONVERSION_EXCLUSIONS))
+
 SYNC_META_DAILY_SQL = f"""
 WITH {_PULL_INDEX_SQL},
 bad AS (
@@ -361,20 +380,7 @@ usable AS (
   FROM pcan WHERE source = 'meta' AND level = 'account' AND status = 'ok'
     AND pull_id NOT IN (SELECT pull_id FROM bad)),
 {_WINNERS_SQL},
-scored AS (
-  SELECT pull_id, page_no, pos, try_strptime(date_start, '%Y-%m-%d')::DATE AS metric_date,
-         coalesce(TRY_CAST(spend AS DECIMAL(38,6)), 0) AS spend,
-         coalesce(trunc(TRY_CAST(clicks AS DECIMAL(38,6))), 0)::BIGINT AS clicks,
-         coalesce(trunc(TRY_CAST(impressions AS DECIMAL(38,6))), 0)::BIGINT AS impressions,
-         coalesce(list_sum(list_transform(list_filter(actions, lambda a:
-             regexp_matches(lower(a.action_type), '{{hints}}')
-             AND NOT regexp_matches(lower(a.action_type), '{{exclusions}}')),
-             lambda a: coalesce(TRY_CAST(a.value AS DECIMAL(38,6)), 0))), 0) AS conversions,
-         coalesce(list_sum(list_transform(list_filter(action_values, lambda a:
-             regexp_matches(lower(a.action_type), '{{hints}}')
-             AND NOT regexp_matches(lower(a.action_type), '{{exclusions}}')),
-             lambda a: coalesce(TRY_CAST(a.value AS DECIMAL(38,6)), 0))), 0) AS conversion_value
-  FROM meta_insights),
+{_META_SCORED_SQL},
 facts AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY pull_id, metric_date ORDER BY page_no DESC, pos DESC) AS rn
@@ -422,20 +428,15 @@ def _duck_first_truthy(fields: tuple[str, ...]) -> str:
     return f"(CASE {whens} END)"
 
 
-SYNC_LINKEDIN_DAILY_SQL = f"""
-WITH {_PULL_INDEX_SQL},
-usable AS (
-  SELECT pull_id, string_split(trim(account_raw), ':')[-1] AS account_id, range_start, range_end,
-         pulled_at, conversions_ok
-  FROM pcan WHERE source = 'linkedin' AND level = 'account' AND status = 'ok'),
-{_WINNERS_SQL},
+_LI_TYPED_SQL = f"""
 el AS (
-  SELECT pull_id, CASE WHEN json_valid(element) THEN element::JSON END AS j
+  SELECT pull_id, page_no, pos, CASE WHEN json_valid(element) THEN element::JSON END AS j
   FROM (SELECT DISTINCT ON (pull_id, page_no, pos) * FROM linkedin_analytics)),
 parts AS (
   SELECT *, coalesce(json_type(j, '$.dateRange.start'), 'NULL') <> 'NULL' AS has_start FROM el),
 typed AS (
-  SELECT pull_id,
+  SELECT pull_id, page_no, pos,
+         CAST(json_extract(j, '$.pivotValues') AS VARCHAR[]) AS pivots,
          try_strptime(concat_ws('-',
              TRY_CAST(json_extract_string(j, CASE WHEN has_start THEN '$.dateRange.start.year' ELSE '$.dateRange.year' END) AS INTEGER),
              TRY_CAST(json_extract_string(j, CASE WHEN has_start THEN '$.dateRange.start.month' ELSE '$.dateRange.month' END) AS INTEGER),
@@ -447,7 +448,17 @@ typed AS (
          {" + ".join(f"coalesce(TRY_CAST(json_extract_string(j, '$.{f}') AS DECIMAL(38,6)), 0)"
                      for f in LINKEDIN_CONVERSION_FIELDS)} AS conversions,
          coalesce({_duck_first_truthy(LINKEDIN_VALUE_FIELDS)}, 0) AS conversion_value
-  FROM parts),
+  FROM parts)
+"""
+
+SYNC_LINKEDIN_DAILY_SQL = f"""
+WITH {_PULL_INDEX_SQL},
+usable AS (
+  SELECT pull_id, string_split(trim(account_raw), ':')[-1] AS account_id, range_start, range_end,
+         pulled_at, conversions_ok
+  FROM pcan WHERE source = 'linkedin' AND level = 'account' AND status = 'ok'),
+{_WINNERS_SQL},
+{_LI_TYPED_SQL},
 facts AS (
   SELECT pull_id, metric_date, sum(spend) AS spend, sum(clicks) AS clicks, sum(impressions) AS impressions,
          sum(conversions) AS conversions, sum(conversion_value) AS conversion_value

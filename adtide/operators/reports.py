@@ -299,3 +299,82 @@ def google_summary_all(L: Landing, start: str, end: str) -> DataFrame:
         F.coalesce(F.col("conversions"), F.lit(0)).cast(MONEY).alias("conversions"),
         F.coalesce(F.col("spend"), F.lit(0)).cast(MONEY).alias("spend"),
         F.when(imp == 0, F.lit(0.0)).otherwise(clk.cast("double") / imp.cast("double")).alias("ctr"))
+
+
+# --- independent SQL (DuckDB), used to test the plans above --------------------------------
+
+def _newest_ok_body_sql(name: str, endpoint: str) -> str:
+    return f"""
+{name} AS (
+  SELECT id, body FROM (
+    SELECT string_split(regexp_replace(ref, '^\\s+|\\s+$', '', 'g'), ':')[-1] AS id, body,
+           row_number() OVER (PARTITION BY string_split(regexp_replace(ref, '^\\s+|\\s+$', '', 'g'), ':')[-1]
+                              ORDER BY fetched_at DESC, pull_id DESC) AS rn
+    FROM listings
+    WHERE lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')) = 'linkedin' AND endpoint = '{endpoint}'
+      AND status = 'ok' AND ref IS NOT NULL AND body IS NOT NULL) WHERE rn = 1)"""
+
+
+LINKEDIN_CAMPAIGN_REPORT_SQL = f"""
+WITH {D._PULL_INDEX_SQL},
+usable AS (
+  SELECT pull_id, string_split(trim(account_raw), ':')[-1] AS account_id, range_start, range_end,
+         pulled_at, conversions_ok
+  FROM pcan WHERE source = 'linkedin' AND level = 'campaign' AND status = 'ok'),
+{D._WINNERS_SQL},
+{D._LI_TYPED_SQL},
+ent AS (
+  SELECT w.account_id, string_split(u, ':')[-1] AS id, t.spend, t.clicks, t.impressions,
+         CASE WHEN w.conversions_ok THEN t.conversions ELSE 0 END AS conversions
+  FROM winners w JOIN typed t ON t.pull_id = w.pull_id AND t.metric_date = w.metric_date,
+       unnest(t.pivots) AS p(u)
+  WHERE w.metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+    AND regexp_extract(u, '^urn:li:(.*):[^:]*$', 1) = 'sponsoredCampaign'
+    AND string_split(u, ':')[-1] <> ''),
+{_newest_ok_body_sql("camp", "adCampaigns")},
+{_newest_ok_body_sql("grp", "adCampaignGroups")},
+meta AS (
+  SELECT id, json_extract_string(body, '$.name') AS name, json_extract_string(body, '$.status') AS status,
+         string_split(coalesce(nullif(json_extract_string(body, '$.campaignGroup'), ''),
+                               nullif(json_extract_string(body, '$.associatedCampaignGroup'), ''),
+                               nullif(json_extract_string(body, '$.campaignGroupUrn'), '')), ':')[-1] AS gid
+  FROM camp)
+SELECT e.account_id, e.id, 'campaign' AS entity_level, coalesce(m.name, '') AS name,
+       coalesce(m.status, '') AS status, coalesce(m.gid, '') AS campaign_group_id,
+       coalesce(json_extract_string(g.body, '$.name'), '') AS campaign_group_name,
+       sum(e.spend)::DECIMAL(18,6) AS spend, sum(e.clicks)::BIGINT AS clicks,
+       sum(e.impressions)::BIGINT AS impressions, sum(e.conversions)::DECIMAL(18,6) AS conversions
+FROM ent e LEFT JOIN meta m ON m.id = e.id LEFT JOIN grp g ON g.id = m.gid
+GROUP BY e.account_id, e.id, m.name, m.status, m.gid, g.body
+"""
+
+META_CAMPAIGN_REPORT_SQL = f"""
+WITH {D._PULL_INDEX_SQL},
+bad AS (
+  SELECT DISTINCT pull_id FROM meta_insights
+  WHERE (spend IS NOT NULL AND TRY_CAST(spend AS DECIMAL(38,6)) IS NULL)
+     OR (clicks IS NOT NULL AND TRY_CAST(clicks AS DECIMAL(38,6)) IS NULL)
+     OR (impressions IS NOT NULL AND TRY_CAST(impressions AS DECIMAL(38,6)) IS NULL)),
+usable AS (
+  SELECT pull_id, string_split(regexp_replace(trim(account_raw), '^act_', '', 'i'), ':')[-1] AS account_id,
+         range_start, range_end, pulled_at, conversions_ok
+  FROM pcan WHERE source = 'meta' AND level = 'campaign' AND status = 'ok'
+    AND pull_id NOT IN (SELECT pull_id FROM bad)),
+{D._WINNERS_SQL},
+{D._META_SCORED_SQL},
+rows AS (
+  SELECT w.account_id, w.pulled_at, s.*
+  FROM winners w JOIN (SELECT DISTINCT ON (pull_id, page_no, pos) * FROM scored) s
+    ON s.pull_id = w.pull_id AND s.metric_date = w.metric_date
+  WHERE w.metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' AND s.campaign_id IS NOT NULL),
+names AS (
+  SELECT account_id, campaign_id,
+         arg_max(campaign_name, (pulled_at, pull_id, page_no, pos)) FILTER (WHERE campaign_name <> '') AS name
+  FROM rows GROUP BY ALL)
+SELECT r.account_id, r.campaign_id AS id, 'campaign' AS entity_level, coalesce(any_value(n.name), '') AS name,
+       '' AS status, sum(spend)::DECIMAL(18,6) AS spend, sum(clicks)::BIGINT AS clicks,
+       sum(impressions)::BIGINT AS impressions, sum(conversions)::DECIMAL(18,6) AS conversions,
+       sum(conversion_value)::DECIMAL(18,6) AS conversion_value
+FROM rows r LEFT JOIN names n ON n.account_id = r.account_id AND n.campaign_id = r.campaign_id
+GROUP BY r.account_id, r.campaign_id
+"""
