@@ -378,3 +378,26 @@ SELECT r.account_id, r.campaign_id AS id, 'campaign' AS entity_level, coalesce(a
 FROM rows r LEFT JOIN names n ON n.account_id = r.account_id AND n.campaign_id = r.campaign_id
 GROUP BY r.account_id, r.campaign_id
 """
+
+GOOGLE_ACCOUNT_SUMMARY_SQL = f"""
+WITH daily AS ({D.SYNC_GOOGLE_DAILY_SQL}),
+{D._PULL_INDEX_SQL},
+accounts AS (SELECT DISTINCT regexp_replace(account_raw, '[-\\s]', '', 'g') AS account_id FROM pcan WHERE source = 'google'),
+usable AS (
+  SELECT pull_id, regexp_replace(account_raw, '[-\\s]', '', 'g') AS account_id, pulled_at
+  FROM pcan WHERE source = 'google' AND status = 'ok'),
+names AS (
+  SELECT u.account_id, arg_max(r.customer.descriptive_name, (u.pulled_at, r.pull_id, r.page_no, r.pos))
+           FILTER (WHERE r.customer.descriptive_name <> '') AS name
+  FROM google_rows r JOIN usable u ON u.pull_id = r.pull_id GROUP BY 1),
+sums AS (
+  SELECT account_id, sum(impressions) AS impressions, sum(clicks) AS clicks, sum(conversions) AS conversions,
+         sum(spend) AS spend
+  FROM daily WHERE metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY 1)
+SELECT a.account_id, n.name, coalesce(s.impressions, 0)::BIGINT AS impressions,
+       coalesce(s.clicks, 0)::BIGINT AS clicks, coalesce(s.conversions, 0)::DECIMAL(18,6) AS conversions,
+       (coalesce(s.spend, 0) * 1000000)::BIGINT AS cost_micros, coalesce(s.spend, 0)::DECIMAL(18,6) AS spend,
+       CASE WHEN coalesce(s.impressions, 0) = 0 THEN 0.0
+            ELSE s.clicks::DOUBLE / s.impressions::DOUBLE END AS ctr
+FROM accounts a LEFT JOIN sums s USING (account_id) LEFT JOIN names n USING (account_id)
+"""

@@ -129,3 +129,56 @@ def registry_validation(entries: DataFrame) -> DataFrame:
                .when(later_survivor.isNotNull(), "overridden")
                .otherwise("kept"))
     return both.select("pos", "registry", "client_key", outcome.alias("outcome"))
+
+
+# --- independent SQL (DuckDB), used to test the loaders above -----------------------------
+
+def _unq_sql(expr: str) -> str:
+    trimmed = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    unquoted = f"regexp_replace({trimmed}, '^\"(.*)\"$|^''(.*)''$', '\\1\\2')"
+    return f"nullif(regexp_replace({unquoted}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _field_sql(name: str) -> str:
+    return f"json_extract_string(j, '$.{name}')"
+
+
+_ENTRIES_SQL = """
+e AS (
+  SELECT pos, entry::JSON AS j FROM registry_entries
+  WHERE registry = '{registry}' AND json_valid(entry) AND json_type(entry::JSON) = 'OBJECT')"""
+
+LOAD_SYNC_CLIENTS_SQL = f"""
+WITH {_ENTRIES_SQL.format(registry=SYNC_CLIENTS)},
+f AS (
+  SELECT pos, lower(regexp_replace({_field_sql('client_key')}, '^\\s+|\\s+$', '', 'g')) AS client_key,
+         coalesce({_unq_sql(_field_sql('bq_project_id'))}, {_unq_sql(_field_sql('project'))}) AS project, j
+  FROM e),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY client_key ORDER BY pos DESC) AS rn
+  FROM f WHERE project IS NOT NULL)
+SELECT client_key, coalesce({_unq_sql(_field_sql('label'))}, client_key) AS label, project,
+       coalesce({_unq_sql(_field_sql('bq_dataset_google'))}, 'warehouse_google_ads') AS dataset_google,
+       coalesce({_unq_sql(_field_sql('bq_dataset_meta'))}, 'warehouse_meta') AS dataset_meta,
+       coalesce({_unq_sql(_field_sql('bq_dataset_linkedin'))}, 'warehouse_linkedin') AS dataset_linkedin,
+       nullif(regexp_replace({_unq_sql(_field_sql('google_ads_customer_id'))}, '[-\\s]', '', 'g'), '') AS google_id,
+       nullif(string_split(regexp_replace({_unq_sql(_field_sql('meta_account_id'))}, '^act_', '', 'i'), ':')[-1], '')
+         AS meta_id,
+       nullif(string_split({_unq_sql(_field_sql('linkedin_account_id'))}, ':')[-1], '') AS linkedin_id
+FROM k WHERE rn = 1
+"""
+
+LOAD_WEB_PROPERTIES_SQL = f"""
+WITH {_ENTRIES_SQL.format(registry=WEB_PROPERTIES)},
+f AS (
+  SELECT pos, lower(regexp_replace({_field_sql('client_key')}, '^\\s+|\\s+$', '', 'g')) AS client_key,
+         coalesce({_unq_sql(_field_sql('bq_project_id'))}, {_unq_sql(_field_sql('project'))}) AS project,
+         coalesce({_unq_sql(_field_sql('bq_dataset_id'))}, {_unq_sql(_field_sql('dataset'))}) AS dataset, j
+  FROM e),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY client_key ORDER BY pos DESC) AS rn
+  FROM f WHERE project IS NOT NULL AND dataset IS NOT NULL)
+SELECT client_key, coalesce({_unq_sql(_field_sql('label'))}, client_key) AS label, project, dataset,
+       coalesce({_unq_sql(_field_sql('account_id'))}, regexp_replace(dataset, '^analytics_', '')) AS account_id
+FROM k WHERE rn = 1
+"""
