@@ -308,7 +308,8 @@ pidx AS (
          arg_min(source, page_no) AS source_raw, arg_min(account_id, page_no) AS account_raw,
          arg_min(level, page_no) AS level, arg_min(status, page_no) AS status,
          arg_min(range_start, page_no) AS range_start, arg_min(range_end, page_no) AS range_end,
-         arg_min(pulled_at, page_no) AS pulled_at, bool_or(conversions_ok) AS conversions_ok
+         arg_min(pulled_at, page_no) AS pulled_at, bool_or(conversions_ok) AS conversions_ok,
+         arg_min(error, page_no) AS error
   FROM pulls GROUP BY pull_id),
 pcan AS (
   SELECT *, lower(regexp_replace(source_raw, '^\\s+|\\s+$', '', 'g')) AS source FROM pidx)"""

@@ -104,3 +104,58 @@ def next_day_instant(as_of: str) -> str:
     from datetime import date, timedelta
     d = date.fromisoformat(as_of) + timedelta(days=1)
     return f"{d.isoformat()}T00:00:00Z"
+
+
+# --- independent SQL (DuckDB), used to test the outcome report above ------------------------
+
+def _sync_outcomes_sql() -> str:
+    from adtide.operators.daily import _PULL_INDEX_SQL
+    from adtide.sources.registry import LOAD_SYNC_CLIENTS_SQL
+    return f"""
+WITH clients AS ({LOAD_SYNC_CLIENTS_SQL}),
+targets AS (
+  SELECT client_key, 'google' AS platform, google_id AS account_id FROM clients
+  UNION ALL SELECT client_key, 'meta', meta_id FROM clients
+  UNION ALL SELECT client_key, 'linkedin', linkedin_id FROM clients),
+{_PULL_INDEX_SQL},
+bad AS (
+  SELECT DISTINCT pull_id FROM meta_insights
+  WHERE (spend IS NOT NULL AND TRY_CAST(spend AS DECIMAL(38,6)) IS NULL)
+     OR (clicks IS NOT NULL AND TRY_CAST(clicks AS DECIMAL(38,6)) IS NULL)
+     OR (impressions IS NOT NULL AND TRY_CAST(impressions AS DECIMAL(38,6)) IS NULL)),
+cand AS (
+  SELECT pull_id, source AS platform, pulled_at, status, error, range_start, range_end,
+         CASE source WHEN 'google' THEN regexp_replace(account_raw, '[-\\s]', '', 'g')
+                     WHEN 'meta' THEN string_split(regexp_replace(regexp_replace(account_raw, '^\\s+|\\s+$', '', 'g'),
+                                                                  '^act_', '', 'i'), ':')[-1]
+                     ELSE string_split(regexp_replace(account_raw, '^\\s+|\\s+$', '', 'g'), ':')[-1] END AS account_id,
+         source = 'meta' AND pull_id IN (SELECT pull_id FROM bad) AS is_bad
+  FROM pcan
+  WHERE source IN ('google', 'meta', 'linkedin') AND pulled_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+    AND (source = 'google' OR level = 'account')
+    AND range_start <= DATE '2025-12-31' AND range_end >= DATE '2025-12-25'),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY platform, account_id
+                                              ORDER BY pulled_at DESC, pull_id DESC) AS rn FROM cand)
+  WHERE rn = 1),
+covered AS (
+  SELECT platform, account_id, count(DISTINCT d) AS n FROM (
+    SELECT platform, account_id,
+           unnest(generate_series(greatest(range_start, DATE '2025-12-25')::TIMESTAMP,
+                                  least(range_end, DATE '2025-12-31')::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+    FROM cand WHERE status = 'ok' AND NOT is_bad AND range_start <= range_end) GROUP BY ALL)
+SELECT t.client_key, t.platform, t.account_id,
+       CASE WHEN t.account_id IS NULL THEN 'skipped'
+            WHEN n.pull_id IS NULL OR n.status <> 'ok' OR n.is_bad THEN 'failed' ELSE 'synced' END AS status,
+       (CASE WHEN t.account_id IS NULL THEN 0 ELSE coalesce(c.n, 0) END)::BIGINT AS days_synced,
+       CASE WHEN t.account_id IS NULL THEN NULL
+            WHEN n.pull_id IS NULL THEN 'no data landed'
+            WHEN n.status = 'ok' AND n.is_bad THEN 'invalid measure'
+            WHEN n.status <> 'ok' THEN left(n.error, {ERROR_TEXT_LIMIT}) END AS error
+FROM targets t
+LEFT JOIN newest n ON n.platform = t.platform AND n.account_id = t.account_id
+LEFT JOIN covered c ON c.platform = t.platform AND c.account_id = t.account_id
+"""
+
+
+SYNC_OUTCOMES_SQL = _sync_outcomes_sql()
