@@ -401,3 +401,52 @@ SELECT a.account_id, n.name, coalesce(s.impressions, 0)::BIGINT AS impressions,
             ELSE s.clicks::DOUBLE / s.impressions::DOUBLE END AS ctr
 FROM accounts a LEFT JOIN sums s USING (account_id) LEFT JOIN names n USING (account_id)
 """
+
+
+def _li_entity_sum_sql(level: str, urn_type: str) -> str:
+    """DuckDB SQL: per (account, entity) sums of the winning pulls' elements in the quarter."""
+    return f"""
+WITH {D._PULL_INDEX_SQL},
+usable AS (
+  SELECT pull_id, string_split(trim(account_raw), ':')[-1] AS account_id, range_start, range_end,
+         pulled_at, conversions_ok
+  FROM pcan WHERE source = 'linkedin' AND level = '{level}' AND status = 'ok'),
+{D._WINNERS_SQL},
+{D._LI_TYPED_SQL}
+SELECT w.account_id, string_split(u, ':')[-1] AS id, sum(t.spend) AS spend, sum(t.clicks) AS clicks,
+       sum(t.impressions) AS impressions,
+       sum(CASE WHEN w.conversions_ok THEN t.conversions ELSE 0 END) AS conversions
+FROM winners w JOIN typed t ON t.pull_id = w.pull_id AND t.metric_date = w.metric_date, unnest(t.pivots) AS p(u)
+WHERE w.metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+  AND regexp_extract(u, '^urn:li:(.*):[^:]*$', 1) = '{urn_type}' AND string_split(u, ':')[-1] <> ''
+GROUP BY 1, 2"""
+
+
+LINKEDIN_GROUP_REPORT_SQL = f"""
+WITH native AS ({_li_entity_sum_sql("campaign_group", "sponsoredCampaignGroup")}),
+native_accounts AS (
+  WITH {D._PULL_INDEX_SQL},
+  usable AS (
+    SELECT pull_id, string_split(trim(account_raw), ':')[-1] AS account_id, range_start, range_end,
+           pulled_at, conversions_ok
+    FROM pcan WHERE source = 'linkedin' AND level = 'campaign_group' AND status = 'ok'),
+  {D._WINNERS_SQL}
+  SELECT DISTINCT account_id FROM winners WHERE metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'),
+campaigns AS ({LINKEDIN_CAMPAIGN_REPORT_SQL}),
+rolled AS (
+  SELECT account_id, CASE WHEN campaign_group_id = '' THEN id ELSE campaign_group_id END AS id,
+         sum(spend) AS spend, sum(clicks) AS clicks, sum(impressions) AS impressions, sum(conversions) AS conversions,
+         max(CASE WHEN campaign_group_id = '' THEN name END) AS own_name,
+         max(CASE WHEN campaign_group_id = '' THEN status END) AS own_status
+  FROM campaigns WHERE account_id NOT IN (SELECT account_id FROM native_accounts) GROUP BY 1, 2),
+both_rows AS (
+  SELECT account_id, id, spend, clicks, impressions, conversions, NULL AS own_name, NULL AS own_status FROM native
+  UNION ALL SELECT * FROM rolled),
+{_newest_ok_body_sql("grp", "adCampaignGroups").lstrip()}
+SELECT b.account_id, b.id, 'campaign_group' AS entity_level,
+       coalesce(json_extract_string(g.body, '$.name'), b.own_name, '') AS name,
+       coalesce(json_extract_string(g.body, '$.status'), b.own_status, '') AS status,
+       b.spend::DECIMAL(18,6) AS spend, b.clicks::BIGINT AS clicks, b.impressions::BIGINT AS impressions,
+       b.conversions::DECIMAL(18,6) AS conversions
+FROM both_rows b LEFT JOIN grp g ON g.id = b.id
+"""
