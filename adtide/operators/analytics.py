@@ -166,3 +166,90 @@ def forecast_account_spend(paid: DataFrame, horizon_days: int = 14, history_days
                     F.coalesce(F.col("dow_mean"), F.col("mean")).alias("spend_forecast"),
                     F.col("history").cast("bigint").alias("history_days"),
                     F.when(F.col("dow_mean").isNotNull(), "weekday_mean").otherwise("trailing_mean").alias("method"))
+
+
+# --- independent SQL (DuckDB), used to test the compositions above --------------------------
+
+def _paid_sql() -> str:
+    from adtide.operators.daily import SYNC_GOOGLE_DAILY_SQL, SYNC_LINKEDIN_DAILY_SQL, SYNC_META_DAILY_SQL
+    return (f"(SELECT * FROM ({SYNC_GOOGLE_DAILY_SQL}) UNION ALL SELECT * FROM ({SYNC_META_DAILY_SQL}) "
+            f"UNION ALL SELECT * FROM ({SYNC_LINKEDIN_DAILY_SQL}))")
+
+
+def _clients_sql() -> str:
+    from adtide.sources.registry import LOAD_SYNC_CLIENTS_SQL
+    return f"""clients AS ({LOAD_SYNC_CLIENTS_SQL}),
+accts AS (
+  SELECT client_key, 'google' AS source, google_id AS account_id FROM clients WHERE google_id IS NOT NULL
+  UNION ALL SELECT client_key, 'meta', meta_id FROM clients WHERE meta_id IS NOT NULL
+  UNION ALL SELECT client_key, 'linkedin', linkedin_id FROM clients WHERE linkedin_id IS NOT NULL)"""
+
+
+CLIENT_DAILY_BLEND_SQL = f"""
+WITH paid AS {_paid_sql()},
+{_clients_sql()},
+cal AS (SELECT unnest(generate_series(TIMESTAMP '2025-12-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY))::DATE AS metric_date),
+per AS (
+  SELECT a.client_key, p.metric_date, count(DISTINCT p.source) AS platforms, sum(p.spend) AS spend,
+         sum(p.clicks) AS clicks, sum(p.impressions) AS impressions, sum(p.conversions) AS conversions,
+         sum(p.conversion_value) AS conversion_value
+  FROM accts a JOIN paid p ON p.source = a.source AND p.account_id = a.account_id GROUP BY 1, 2)
+SELECT c.client_key, cal.metric_date, coalesce(per.platforms, 0)::INT AS platforms,
+       coalesce(per.spend, 0)::DECIMAL(18,6) AS spend, coalesce(per.clicks, 0)::BIGINT AS clicks,
+       coalesce(per.impressions, 0)::BIGINT AS impressions, coalesce(per.conversions, 0)::DECIMAL(18,6) AS conversions,
+       coalesce(per.conversion_value, 0)::DECIMAL(18,6) AS conversion_value
+FROM (SELECT DISTINCT client_key FROM accts) c CROSS JOIN cal
+LEFT JOIN per ON per.client_key = c.client_key AND per.metric_date = cal.metric_date
+"""
+
+CLIENT_PLATFORM_TOTALS_SQL = f"""
+WITH paid AS {_paid_sql()},
+{_clients_sql()},
+sums AS (
+  SELECT source, account_id, count(*) AS days, sum(spend) AS spend, sum(clicks) AS clicks,
+         sum(impressions) AS impressions, sum(conversions) AS conversions, sum(conversion_value) AS conversion_value
+  FROM paid WHERE metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY 1, 2),
+t AS (
+  SELECT a.client_key, a.source AS platform, a.account_id, coalesce(s.days, 0)::BIGINT AS days,
+         coalesce(s.spend, 0)::DECIMAL(18,6) AS spend, coalesce(s.clicks, 0)::BIGINT AS clicks,
+         coalesce(s.impressions, 0)::BIGINT AS impressions, coalesce(s.conversions, 0)::DECIMAL(18,6) AS conversions,
+         coalesce(s.conversion_value, 0)::DECIMAL(18,6) AS conversion_value
+  FROM accts a LEFT JOIN sums s ON s.source = a.source AND s.account_id = a.account_id)
+SELECT *, CASE WHEN impressions <> 0 THEN clicks::DOUBLE / impressions::DOUBLE END AS ctr,
+       CASE WHEN clicks <> 0 THEN spend::DOUBLE / clicks::DOUBLE END AS cpc,
+       CASE WHEN conversions <> 0 THEN spend::DOUBLE / conversions::DOUBLE END AS cost_per_conversion
+FROM t
+"""
+
+DATE_COVERAGE_SQL = f"""
+WITH paid AS {_paid_sql()},
+{_clients_sql()}
+SELECT a.source, a.account_id, min(p.metric_date) AS min_date, max(p.metric_date) AS max_date,
+       count(p.metric_date)::BIGINT AS day_count
+FROM (SELECT DISTINCT source, account_id FROM accts) a
+LEFT JOIN paid p ON p.source = a.source AND p.account_id = a.account_id
+GROUP BY 1, 2
+"""
+
+PLATFORM_STATUS_SQL = f"""
+WITH paid AS {_paid_sql()}
+SELECT x.platform, count(p.metric_date)::BIGINT AS row_count, min(p.metric_date) AS min_date,
+       max(p.metric_date) AS max_date
+FROM (VALUES ('google'), ('meta'), ('linkedin')) x(platform) LEFT JOIN paid p ON p.source = x.platform
+GROUP BY 1
+"""
+
+
+def _source_row_counts_sql() -> str:
+    from adtide.operators.daily import SYNC_WEB_DAILY_SQL
+    return f"""
+WITH m AS (SELECT source FROM {_paid_sql()} UNION ALL SELECT source FROM ({SYNC_WEB_DAILY_SQL}))
+SELECT count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE source = 'google')::BIGINT AS google_rows,
+       count(*) FILTER (WHERE source = 'meta')::BIGINT AS meta_rows,
+       count(*) FILTER (WHERE source = 'linkedin')::BIGINT AS linkedin_rows,
+       count(*) FILTER (WHERE source = 'ga4')::BIGINT AS ga4_rows
+FROM m
+"""
+
+
+SOURCE_ROW_COUNTS_SQL = _source_row_counts_sql()
