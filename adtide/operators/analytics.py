@@ -253,3 +253,26 @@ FROM m
 
 
 SOURCE_ROW_COUNTS_SQL = _source_row_counts_sql()
+
+QUERY_METRICS_SQL = f"""
+SELECT * FROM {_paid_sql()}
+WHERE metric_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
+ORDER BY metric_date, source, account_id LIMIT 5000
+"""
+
+
+def _scope_to_client_sql() -> str:
+    from adtide.operators.daily import SYNC_WEB_DAILY_SQL
+    from adtide.sources.registry import LOAD_WEB_PROPERTIES_SQL
+    return f"""
+WITH {_clients_sql()},
+props AS ({LOAD_WEB_PROPERTIES_SQL}),
+wanted AS (
+  SELECT source, account_id FROM accts WHERE client_key = 'flagship'
+  UNION SELECT 'ga4', account_id FROM props WHERE client_key = 'flagship'),
+m AS (SELECT * FROM {_paid_sql()} UNION ALL SELECT * FROM ({SYNC_WEB_DAILY_SQL}))
+SELECT m.* FROM m WHERE (source, account_id) IN (SELECT (source, account_id) FROM wanted)
+"""
+
+
+SCOPE_TO_CLIENT_SQL = _scope_to_client_sql()

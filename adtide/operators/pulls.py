@@ -209,3 +209,60 @@ SELECT DISTINCT c.source, c.account_id, c.endpoint, c.level, c.granularity, c.ra
        c.pull_id, pg.page_no, c.pulled_at
 FROM chosen c JOIN pulls pg ON pg.pull_id = c.pull_id
 """
+
+QUARANTINE_BAD_PULLS_SQL = """
+WITH p AS (
+  SELECT pull_id, arg_min(source, page_no) AS source, arg_min(account_id, page_no) AS account_id,
+         arg_min(status, page_no) AS status, arg_min(range_start, page_no) AS range_start,
+         arg_min(range_end, page_no) AS range_end
+  FROM pulls GROUP BY pull_id),
+c AS (SELECT *, lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')) AS src FROM p),
+meta_bad AS (
+  SELECT DISTINCT pull_id FROM meta_insights
+  WHERE (spend IS NOT NULL AND TRY_CAST(spend AS DECIMAL(38,6)) IS NULL)
+     OR (clicks IS NOT NULL AND TRY_CAST(clicks AS DECIMAL(38,6)) IS NULL)
+     OR (impressions IS NOT NULL AND TRY_CAST(impressions AS DECIMAL(38,6)) IS NULL)),
+li_bad AS (
+  SELECT DISTINCT pull_id FROM linkedin_analytics
+  WHERE NOT json_valid(element) OR json_type(element::JSON) <> 'OBJECT'),
+r AS (
+  SELECT pull_id, source, account_id,
+         CASE WHEN src NOT IN ('google', 'meta', 'linkedin') THEN 'unknown_source'
+              WHEN status <> 'ok' THEN 'error_status'
+              WHEN range_start > range_end THEN 'bad_window'
+              WHEN (src = 'meta' AND pull_id IN (SELECT pull_id FROM meta_bad))
+                OR (src = 'linkedin' AND pull_id IN (SELECT pull_id FROM li_bad)) THEN 'bad_measure' END AS reason
+  FROM c)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+ACCOUNT_FRESHNESS_SQL = """
+WITH p AS (
+  SELECT pull_id, arg_min(source, page_no) AS source_raw, arg_min(account_id, page_no) AS account_raw,
+         arg_min(status, page_no) AS status, arg_min(range_end, page_no) AS range_end,
+         arg_min(pulled_at, page_no) AS pulled_at
+  FROM pulls GROUP BY pull_id),
+c AS (SELECT *, lower(regexp_replace(source_raw, '^\\s+|\\s+$', '', 'g')) AS source FROM p),
+meta_bad AS (
+  SELECT DISTINCT pull_id FROM meta_insights
+  WHERE (spend IS NOT NULL AND TRY_CAST(spend AS DECIMAL(38,6)) IS NULL)
+     OR (clicks IS NOT NULL AND TRY_CAST(clicks AS DECIMAL(38,6)) IS NULL)
+     OR (impressions IS NOT NULL AND TRY_CAST(impressions AS DECIMAL(38,6)) IS NULL)),
+k AS (
+  SELECT pull_id, source, pulled_at, range_end,
+         status = 'ok' AND NOT (source = 'meta' AND pull_id IN (SELECT pull_id FROM meta_bad)) AS usable,
+         CASE source WHEN 'google' THEN regexp_replace(account_raw, '[-\\s]', '', 'g')
+                     WHEN 'meta' THEN string_split(regexp_replace(regexp_replace(account_raw, '^\\s+|\\s+$', '', 'g'),
+                                                                  '^act_', '', 'i'), ':')[-1]
+                     ELSE string_split(regexp_replace(account_raw, '^\\s+|\\s+$', '', 'g'), ':')[-1] END AS account_id
+  FROM c WHERE source IN ('google', 'meta', 'linkedin')),
+a AS (
+  SELECT source, account_id, max(pulled_at) AS last_pulled_at,
+         max(pulled_at) FILTER (WHERE usable) AS last_ok_at, max(range_end) FILTER (WHERE usable) AS covered_to
+  FROM k GROUP BY 1, 2)
+SELECT a.source, a.account_id, a.last_pulled_at, a.last_ok_at, a.covered_to,
+       (SELECT count(*) FROM k WHERE k.source = a.source AND k.account_id = a.account_id AND NOT k.usable
+          AND (a.last_ok_at IS NULL OR k.pulled_at > a.last_ok_at))::BIGINT AS failures_since_ok,
+       a.covered_to IS NULL OR a.covered_to < DATE '2025-12-29' AS stale
+FROM a
+"""

@@ -106,3 +106,18 @@ SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id
 FROM d GROUP BY 1, 2
 """
 
+
+
+def _resolve_property_targets_sql() -> str:
+    from adtide.sources.registry import LOAD_WEB_PROPERTIES_SQL
+    return f"""
+WITH props AS ({LOAD_WEB_PROPERTIES_SQL}),
+reg AS (SELECT account_id, arg_min(client_key, client_key) AS client_key FROM props GROUP BY 1),
+seen AS (SELECT DISTINCT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id FROM web_events)
+SELECT s.account_id, r.client_key, p.project, p.dataset,
+       CASE WHEN r.client_key IS NULL THEN 'unregistered' ELSE 'registry' END AS resolved
+FROM seen s LEFT JOIN reg r USING (account_id) LEFT JOIN props p ON p.client_key = r.client_key
+"""
+
+
+RESOLVE_PROPERTY_TARGETS_SQL = _resolve_property_targets_sql()
