@@ -450,3 +450,54 @@ SELECT b.account_id, b.id, 'campaign_group' AS entity_level,
        b.conversions::DECIMAL(18,6) AS conversions
 FROM both_rows b LEFT JOIN grp g ON g.id = b.id
 """
+
+
+LINKEDIN_CREATIVE_REPORT_SQL = f"""
+WITH ent AS ({_li_entity_sum_sql("creative", "sponsoredCreative")}),
+cr AS (
+  SELECT * FROM (
+    SELECT string_split(trim(id), ':')[-1] AS cid, name, intendedStatus, status, campaign,
+           row_number() OVER (PARTITION BY string_split(trim(id), ':')[-1] ORDER BY pull_id DESC) AS rn
+    FROM linkedin_creatives WHERE id IS NOT NULL) WHERE rn = 1),
+{_newest_ok_body_sql("camp", "adCampaigns").lstrip()},
+{_newest_ok_body_sql("grp", "adCampaignGroups").lstrip()},
+cmeta AS (
+  SELECT id, json_extract_string(body, '$.name') AS name,
+         string_split(coalesce(nullif(json_extract_string(body, '$.campaignGroup'), ''),
+                               nullif(json_extract_string(body, '$.associatedCampaignGroup'), ''),
+                               nullif(json_extract_string(body, '$.campaignGroupUrn'), '')), ':')[-1] AS gid
+  FROM camp)
+SELECT e.account_id, e.id, 'creative' AS entity_level,
+       coalesce(nullif(cr.name, ''), nullif(cr.intendedStatus, ''), '') AS name,
+       coalesce(nullif(cr.intendedStatus, ''), nullif(cr.status, ''), '') AS status,
+       coalesce(string_split(trim(cr.campaign), ':')[-1], '') AS campaign_id,
+       coalesce(cm.name, '') AS campaign_name, coalesce(cm.gid, '') AS campaign_group_id,
+       coalesce(json_extract_string(g.body, '$.name'), '') AS campaign_group_name,
+       e.spend::DECIMAL(18,6) AS spend, e.clicks::BIGINT AS clicks, e.impressions::BIGINT AS impressions,
+       e.conversions::DECIMAL(18,6) AS conversions
+FROM ent e LEFT JOIN cr ON cr.cid = e.id
+LEFT JOIN cmeta cm ON cm.id = string_split(trim(cr.campaign), ':')[-1]
+LEFT JOIN grp g ON g.id = cm.gid
+"""
+
+META_ADSET_REPORT_SQL = META_CAMPAIGN_REPORT_SQL.split("rows AS (")[0] + """rows AS (
+  SELECT w.account_id, w.pulled_at, s.*
+  FROM winners w JOIN (SELECT DISTINCT ON (pull_id, page_no, pos) * FROM scored) s
+    ON s.pull_id = w.pull_id AND s.metric_date = w.metric_date
+  WHERE w.metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' AND s.adset_id IS NOT NULL),
+names AS (
+  SELECT account_id, adset_id,
+         arg_max(adset_name, (pulled_at, pull_id, page_no, pos)) FILTER (WHERE adset_name <> '') AS name,
+         arg_max_null(campaign_id, (pulled_at, pull_id, page_no, pos)) AS campaign_id,
+         arg_max_null(campaign_name, (pulled_at, pull_id, page_no, pos)) AS campaign_name
+  FROM rows GROUP BY ALL)
+SELECT r.account_id, r.adset_id AS id, 'adset' AS entity_level, coalesce(any_value(n.name), '') AS name,
+       '' AS status, coalesce(any_value(n.campaign_id), '') AS campaign_id,
+       coalesce(any_value(n.campaign_name), '') AS campaign_name,
+       sum(spend)::DECIMAL(18,6) AS spend, sum(clicks)::BIGINT AS clicks,
+       sum(impressions)::BIGINT AS impressions, sum(conversions)::DECIMAL(18,6) AS conversions,
+       sum(conversion_value)::DECIMAL(18,6) AS conversion_value
+FROM rows r LEFT JOIN names n ON n.account_id = r.account_id AND n.adset_id = r.adset_id
+GROUP BY r.account_id, r.adset_id
+"""
+META_ADSET_REPORT_SQL = META_ADSET_REPORT_SQL.replace("level = 'campaign' AND", "level = 'adset' AND")
