@@ -501,3 +501,72 @@ FROM rows r LEFT JOIN names n ON n.account_id = r.account_id AND n.adset_id = r.
 GROUP BY r.account_id, r.adset_id
 """
 META_ADSET_REPORT_SQL = META_ADSET_REPORT_SQL.replace("level = 'campaign' AND", "level = 'adset' AND")
+
+
+def _report_totals_sql() -> str:
+    return f"""
+WITH {D._PULL_INDEX_SQL},
+bad AS (
+  SELECT DISTINCT pull_id FROM meta_insights
+  WHERE (spend IS NOT NULL AND TRY_CAST(spend AS DECIMAL(38,6)) IS NULL)
+     OR (clicks IS NOT NULL AND TRY_CAST(clicks AS DECIMAL(38,6)) IS NULL)
+     OR (impressions IS NOT NULL AND TRY_CAST(impressions AS DECIMAL(38,6)) IS NULL)),
+acc AS (
+  SELECT DISTINCT 'meta' AS platform,
+         string_split(regexp_replace(trim(account_raw), '^act_', '', 'i'), ':')[-1] AS account_id
+  FROM pcan WHERE source = 'meta' AND status = 'ok' AND pull_id NOT IN (SELECT pull_id FROM bad)
+  UNION SELECT DISTINCT 'linkedin', string_split(trim(account_raw), ':')[-1]
+  FROM pcan WHERE source = 'linkedin' AND status = 'ok'),
+daily AS (
+  SELECT * FROM ({D.SYNC_META_DAILY_SQL}) UNION ALL SELECT * FROM ({D.SYNC_LINKEDIN_DAILY_SQL})),
+dsum AS (
+  SELECT source AS platform, account_id, sum(spend) AS spend, sum(clicks) AS clicks, sum(impressions) AS impressions,
+         sum(conversions) AS conversions, sum(conversion_value) AS conversion_value
+  FROM daily WHERE metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY 1, 2),
+mc AS ({META_CAMPAIGN_REPORT_SQL}),
+ma AS ({META_ADSET_REPORT_SQL}),
+lc AS ({LINKEDIN_CAMPAIGN_REPORT_SQL}),
+lg AS ({LINKEDIN_GROUP_REPORT_SQL}),
+lcr AS ({LINKEDIN_CREATIVE_REPORT_SQL}),
+listed AS (
+  SELECT 'meta_campaign' AS report, 'meta' AS platform, account_id, count(*) AS n, sum(spend) AS spend,
+         sum(clicks) AS clicks, sum(impressions) AS impressions, sum(conversions) AS conversions,
+         sum(conversion_value) AS conversion_value FROM mc GROUP BY account_id
+  UNION ALL SELECT 'meta_adset', 'meta', account_id, count(*), sum(spend), sum(clicks), sum(impressions),
+         sum(conversions), sum(conversion_value) FROM ma GROUP BY account_id
+  UNION ALL SELECT 'linkedin_campaign', 'linkedin', account_id, count(*), sum(spend), sum(clicks),
+         sum(impressions), sum(conversions), NULL FROM lc GROUP BY account_id
+  UNION ALL SELECT 'linkedin_group', 'linkedin', account_id, count(*), sum(spend), sum(clicks),
+         sum(impressions), sum(conversions), NULL FROM lg GROUP BY account_id
+  UNION ALL SELECT 'linkedin_creative', 'linkedin', account_id, count(*), sum(spend), sum(clicks),
+         sum(impressions), sum(conversions), NULL FROM lcr GROUP BY account_id),
+reports AS (
+  SELECT * FROM (VALUES ('meta_campaign', 'meta', true), ('meta_adset', 'meta', false),
+                        ('linkedin_campaign', 'linkedin', true), ('linkedin_group', 'linkedin', true),
+                        ('linkedin_creative', 'linkedin', false)) t(report, platform, account_level))
+SELECT r.report, a.account_id, coalesce(l.n, 0)::BIGINT AS entities,
+       coalesce(CASE WHEN r.account_level THEN d.spend ELSE l.spend END, 0)::DECIMAL(18,6) AS spend,
+       coalesce(CASE WHEN r.account_level THEN d.clicks ELSE l.clicks END, 0)::BIGINT AS clicks,
+       coalesce(CASE WHEN r.account_level THEN d.impressions ELSE l.impressions END, 0)::BIGINT AS impressions,
+       coalesce(CASE WHEN r.account_level THEN d.conversions ELSE l.conversions END, 0)::DECIMAL(18,6) AS conversions,
+       CASE WHEN r.report = 'linkedin_creative' THEN NULL
+            ELSE coalesce(CASE WHEN r.account_level THEN d.conversion_value ELSE l.conversion_value END, 0)
+       END::DECIMAL(18,6) AS conversion_value
+FROM reports r JOIN acc a ON a.platform = r.platform
+LEFT JOIN listed l ON l.report = r.report AND l.account_id = a.account_id
+LEFT JOIN dsum d ON d.platform = r.platform AND d.account_id = a.account_id
+"""
+
+
+REPORT_TOTALS_SQL = _report_totals_sql()
+
+RECONCILE_REPORT_TOTALS_SQL = REPORT_TOTALS_SQL.split("SELECT r.report, a.account_id")[0] + """
+SELECT a.platform, a.account_id, coalesce(d.spend, 0)::DECIMAL(18,6) AS account_spend,
+       coalesce(l.spend, 0)::DECIMAL(18,6) AS campaign_spend,
+       (coalesce(d.spend, 0) - coalesce(l.spend, 0))::DECIMAL(18,6) AS gap,
+       coalesce(d.clicks, 0)::BIGINT AS account_clicks, coalesce(l.clicks, 0)::BIGINT AS campaign_clicks
+FROM acc a
+LEFT JOIN dsum d ON d.platform = a.platform AND d.account_id = a.account_id
+LEFT JOIN listed l ON l.account_id = a.account_id
+  AND l.report = CASE a.platform WHEN 'meta' THEN 'meta_campaign' ELSE 'linkedin_campaign' END
+"""
