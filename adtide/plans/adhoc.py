@@ -70,3 +70,28 @@ def sorted_sql(spark: SparkSession, sql: str, args: dict[str, Any], max_rows: in
                order: list) -> DataFrame:
     """As ``run_sql``, re-applying the query's order after the cap."""
     return run_sql(spark, sql, args, max_rows).orderBy(*order)
+
+
+# --- independent SQL (DuckDB) of the documented queries, used to test them ---------------------
+
+def _documented_sql() -> dict[str, str]:
+    from adtide.operators.daily import SYNC_GOOGLE_DAILY_SQL, SYNC_META_DAILY_SQL
+
+    def account_daily(sql: str) -> str:
+        return (f"SELECT account_id, metric_date, spend::DOUBLE AS spend, clicks, impressions, "
+                f"conversions::DOUBLE AS conversions, conversion_value::DOUBLE AS conversion_value, synced_at "
+                f"FROM ({sql})")
+    return {
+        "sql_last_30_days": f"SELECT * FROM ({account_daily(SYNC_GOOGLE_DAILY_SQL)}) "
+                            f"WHERE metric_date >= DATE '2025-12-01' ORDER BY metric_date",
+        "sql_account_history": f"SELECT * FROM ({account_daily(SYNC_META_DAILY_SQL)}) "
+                               f"WHERE account_id = '999000000000001' ORDER BY metric_date DESC",
+        "sql_sessions_per_day": """
+SELECT event_date, count(*) FILTER (WHERE event_name = 'session_start') AS sessions
+FROM web_events
+WHERE account_id IN ('analytics_999999001', 'properties/999999001') AND shard BETWEEN '20251224' AND '20251231'
+GROUP BY event_date ORDER BY event_date""",
+    }
+
+
+DOCUMENTED_SQL = _documented_sql()

@@ -159,3 +159,57 @@ LEFT JOIN covered c ON c.platform = t.platform AND c.account_id = t.account_id
 
 
 SYNC_OUTCOMES_SQL = _sync_outcomes_sql()
+
+
+def _synced_tables_sql() -> dict[str, str]:
+    from adtide.operators.analytics import _clients_sql, _paid_sql
+    doubles = ("source AS platform, account_id, metric_date, spend::DOUBLE AS spend, clicks, impressions, "
+               "conversions::DOUBLE AS conversions, conversion_value::DOUBLE AS conversion_value, synced_at")
+    # Pulls pulled after the cut-off are excluded by filtering the pull log itself.
+    cut_paid = _paid_sql().replace("FROM pulls GROUP BY pull_id",
+                                   "FROM pulls WHERE pulled_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' "
+                                   "GROUP BY pull_id")
+    return {
+        "union": f"SELECT * FROM {_paid_sql()}",
+        "merge_account_daily": f"SELECT {doubles} FROM {_paid_sql()}",
+        "sync_all": f"""
+WITH {_clients_sql()}
+SELECT DISTINCT {doubles} FROM {cut_paid} p
+WHERE metric_date BETWEEN DATE '2025-12-25' AND DATE '2025-12-31'
+  AND (source, account_id) IN (SELECT (source, account_id) FROM accts)""",
+    }
+
+
+_SYNCED = _synced_tables_sql()
+INCREMENTAL_SYNC_SQL = _SYNCED["union"]
+UPSERT_METRICS_DAILY_SQL = _SYNCED["union"]
+MERGE_ACCOUNT_DAILY_SQL = _SYNCED["merge_account_daily"]
+SYNC_ALL_SQL = _SYNCED["sync_all"]
+
+STREAM_WEB_DAILY_SQL = """
+SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id,
+       strptime(event_date, '%Y%m%d')::DATE AS metric_date,
+       count(*) FILTER (WHERE event_name = 'session_start') AS clicks,
+       count(*) FILTER (WHERE event_name = 'page_view') AS impressions,
+       count(*) FILTER (WHERE event_name IN ('purchase', 'generate_lead', 'sign_up', 'form_submit')) AS conversions
+FROM web_events GROUP BY 1, 2
+"""
+
+PULL_HEALTH_STREAM_SQL = """
+WITH p AS (SELECT DISTINCT pull_id, page_no, source, status, landed_at FROM pulls),
+pages AS (
+  SELECT pull_id, page_no, arg_min(lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')), landed_at) AS source,
+         arg_min(status, landed_at) AS status, min(landed_at) AS landed_at
+  FROM p GROUP BY 1, 2),
+firsts AS (
+  SELECT pull_id, arg_min(source, landed_at) AS source, arg_min(status, landed_at) AS status,
+         CAST(timezone('UTC', min(landed_at)) AS DATE) AS landed_date
+  FROM pages GROUP BY 1),
+pc AS (SELECT source, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, count(*) AS pages FROM pages GROUP BY 1, 2),
+fc AS (SELECT source, landed_date, count(*) FILTER (WHERE status = 'ok') AS ok_pulls,
+              count(*) FILTER (WHERE status IS DISTINCT FROM 'ok') AS error_pulls FROM firsts GROUP BY 1, 2)
+SELECT coalesce(pc.source, fc.source) AS source, coalesce(pc.landed_date, fc.landed_date) AS landed_date,
+       coalesce(fc.ok_pulls, 0)::BIGINT AS ok_pulls, coalesce(fc.error_pulls, 0)::BIGINT AS error_pulls,
+       coalesce(pc.pages, 0)::BIGINT AS pages
+FROM pc FULL JOIN fc ON fc.source = pc.source AND fc.landed_date = pc.landed_date
+"""
