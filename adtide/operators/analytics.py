@@ -276,3 +276,41 @@ SELECT m.* FROM m WHERE (source, account_id) IN (SELECT (source, account_id) FRO
 
 
 SCOPE_TO_CLIENT_SQL = _scope_to_client_sql()
+
+SPEND_ANOMALIES_SQL = f"""
+WITH d AS (SELECT source, account_id, metric_date, spend::DOUBLE AS spend FROM {_paid_sql()}),
+w AS (
+  SELECT *,
+         count(spend) OVER win AS n, avg(spend) OVER win AS baseline_mean, stddev_samp(spend) OVER win AS baseline_std
+  FROM d
+  WINDOW win AS (PARTITION BY source, account_id ORDER BY metric_date
+                 RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT source, account_id, metric_date, spend, baseline_mean, baseline_std,
+       (spend - baseline_mean) / baseline_std AS z
+FROM w WHERE n >= 14 AND baseline_std > 0 AND abs(spend - baseline_mean) > 3 * baseline_std
+"""
+
+
+def _web_vs_paid_sql() -> str:
+    from adtide.operators.daily import SYNC_WEB_DAILY_SQL
+    from adtide.sources.registry import LOAD_WEB_PROPERTIES_SQL
+    blend = CLIENT_DAILY_BLEND_SQL.replace("TIMESTAMP '2025-12-01'", "TIMESTAMP '2025-12-02'")
+    return f"""
+WITH {_clients_sql()},
+props AS ({LOAD_WEB_PROPERTIES_SQL}),
+both_reg AS (SELECT c.client_key, p.account_id FROM clients c JOIN props p ON p.client_key = c.client_key),
+cal AS (SELECT unnest(generate_series(TIMESTAMP '2025-12-02', TIMESTAMP '2025-12-31', INTERVAL 1 DAY))::DATE AS metric_date),
+blend AS ({blend}),
+web AS ({SYNC_WEB_DAILY_SQL})
+SELECT b.client_key, cal.metric_date, coalesce(bl.clicks, 0)::BIGINT AS paid_clicks,
+       coalesce(bl.spend, 0)::DECIMAL(18,6) AS paid_spend, coalesce(w.clicks, 0)::BIGINT AS sessions,
+       coalesce(w.conversions, 0)::DECIMAL(18,6) AS web_conversions,
+       CASE WHEN coalesce(w.clicks, 0) <> 0 THEN coalesce(bl.clicks, 0)::DOUBLE / w.clicks::DOUBLE END
+         AS clicks_per_session
+FROM both_reg b CROSS JOIN cal
+LEFT JOIN blend bl ON bl.client_key = b.client_key AND bl.metric_date = cal.metric_date
+LEFT JOIN web w ON w.account_id = b.account_id AND w.metric_date = cal.metric_date
+"""
+
+
+WEB_VS_PAID_DAILY_SQL = _web_vs_paid_sql()

@@ -145,3 +145,63 @@ def linkedin_hierarchy(creatives: DataFrame, listings: DataFrame) -> DataFrame:
     return j.select("creative_id", "campaign_id", _blank(F.col("campaign_name")).alias("campaign_name"),
                     _blank(F.col("campaign_group_id")).alias("campaign_group_id"),
                     _blank(F.col("campaign_group_name")).alias("campaign_group_name"))
+
+
+# --- independent SQL (DuckDB), used to test the listings above --------------------------------
+
+def _newest(endpoint_filter: str, key: str) -> str:
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, pull_id DESC)"
+            f" AS rn FROM listings WHERE {endpoint_filter}) WHERE rn = 1")
+
+
+GOOGLE_ACCOUNTS_SQL = f"""
+WITH ids AS (
+  SELECT DISTINCT string_split(ref, 'customers/')[-1] AS account_id FROM listings
+  WHERE lower(trim(source)) = 'google' AND endpoint = 'listAccessibleCustomers' AND status = 'ok'
+    AND ref LIKE '%customers/%'),
+m AS ({_newest("lower(trim(source)) = 'google' AND endpoint = 'customer' AND ref IS NOT NULL", "ref")})
+SELECT i.account_id,
+       CASE WHEN m.status = 'ok' THEN json_extract_string(m.body, '$.descriptive_name') END AS name,
+       CASE WHEN m.status = 'ok' THEN json_extract_string(m.body, '$.currency_code') END AS currency,
+       CASE WHEN m.status = 'ok' THEN json_extract_string(m.body, '$.time_zone') END AS time_zone,
+       CASE WHEN m.status IS NULL THEN NULL WHEN m.status = 'ok' THEN 'ok' ELSE 'error' END AS status
+FROM ids i LEFT JOIN m ON m.ref = i.account_id
+"""
+
+LINKEDIN_ACCOUNTS_SQL = f"""
+WITH r AS (
+  SELECT *, json_extract_string(body, '$.id') AS aid FROM listings
+  WHERE lower(trim(source)) = 'linkedin' AND endpoint = 'adAccounts' AND status = 'ok' AND body IS NOT NULL),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY aid ORDER BY fetched_at DESC, pull_id DESC) AS rn2
+                     FROM r WHERE aid IS NOT NULL) WHERE rn2 = 1)
+SELECT aid AS id,
+       coalesce(nullif(json_extract_string(body, '$.name'), ''), nullif(json_extract_string(body, '$.reference'), ''), '')
+         AS name,
+       coalesce(json_extract_string(body, '$.status'), '') AS status,
+       coalesce(json_extract_string(body, '$.currency'), '') AS currency,
+       coalesce(json_extract_string(body, '$.type'), '') AS type
+FROM b
+"""
+
+META_ACCOUNTS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN endpoint = 'business/client_ad_accounts' THEN 'client' ELSE 'owned' END AS ownership,
+         coalesce(nullif(json_extract_string(body, '$.account_id'), ''),
+                  regexp_replace(json_extract_string(body, '$.id'), '^act_', '', 'i')) AS account_id,
+         json_extract_string(body, '$.name') AS name, json_extract_string(body, '$.business_name') AS business_name,
+         json_extract_string(body, '$.account_status') AS account_status,
+         json_extract_string(body, '$.currency') AS currency, fetched_at, pull_id
+  FROM listings
+  WHERE lower(trim(source)) = 'meta' AND endpoint IN ('me/adaccounts', 'business/client_ad_accounts')
+    AND status = 'ok' AND body IS NOT NULL),
+b AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY ownership = 'client' DESC,
+                                                   fetched_at DESC, pull_id DESC) AS rn
+                 FROM r WHERE account_id IS NOT NULL AND trim(account_id) <> '') WHERE rn = 1)
+SELECT account_id, coalesce(nullif(name, ''), nullif(business_name, ''), '') AS name,
+       coalesce(CASE account_status WHEN '1' THEN 'ACTIVE' WHEN '2' THEN 'DISABLED' WHEN '3' THEN 'UNSETTLED'
+                  WHEN '7' THEN 'PENDING_RISK_REVIEW' WHEN '8' THEN 'PENDING_SETTLEMENT' WHEN '9' THEN 'IN_GRACE_PERIOD'
+                  WHEN '100' THEN 'PENDING_CLOSURE' WHEN '101' THEN 'CLOSED' ELSE account_status END, '') AS status,
+       coalesce(currency, '') AS currency, ownership
+FROM b
+"""

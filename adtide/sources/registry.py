@@ -182,3 +182,32 @@ SELECT client_key, coalesce({_unq_sql(_field_sql('label'))}, client_key) AS labe
        coalesce({_unq_sql(_field_sql('account_id'))}, regexp_replace(dataset, '^analytics_', '')) AS account_id
 FROM k WHERE rn = 1
 """
+
+
+def _registry_validation_sql() -> str:
+    def one(registry: str, needs_dataset: bool) -> str:
+        dataset = (f"coalesce({_unq_sql(_field_sql('bq_dataset_id'))}, {_unq_sql(_field_sql('dataset'))})"
+                   if needs_dataset else "'-'")
+        return f"""
+  SELECT registry, pos, is_obj,
+         CASE WHEN is_obj THEN lower(regexp_replace({_field_sql('client_key')}, '^\\s+|\\s+$', '', 'g')) END AS client_key,
+         CASE WHEN is_obj THEN coalesce({_unq_sql(_field_sql('bq_project_id'))}, {_unq_sql(_field_sql('project'))}) END
+           AS project,
+         CASE WHEN is_obj THEN {dataset} END AS dataset
+  FROM (SELECT registry, pos, coalesce(json_valid(entry) AND json_type(entry::JSON) = 'OBJECT', false) AS is_obj,
+               CASE WHEN json_valid(entry) THEN entry::JSON END AS j
+        FROM registry_entries WHERE registry = '{registry}')"""
+    return f"""
+WITH c AS ({one(SYNC_CLIENTS, False)} UNION ALL {one(WEB_PROPERTIES, True)}),
+s AS (SELECT *, is_obj AND project IS NOT NULL AND dataset IS NOT NULL AS survives FROM c)
+SELECT pos, registry, client_key,
+       CASE WHEN NOT is_obj THEN 'not_object' WHEN project IS NULL THEN 'no_project'
+            WHEN dataset IS NULL THEN 'no_dataset'
+            WHEN EXISTS (SELECT 1 FROM s s2 WHERE s2.registry = s.registry AND s2.client_key = s.client_key
+                                              AND s2.pos > s.pos AND s2.survives) THEN 'overridden'
+            ELSE 'kept' END AS outcome
+FROM s
+"""
+
+
+REGISTRY_VALIDATION_SQL = _registry_validation_sql()
