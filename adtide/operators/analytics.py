@@ -314,3 +314,22 @@ LEFT JOIN web w ON w.account_id = b.account_id AND w.metric_date = cal.metric_da
 
 
 WEB_VS_PAID_DAILY_SQL = _web_vs_paid_sql()
+
+
+def _restatement_audit_sql() -> str:
+    from adtide.operators import daily as D
+    parts = []
+    for sql in (D.SYNC_GOOGLE_DAILY_SQL, D.SYNC_META_DAILY_SQL, D.SYNC_LINKEDIN_DAILY_SQL):
+        # every usable pull's own rows for its window days: the winners step without the choice
+        per_pull = sql.replace("WHERE rn = 1)", "WHERE rn >= 1)").replace(
+            "w.pulled_at AS synced_at", "w.pulled_at AS synced_at, w.pull_id AS pull_id")
+        parts.append(f"""
+SELECT source, account_id, metric_date, count(DISTINCT pull_id)::BIGINT AS pulls,
+       arg_min(spend, (synced_at, pull_id)) AS first_spend, arg_max(spend, (synced_at, pull_id)) AS final_spend,
+       arg_min(conversions, (synced_at, pull_id)) AS first_conversions,
+       arg_max(conversions, (synced_at, pull_id)) AS final_conversions
+FROM ({per_pull}) GROUP BY 1, 2, 3""")
+    return " UNION ALL ".join(parts)
+
+
+RESTATEMENT_AUDIT_SQL = _restatement_audit_sql()

@@ -205,3 +205,33 @@ SELECT account_id, coalesce(nullif(name, ''), nullif(business_name, ''), '') AS
        coalesce(currency, '') AS currency, ownership
 FROM b
 """
+
+LINKEDIN_HIERARCHY_SQL = """
+WITH cr AS (
+  SELECT * FROM (
+    SELECT string_split(trim(id), ':')[-1] AS creative_id, campaign,
+           row_number() OVER (PARTITION BY string_split(trim(id), ':')[-1] ORDER BY pull_id DESC) AS rn
+    FROM linkedin_creatives WHERE id IS NOT NULL) WHERE rn = 1),
+camp AS (
+  SELECT * FROM (
+    SELECT string_split(trim(ref), ':')[-1] AS id, body,
+           row_number() OVER (PARTITION BY string_split(trim(ref), ':')[-1] ORDER BY fetched_at DESC, pull_id DESC) AS rn
+    FROM listings WHERE lower(trim(source)) = 'linkedin' AND endpoint = 'adCampaigns' AND status = 'ok'
+      AND ref IS NOT NULL AND body IS NOT NULL) WHERE rn = 1),
+grp AS (
+  SELECT * FROM (
+    SELECT string_split(trim(ref), ':')[-1] AS id, body,
+           row_number() OVER (PARTITION BY string_split(trim(ref), ':')[-1] ORDER BY fetched_at DESC, pull_id DESC) AS rn
+    FROM listings WHERE lower(trim(source)) = 'linkedin' AND endpoint = 'adCampaignGroups' AND status = 'ok'
+      AND ref IS NOT NULL AND body IS NOT NULL) WHERE rn = 1),
+cm AS (
+  SELECT id, json_extract_string(body, '$.name') AS name,
+         string_split(coalesce(nullif(json_extract_string(body, '$.campaignGroup'), ''),
+                               nullif(json_extract_string(body, '$.associatedCampaignGroup'), ''),
+                               nullif(json_extract_string(body, '$.campaignGroupUrn'), '')), ':')[-1] AS gid
+  FROM camp)
+SELECT cr.creative_id, coalesce(string_split(trim(cr.campaign), ':')[-1], '') AS campaign_id,
+       coalesce(cm.name, '') AS campaign_name, coalesce(cm.gid, '') AS campaign_group_id,
+       coalesce(json_extract_string(g.body, '$.name'), '') AS campaign_group_name
+FROM cr LEFT JOIN cm ON cm.id = string_split(trim(cr.campaign), ':')[-1] LEFT JOIN grp g ON g.id = cm.gid
+"""

@@ -286,6 +286,32 @@ def query_accounts(spark, root):
                      .otherwise(F.col("error")).alias("error"))
 
 
+def _query_accounts_sql() -> str:
+    from adtide.sources.registry import LOAD_SYNC_CLIENTS_SQL
+    return f"""
+WITH clients AS ({LOAD_SYNC_CLIENTS_SQL}),
+wanted AS (SELECT DISTINCT google_id AS account_id FROM clients WHERE google_id IS NOT NULL),
+p AS (
+  SELECT pull_id, arg_min(source, page_no) AS source, arg_min(account_id, page_no) AS account_raw,
+         arg_min(status, page_no) AS status, arg_min(error, page_no) AS error, arg_min(pulled_at, page_no) AS pulled_at
+  FROM pulls GROUP BY pull_id),
+g AS (
+  SELECT *, regexp_replace(account_raw, '[-\\s]', '', 'g') AS account_id FROM p
+  WHERE lower(regexp_replace(source, '^\\s+|\\s+$', '', 'g')) = 'google'),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY pulled_at DESC, pull_id DESC) AS rn
+                 FROM g) WHERE rn = 1),
+rc AS (SELECT pull_id, count(*) AS n FROM (SELECT DISTINCT pull_id, page_no, pos FROM google_rows) GROUP BY 1)
+SELECT w.account_id, n.pull_id, CASE WHEN n.status = 'ok' THEN 'ok' ELSE 'error' END AS status,
+       (CASE WHEN n.status = 'ok' THEN coalesce(rc.n, 0) ELSE 0 END)::BIGINT AS row_count,
+       CASE WHEN n.pull_id IS NULL THEN 'no data landed' WHEN n.status = 'ok' THEN NULL ELSE n.error END AS error
+FROM wanted w LEFT JOIN newest n ON n.account_id = w.account_id LEFT JOIN rc ON rc.pull_id = n.pull_id
+"""
+
+
+QUERY_ACCOUNTS_SQL = _query_accounts_sql()
+
+
 # --- ad-hoc SQL -------------------------------------------------------------------------------
 
 def run_sql(spark, root, sql="SELECT account_id, shard, count(*) AS events FROM events GROUP BY account_id, shard",
