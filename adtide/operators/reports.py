@@ -403,8 +403,8 @@ FROM accounts a LEFT JOIN sums s USING (account_id) LEFT JOIN names n USING (acc
 """
 
 
-def _li_entity_sum_sql(level: str, urn_type: str) -> str:
-    """DuckDB SQL: per (account, entity) sums of the winning pulls' elements in the quarter."""
+def _li_entity_sum_sql(level: str, urn_type: str, start: str = "2025-10-01", end: str = "2025-12-31") -> str:
+    """DuckDB SQL: per (account, entity) sums of the winning pulls' elements in a range."""
     return f"""
 WITH {D._PULL_INDEX_SQL},
 usable AS (
@@ -417,7 +417,7 @@ SELECT w.account_id, string_split(u, ':')[-1] AS id, sum(t.spend) AS spend, sum(
        sum(t.impressions) AS impressions,
        sum(CASE WHEN w.conversions_ok THEN t.conversions ELSE 0 END) AS conversions
 FROM winners w JOIN typed t ON t.pull_id = w.pull_id AND t.metric_date = w.metric_date, unnest(t.pivots) AS p(u)
-WHERE w.metric_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+WHERE w.metric_date BETWEEN DATE '{start}' AND DATE '{end}'
   AND regexp_extract(u, '^urn:li:(.*):[^:]*$', 1) = '{urn_type}' AND string_split(u, ':')[-1] <> ''
 GROUP BY 1, 2"""
 
