@@ -570,3 +570,51 @@ LEFT JOIN dsum d ON d.platform = a.platform AND d.account_id = a.account_id
 LEFT JOIN listed l ON l.account_id = a.account_id
   AND l.report = CASE a.platform WHEN 'meta' THEN 'meta_campaign' ELSE 'linkedin_campaign' END
 """
+
+GOOGLE_SUMMARY_ALL_SQL = f"""
+WITH s AS ({GOOGLE_ACCOUNT_SUMMARY_SQL}),
+{D._PULL_INDEX_SQL},
+ok AS (
+  SELECT DISTINCT regexp_replace(account_raw, '[-\\s]', '', 'g') AS account_id FROM pcan
+  WHERE source = 'google' AND status = 'ok' AND range_start <= range_end
+    AND range_start <= DATE '2025-12-31' AND range_end >= DATE '2025-10-01'),
+j AS (SELECT s.*, s.account_id IN (SELECT account_id FROM ok) AS succeeded FROM s)
+SELECT count(*)::BIGINT AS accounts, count(*) FILTER (WHERE succeeded)::BIGINT AS succeeded,
+       count(*) FILTER (WHERE NOT succeeded)::BIGINT AS failed,
+       coalesce(sum(impressions) FILTER (WHERE succeeded), 0)::BIGINT AS impressions,
+       coalesce(sum(clicks) FILTER (WHERE succeeded), 0)::BIGINT AS clicks,
+       coalesce(sum(conversions) FILTER (WHERE succeeded), 0)::DECIMAL(18,6) AS conversions,
+       coalesce(sum(spend) FILTER (WHERE succeeded), 0)::DECIMAL(18,6) AS spend,
+       CASE WHEN coalesce(sum(impressions) FILTER (WHERE succeeded), 0) = 0 THEN 0.0
+            ELSE (sum(clicks) FILTER (WHERE succeeded))::DOUBLE / (sum(impressions) FILTER (WHERE succeeded))::DOUBLE
+       END AS ctr
+FROM j
+"""
+
+ROLLUP_CAMPAIGNS_TO_GROUPS_SQL = f"""
+SELECT account_id, CASE WHEN campaign_group_id = '' THEN id ELSE campaign_group_id END AS id,
+       count(*)::BIGINT AS campaigns, sum(spend)::DECIMAL(18,6) AS spend, sum(clicks)::BIGINT AS clicks,
+       sum(impressions)::BIGINT AS impressions, sum(conversions)::DECIMAL(18,6) AS conversions
+FROM ({LINKEDIN_CAMPAIGN_REPORT_SQL}) GROUP BY 1, 2
+"""
+
+
+def _discover_group_ids_sql(start: str = "2025-07-05", end: str = "2025-12-31") -> str:
+    return f"""
+WITH direct AS ({_li_entity_sum_sql("campaign_group", "sponsoredCampaignGroup", start, end)}),
+camps AS ({_li_entity_sum_sql("campaign", "sponsoredCampaign", start, end)}),
+{_newest_ok_body_sql("camp", "adCampaigns").lstrip()},
+parent AS (
+  SELECT id, string_split(coalesce(nullif(json_extract_string(body, '$.campaignGroup'), ''),
+                                   nullif(json_extract_string(body, '$.associatedCampaignGroup'), ''),
+                                   nullif(json_extract_string(body, '$.campaignGroupUrn'), '')), ':')[-1] AS gid
+  FROM camp),
+u AS (
+  SELECT account_id, id AS group_id, 1 AS rnk FROM direct
+  UNION ALL SELECT c.account_id, p.gid, 2 FROM camps c JOIN parent p ON p.id = c.id WHERE coalesce(p.gid, '') <> '')
+SELECT account_id, group_id, CASE WHEN min(rnk) = 1 THEN 'group' ELSE 'campaign' END AS found_by
+FROM u GROUP BY 1, 2
+"""
+
+
+DISCOVER_GROUP_IDS_SQL = _discover_group_ids_sql()
