@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints live below it so that they survive
-    the loss of any executor.  Raises if the session names no such folder.
+    the loss of any executor.  Only a session whose executors share the driver's
+    disk may go without the setting; it then gets a temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="adtide-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
