@@ -158,6 +158,8 @@ def decode_block(block: dict, frequencies: np.ndarray, slots: np.ndarray, checkp
         out[i:i + LANES] = symbols
         x = size[symbols] * (x >> np.uint64(SCALE_BITS)) + slot - below[symbols]
         low = np.flatnonzero(x < LOW)
+        if at + len(low) > len(words):
+            raise ValueError("a block is damaged: its words end early")
         x[low] = (x[low] << WORD) | words[at:at + len(low)]
         at += len(low)
         state[:len(x)] = x
