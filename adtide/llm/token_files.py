@@ -35,7 +35,9 @@ CHECKPOINT_STEPS = 256
 SCALE_BITS = 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
-PIECES_KEPT = 4_000_000
+#: Pieces that a tokenizer remembers, and the most ids of one.
+SLOTS = 1 << 22
+SLOT_IDS = 8
 
 FILE_SCHEMA = ("segment long, doc_ids binary, lengths binary, symbols binary, frequencies binary, "
                "blocks array<struct<n_tokens: int, crc32: long, states: binary, offsets: binary, words: binary>>")
@@ -60,18 +62,18 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceTokenizer:
-    """Ids of whole texts; each distinct piece of text is tokenized once while it is remembered."""
+    """Ids of whole texts; a piece of text seen before is mostly remembered.
+
+    Memory is fixed: a piece's hash names its only slot, which the first piece keeps, as common ones come early.
+    Pieces of more than SLOT_IDS ids are not remembered.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.at, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.keys, self.count = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.uint8)
+        self.ids = np.zeros((SLOTS, SLOT_IDS), np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text closed by the end id, and the number of ids of each text."""
@@ -80,23 +82,31 @@ class PieceTokenizer:
         ends = np.append(starts[1:], len(data))
         padded = np.append(data, np.zeros(8, np.uint8))
         hashes, index, inverse = np.unique(hash_spans(padded, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > PIECES_KEPT:
-            self.forget()
-        self.learn(hashes, data, starts[index], ends[index])
-        place = np.searchsorted(self.keys, hashes)
-        count = self.count[place][inverse]
+        slot = (hashes >> np.uint64(20)).astype(np.int64) % SLOTS
+        known = (self.keys[slot] == hashes) & (self.count[slot] > 0)
+        count = self.count[slot].astype(np.int64)
+        new, old = np.flatnonzero(~known), np.flatnonzero(known)
+        found, count[new] = self.tokenize(data, starts[index[new]], ends[index[new]])
+        remembered = self.ids[slot[old]][np.arange(SLOT_IDS) < count[old, None]]
+        at = np.empty(len(hashes), np.int64)
+        order = np.concatenate([old, new])
+        at[order] = np.cumsum(count[order]) - count[order]
+        pool = np.concatenate([remembered, found])
+
+        short = new[(count[new] <= SLOT_IDS) & (count[new] > 0) & (self.count[slot[new]] == 0)]
+        self.keys[slot[short]], self.count[slot[short]] = hashes[short], count[short]
+        self.ids[slot[short]] = np.append(pool, np.zeros(SLOT_IDS, np.uint32))[at[short, None] + np.arange(SLOT_IDS)]
+
+        count = count[inverse]
         total = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.repeat(self.at[place][inverse] - total[:-1], count) + np.arange(total[-1])]
+        ids = pool[np.repeat(at[inverse] - total[:-1], count) + np.arange(total[-1])]
         stops = total[np.searchsorted(starts, offsets[1:])]
         return np.insert(ids, stops, END_ID), np.diff(stops, prepend=0) + 1
 
-    def learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Tokenize the pieces not yet remembered, many in one text where they can stand together."""
-        where = np.searchsorted(self.keys, hashes)
-        new = np.append(self.keys, 0)[where] != hashes if len(self.keys) else np.ones(len(hashes), bool)
-        hashes, where, starts, ends = hashes[new], where[new], starts[new], ends[new]
-        if not len(hashes):
-            return
+    def tokenize(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces of ``data`` and each piece's number of them; pieces that can stand together share a text."""
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         visible = (data > 0x20) & (data < 0x7F)
         joined = (ends - starts > 1) & (data[starts] == 0x20) & visible[np.minimum(starts + 1, len(data) - 1)] & visible[ends - 1]
         order = np.argsort(~joined, kind="stable")
@@ -107,11 +117,12 @@ class PieceTokenizer:
             e.ids for i in range(0, len(texts), 256)
             for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts[i:i + 256]], add_special_tokens=False)), np.uint32)
         stops = np.searchsorted(np.cumsum(self.bytes[found]), np.cumsum((ends - starts)[order]), side="right")
-        at, count = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-        at[order], count[order] = np.append(0, stops[:-1]) + len(self.ids), np.diff(stops, prepend=0)
-        self.ids = np.concatenate([self.ids, found])
-        self.keys = np.insert(self.keys, where, hashes)
-        self.at, self.count = np.insert(self.at, where, at), np.insert(self.count, where, count)
+        size = np.diff(stops, prepend=0)
+        count = np.empty(len(order), np.int64)
+        count[order] = size
+        # Back from the order of tokenizing to that of the pieces.
+        first = (stops - size)[np.argsort(order)]
+        return found[np.repeat(first - (np.cumsum(count) - count), count) + np.arange(len(found))], count
 
 
 # ---- entropy coding
