@@ -32,8 +32,8 @@ def google_account(c: Column | str) -> Column:
 
 
 def meta_account(c: Column | str) -> Column:
-    """Trimmed id without one leading ``act_`` (any case), then the text after the last ``:``."""
-    return F.substring_index(F.regexp_replace(strip(c), r"(?i)^act_", ""), ":", -1)
+    """Text after the last ``:`` without blanks around it and without any leading ``act_`` (any case)."""
+    return F.regexp_replace(linkedin_account(c), r"(?i)^(act_\s*)+", "")
 
 
 def urn_tail(c: Column | str) -> Column:
@@ -42,7 +42,7 @@ def urn_tail(c: Column | str) -> Column:
 
 
 def linkedin_account(c: Column | str) -> Column:
-    return urn_tail(c)
+    return strip(urn_tail(c))
 
 
 def canonical_account(source: Column, account: Column | str) -> Column:
