@@ -1,8 +1,7 @@
 """Ad-hoc, read-only SQL over the web events and the warehouse tables.
 
-Tables are exposed as temporary views; the caller's text is wrapped as a subquery
-with a row cap, so only a query can run (DDL or inserts do not parse as a
-subquery).  Named parameters (``:name``) are bound by Spark, never spliced in.
+Tables are exposed as temporary views.  The caller's text is first parsed on its own
+as a query, so neither DDL nor inserts can run.  Named parameters (``:name``) are bound by Spark, never spliced in.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from adtide.operators import daily as D
 from adtide.plans import warehouse as W
 from adtide.sources.tables import Landing
 
-DEFAULT_ROWS = 1_000
-MAX_ROWS = 50_000
-
 # Documented example queries: the search-platform table for the last 30 days, one social
 # account's daily history (newest first) and sessions per day of one web property.
 LAST_30_DAYS_SQL = """
@@ -54,22 +50,13 @@ def register_views(L: Landing) -> dict[str, DataFrame]:
     return views
 
 
-def run_sql(spark: SparkSession, sql: str, args: dict[str, Any] | None = None,
-            max_rows: int = DEFAULT_ROWS) -> DataFrame:
-    """Run caller SQL as a capped, read-only query (cap clamped to 1..50000).
-
-    The cap keeps the query's own order: a global sort stays a single ordered
-    take of the first rows.
-    """
-    n = max(1, min(int(max_rows), MAX_ROWS))
+def run_sql(spark: SparkSession, sql: str, args: dict[str, Any] | None = None, max_rows: int | None = None) -> DataFrame:
+    """Run caller SQL, which must be a single query; with ``max_rows``, its first rows in its own order."""
     text = sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({text}) AS q LIMIT {n}", args=args or {})
-
-
-def sorted_sql(spark: SparkSession, sql: str, args: dict[str, Any], max_rows: int,
-               order: list) -> DataFrame:
-    """As ``run_sql``, re-applying the query's order after the cap."""
-    return run_sql(spark, sql, args, max_rows).orderBy(*order)
+    # Statements that change something do not parse as a query, so they are refused before they run.
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
+    found = spark.sql(text, args=args or {})
+    return found if max_rows is None else found.limit(max(1, int(max_rows)))
 
 
 # --- independent SQL (DuckDB) of the documented queries, used to test them ---------------------

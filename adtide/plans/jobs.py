@@ -315,22 +315,22 @@ QUERY_ACCOUNTS_SQL = _query_accounts_sql()
 # --- ad-hoc SQL -------------------------------------------------------------------------------
 
 def run_sql(spark, root, sql="SELECT account_id, shard, count(*) AS events FROM events GROUP BY account_id, shard",
-            args=None, max_rows=Q.DEFAULT_ROWS):
+            args=None, max_rows=None):
     Q.register_views(_L(spark, root))
     return Q.run_sql(spark, sql, args, max_rows)
 
 
-def sql_last_30_days(spark, root, today=AS_OF, max_rows=Q.MAX_ROWS):
+def sql_last_30_days(spark, root, today=AS_OF, max_rows=None):
     Q.register_views(_L(spark, root))
     return Q.run_sql(spark, Q.LAST_30_DAYS_SQL, {"today": date.fromisoformat(today)}, max_rows)
 
 
-def sql_account_history(spark, root, account_id="999000000000001", max_rows=Q.MAX_ROWS):
+def sql_account_history(spark, root, account_id="999000000000001", max_rows=None):
     Q.register_views(_L(spark, root))
     return Q.run_sql(spark, Q.ACCOUNT_HISTORY_SQL, {"account_id": account_id}, max_rows)
 
 
-def sql_sessions_per_day(spark, root, property_id="999999001", today=AS_OF, max_rows=Q.MAX_ROWS):
+def sql_sessions_per_day(spark, root, property_id="999999001", today=AS_OF, max_rows=None):
     Q.register_views(_L(spark, root))
     return Q.run_sql(spark, Q.SESSIONS_PER_DAY_SQL,
                      {"property": property_id, "today": date.fromisoformat(today)}, max_rows)
