@@ -1,10 +1,11 @@
 """Pull-health monitor: per platform and landing day, pulls that succeeded or failed
 and pages landed.
 
-Every micro-batch merges its pages into a ``landed_pages`` table (one row per page,
-keeping its earliest landing, so replayed pages change nothing) and then recomputes
-the summary rows of the landing days it touched: a pull counts on the day its first
-page landed, which may move when an earlier page of it arrives later.
+Every micro-batch appends its pages to a ``landed_pages`` table and then recomputes the
+summary rows of the landing days it touched.  Of a page that landed repeatedly only the
+earliest landing counts, so neither replayed pages nor a repeated batch change anything.
+A pull counts on the day its first page landed, which may move when an earlier page of it
+arrives later.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from adtide.schemas import LANDED
 PAGES_TABLE = W.TableSpec(
     T.StructType([T.StructField("pull_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
                   T.StructField("source", T.StringType()), T.StructField("status", T.StringType()),
-                  T.StructField("landed_at", T.TimestampType()), T.StructField("landed_date", T.DateType()),
-                  T.StructField("synced_at", T.TimestampType())]),
+                  T.StructField("landed_at", T.TimestampType()), T.StructField("landed_date", T.DateType())]),
     ("pull_id", "page_no"), ("landed_date",))
 
 SUMMARY_TABLE = W.TableSpec(
@@ -32,16 +32,12 @@ SUMMARY_TABLE = W.TableSpec(
     ("source", "landed_date"), ("landed_date",))
 
 
-def _pages(batch: DataFrame) -> DataFrame:
-    """Pages of a micro-batch, one row each with its earliest landing."""
-    p = batch.select("pull_id", "page_no", keys.canonical_source("source").alias("source"), "status",
-                     "landed_at")
-    return (p.groupBy("pull_id", "page_no")
+def first_landings(landings: DataFrame) -> DataFrame:
+    """One row per page, with its earliest landing."""
+    return (landings.groupBy("pull_id", "page_no")
             .agg(F.min_by(F.struct("source", "status", "landed_at"), F.col("landed_at")).alias("p"))
             .select("pull_id", "page_no", "p.*")
-            .withColumn("landed_date", dates.utc_date("landed_at"))
-            # the merge keeps the earliest landing: newer "version" = earlier landing
-            .withColumn("synced_at", F.timestamp_micros(-F.unix_micros("landed_at"))))
+            .withColumn("landed_date", dates.utc_date("landed_at")))
 
 
 def summarize(pages: DataFrame) -> DataFrame:
@@ -59,21 +55,21 @@ def summarize(pages: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, pages_path: str, summary_path: str, batch: DataFrame) -> None:
-    new = _pages(batch).persist()
+    landings = batch.select("pull_id", "page_no", keys.canonical_source("source").alias("source"), "status", "landed_at")
+    new = first_landings(landings).persist()
     try:
-        touched_pulls = new.select("pull_id").distinct()
+        new.select([f.name for f in PAGES_TABLE.schema]).write.mode("append").partitionBy("landed_date").parquet(pages_path)
         stored = W.read_stored(spark, pages_path, PAGES_TABLE)
-        old_dates = stored.join(touched_pulls, "pull_id", "left_semi").select("landed_date")
-        W.upsert(spark, pages_path, new, PAGES_TABLE, versioned=True)
-        touched = [r[0] for r in new.select("landed_date").unionByName(old_dates).distinct().collect()]
-        if not touched:
-            return
-        pages = W.read_stored(spark, pages_path, PAGES_TABLE)
-        on_days = pages.where(F.col("landed_date").isin(touched))
-        cand = pages.join(on_days.select("pull_id").distinct(), "pull_id", "left_semi")
-        s = summarize(cand).where(F.col("landed_date").isin(touched))
-        (s.repartition("landed_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("landed_date").parquet(summary_path))
+        # A pull of this batch may have counted on another day until now.
+        dates_of_pulls = stored.join(new.select("pull_id").distinct(), "pull_id", "left_semi").select("landed_date")
+        touched = [r[0] for r in dates_of_pulls.distinct().collect()]
+        on_days = stored.where(F.col("landed_date").isin(touched)).select("pull_id").distinct()
+        pages = first_landings(stored.join(on_days, "pull_id", "left_semi"))
+        s = summarize(pages).where(F.col("landed_date").isin(touched))
+        # A day that lost its last page to an earlier landing keeps no row, so a blank row replaces its old ones.
+        gone = spark.createDataFrame([(d,) for d in touched], "landed_date date").join(s, "landed_date", "left_anti")
+        s = s.unionByName(gone.select(F.lit(None).cast("string").alias("source"), "landed_date"), allowMissingColumns=True)
+        (s.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed_date").parquet(summary_path))
     finally:
         new.unpersist()
 
@@ -102,5 +98,5 @@ def start_pull_health_stream(spark: SparkSession, pulls_landing: str, pages_path
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    return W.read_stored(spark, summary_path, SUMMARY_TABLE).select(
+    return W.read_stored(spark, summary_path, SUMMARY_TABLE).where(F.col("pages").isNotNull()).select(
         "source", "landed_date", "ok_pulls", "error_pulls", "pages")
