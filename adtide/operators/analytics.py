@@ -144,20 +144,20 @@ def approx_spend_quantiles(paid: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("q")[1].alias("p90"))
 
 
-def forecast_account_spend(paid: DataFrame, horizon_days: int = 14, history_days: int = 28) -> DataFrame:
+def forecast_account_spend(paid: DataFrame, horizon_days: int = 14, half_life_days: int = 14) -> DataFrame:
     """Next ``horizon_days`` of spend per account after its last stored day.
 
-    Seasonal average: each future day takes the mean spend of the same weekday over
-    the account's trailing ``history_days`` (falling back to the trailing mean when the
-    weekday has no history), which captures weekly cycles without a model fit.
+    Seasonal average: each future day takes the mean spend of the same weekday over the
+    account's whole history, or the mean of all days if the weekday has none.  A day's weight
+    halves with every ``half_life_days`` of age, so recent weeks lead.
     """
     d = paid.select("source", "account_id", "metric_date", F.col("spend").cast("double").alias("spend"))
     last = d.groupBy("source", "account_id").agg(F.max("metric_date").alias("last_date"))
-    hist = d.join(last, ["source", "account_id"]).where(
-        F.col("metric_date") > F.date_sub(F.col("last_date"), history_days))
-    by_dow = hist.groupBy("source", "account_id", F.dayofweek("metric_date").alias("dow")).agg(
-        F.avg("spend").alias("dow_mean"))
-    overall = hist.groupBy("source", "account_id").agg(F.avg("spend").alias("mean"), F.count("*").alias("history"))
+    age = F.date_diff("last_date", "metric_date")
+    hist = d.join(last, ["source", "account_id"]).withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
+    mean = F.sum(F.col("spend") * F.col("weight")) / F.sum("weight")
+    by_dow = hist.groupBy("source", "account_id", F.dayofweek("metric_date").alias("dow")).agg(mean.alias("dow_mean"))
+    overall = hist.groupBy("source", "account_id").agg(mean.alias("mean"), F.count("*").alias("history"))
     future = last.select("source", "account_id", F.explode(F.sequence(
         F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"))
     future = future.withColumn("dow", F.dayofweek("forecast_date"))

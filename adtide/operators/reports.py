@@ -72,7 +72,7 @@ def meta_campaign_report(L: Landing, start: str, end: str) -> DataFrame:
         "account_id", "id", F.lit("campaign").alias("entity_level"),
         keys.null_to_blank("name").alias("name"), F.lit("").alias("status"),
         _money("spend"), _count("clicks"), _count("impressions"), _money("conversions"),
-        _money("conversion_value")).orderBy(F.col("spend").desc(), "account_id", "id")
+        _money("conversion_value")).orderBy(F.col("spend").desc(), "id", "account_id")
 
 
 def meta_adset_report(L: Landing, start: str, end: str, campaign_id: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Streaming queries run over the given tables.
+"""Streaming jobs over a folder of landed tables, run until all of it is processed.
 
-The landed tables are single Parquet files; a stream needs a landing folder that
-files arrive in.  These helpers lay the given rows out as such a folder (shards of
-the web export, landing days of the pull log) inside a fresh run folder, then run
-the library's streaming job to completion and return its output table.
+A stream reads a folder that files arrive in.  Each job first lays the landed table out as such a
+folder, by export shard or landing day, and then returns the stream's output table.
+``files_per_batch`` cuts the stream into micro-batches; without it, one takes all files.
 """
 
 from __future__ import annotations
@@ -16,46 +15,41 @@ from adtide.session import run_dir
 from adtide.sources.tables import read_table
 from adtide.streaming import incremental, pull_health, web_daily
 
-# Files (landing days or shards) per micro-batch: several batches, so merges, late
-# events and restated days are exercised across batch boundaries.
-FILES_PER_BATCH = 40
-
-
 def land_web_events(spark: SparkSession, root: str, target: str) -> None:
     """Lay the export out as one folder per shard."""
     ev = read_table(spark, root, "web_events")
-    ev.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(target)
+    ev.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(target)
 
 
 def land_pulls(spark: SparkSession, root: str, target: str) -> None:
-    """Lay the pull log out as one file per landing day (a pull's pages stay together)."""
+    """Lay the pull log out as one folder per landing day."""
     p = read_table(spark, root, "pulls").withColumn("landed_day", dates.utc_date("landed_at"))
-    p.repartition("landed_day").write.mode("overwrite").partitionBy("landed_day").parquet(target)
+    p.hint("rebalance", "landed_day").write.mode("overwrite").partitionBy("landed_day").parquet(target)
 
 
-def stream_web_daily(spark: SparkSession, root: str) -> DataFrame:
+def stream_web_daily(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     run = run_dir(spark, "stream_web_daily")
     land_web_events(spark, root, f"{run}/landing")
     q = web_daily.start_web_daily_stream(spark, f"{run}/landing", f"{run}/web_daily", f"{run}/checkpoint",
-                                         files_per_batch=FILES_PER_BATCH)
+                                         files_per_batch=files_per_batch)
     q.awaitTermination()
     return web_daily.read_web_counts(spark, f"{run}/web_daily")
 
 
-def pull_health_stream(spark: SparkSession, root: str) -> DataFrame:
+def pull_health_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     run = run_dir(spark, "pull_health_stream")
     land_pulls(spark, root, f"{run}/landing")
     q = pull_health.start_pull_health_stream(spark, f"{run}/landing", f"{run}/landed_pages", f"{run}/summary",
-                                             f"{run}/checkpoint", files_per_batch=FILES_PER_BATCH)
+                                             f"{run}/checkpoint", files_per_batch=files_per_batch)
     q.awaitTermination()
     return pull_health.read_summary(spark, f"{run}/summary")
 
 
-def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
+def incremental_sync(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     run = run_dir(spark, "incremental_sync")
     land_pulls(spark, root, f"{run}/landing")
     q = incremental.start_incremental_sync(spark, f"{run}/landing", root, f"{run}/metrics_daily",
-                                           f"{run}/checkpoint", files_per_batch=FILES_PER_BATCH)
+                                           f"{run}/checkpoint", files_per_batch=files_per_batch)
     q.awaitTermination()
     return W.read_metrics_daily(spark, f"{run}/metrics_daily")
 

@@ -113,7 +113,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
             return 0
         if has_partitions(spark, path):
             stored = (read_stored(spark, path, spec).where(F.col(day).isin(days))
-                      .join(F.broadcast(touched), list(spec.partitions), "left_semi").select(*cols))
+                      .join(touched, list(spec.partitions), "left_semi").select(*cols))
             order = F.struct(version, F.col("_from_batch")) if versioned else F.col("_from_batch")
             merged = (stored.withColumn("_from_batch", F.lit(0))
                       .unionByName(b.withColumn("_from_batch", F.lit(1)))
@@ -131,10 +131,8 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
             # A new table has nothing to merge: the deduplicated batch is the table.
             merged = b.withColumn("_from_batch", F.lit(1))
             written = b.count()
-        # An explicit writer count keeps one writer per partition group in parallel (adaptive
-        # execution would otherwise coalesce the small merged table into one serial writer).
-        writers = max(1, min(len(days), spark.sparkContext.defaultParallelism * 4))
-        (merged.select(*cols).repartition(writers, *[F.col(p) for p in spec.partitions])
+        # Small dates share a writer and a large one is split among several.
+        (merged.select(*cols).hint("rebalance", *spec.partitions)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partitions).parquet(path))
     finally:
