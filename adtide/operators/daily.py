@@ -4,8 +4,7 @@ Plan shape, the same for every platform:
 
 1. usable pulls -> one row per (pull, window day)  (small: pulls x window length)
 2. newest pull per (account, day)                 (one shuffle of that small set)
-3. fact rows pre-aggregated per (pull, day)        (partial aggregation before the shuffle,
-                                                    so the huge fact table never shuffles whole)
+3. fact rows without copies, summed per (pull, day) (one shuffle of the needed columns by row key)
 4. join 2 and 3 on (pull_id, metric_date); a covered day with no rows is zeros.
 
 Days that no usable pull covers have no row.  Money and conversions are exact
