@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from adtide.schemas import ACCOUNT_DAILY, CAMPAIGN_DAILY, METRICS_COLUMNS, METRICS_DAILY
 
+# Rows that one writer puts in a date's file at most, about.
+ROWS_PER_FILE = 2_000_000
+
 _LINEAGE = [T.StructField("pull_id", T.StringType())]
 
 
@@ -108,12 +111,15 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
         day = spec.partitions[-1]
         # Partition values are bounded by the calendar (and the warehouse locations), so the
         # touched days are collected to prune the stored table's scan statically.
-        days = [r[0] for r in touched.select(day).distinct().collect()]
+        rows_by_day = dict(map(tuple, b.groupBy(day).count().collect()))
+        days = list(rows_by_day)
         if not days:
             return 0
         if has_partitions(spark, path):
             stored = (read_stored(spark, path, spec).where(F.col(day).isin(days))
                       .join(touched, list(spec.partitions), "left_semi").select(*cols))
+            for stored_day, rows in map(tuple, stored.groupBy(day).count().collect()):
+                rows_by_day[stored_day] += rows
             order = F.struct(version, F.col("_from_batch")) if versioned else F.col("_from_batch")
             merged = (stored.withColumn("_from_batch", F.lit(0))
                       .unionByName(b.withColumn("_from_batch", F.lit(1)))
@@ -131,8 +137,12 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
             # A new table has nothing to merge: the deduplicated batch is the table.
             merged = b.withColumn("_from_batch", F.lit(1))
             written = b.count()
-        # Small dates share a writer and a large one is split among several.
-        (merged.select(*cols).hint("rebalance", *spec.partitions)
+        # An explicit writer count writes dates in parallel (adaptive execution would put small ones
+        # in one serial writer); the largest date decides into how many slices each is split.
+        slices = 1 + max(rows_by_day.values()) // ROWS_PER_FILE
+        writers = max(1, min(len(days) * slices, spark.sparkContext.defaultParallelism * 4))
+        slice_ = F.pmod(F.xxhash64(*spec.key), F.lit(slices))
+        (merged.select(*cols).repartition(writers, *spec.partitions, slice_)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partitions).parquet(path))
     finally:
