@@ -81,8 +81,8 @@ def mix(spark: SparkSession, documents: DataFrame, weights: tuple[float, ...] =
     passes = F.greatest(F.lit(1), F.least(F.lit(most), F.ceil(F.col("target") / F.nullif("source_size", F.lit(0))))).cast("int")
     finish = (F.col("turn") * F.col("source_size") + F.col("total")) / F.nullif("target", F.lit(0.0))
     entries = queued.withColumn("turn", F.explode(F.sequence(F.lit(0), passes - 1))).withColumn("finish", F.coalesce(finish, F.lit(0.0)))
-    # Up to finish time 1, where targets are reached, each slice holds an equal share of the mix.
-    late = SLICES + F.floor(F.log2("finish") * 64)
+    # Up to finish time 1, where targets are reached, each slice holds an equal share of the mix; later ones grow slowly.
+    late = SLICES + F.floor(F.log2("finish") * SLICES)
     ordered = entries.withColumn("range", F.when(F.col("finish") < 1, F.floor(F.col("finish") * SLICES)).otherwise(late))
     ordered = running_total(ordered.withColumnRenamed("total", "queued"), [], "range", ["finish", "draw", "doc_id", "turn"], "size")
     taken = F.sum(F.when(F.col("total") <= budget, F.col("size")).otherwise(0))
