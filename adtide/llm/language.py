@@ -170,7 +170,8 @@ def sample(documents: DataFrame, size: int = SAMPLE_DOCUMENTS) -> list[tuple[str
     rows = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
     rows = rows.select("lang", "text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
     share = rows.groupBy("lang").agg((F.lit(size) / F.count("*")).alias("share"))
-    found = rows.join(share, "lang").where("draw < share").select("lang", "text").collect()
+    # The models hold a column per language, so the list of languages is small; a join by language would put each in one task.
+    found = rows.join(F.broadcast(share), "lang").where("draw < share").select("lang", "text").collect()
     return sorted((r.lang, r.text) for r in found)
 
 

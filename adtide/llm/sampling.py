@@ -20,4 +20,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     draw = F.pmod(F.xxhash64(F.lit(label), "_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = marks.join(F.broadcast(share.limit(100)), "label").where(draw < F.col("share")).select("_id", "label")
     rows = documents.where(F.col("text").isNotNull() & (F.length("text") <= MOST_CHARS)).select("doc_id", "text")
-    return sorted((r.text, r.label) for r in rows.join(chosen, rows.doc_id == F.col("_id")).select("text", "label").collect())
+    return sorted((r.text, r.label) for r in rows.join(F.broadcast(chosen), rows.doc_id == F.col("_id")).select("text", "label").collect())
