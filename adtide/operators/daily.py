@@ -4,7 +4,7 @@ Plan shape, the same for every platform:
 
 1. usable pulls -> one row per (pull, window day)  (small: pulls x window length)
 2. newest pull per (account, day)                 (one shuffle of that small set)
-3. fact rows without copies, summed per (pull, day) (one shuffle of the needed columns by row key)
+3. fact rows of those pulls only, without copies, summed per (pull, day) (one shuffle of the needed columns by row key)
 4. join 2 and 3 on (pull_id, metric_date); a covered day with no rows is zeros.
 
 Days that no usable pull covers have no row.  Money and conversions are exact
@@ -162,17 +162,22 @@ def linkedin_facts(elements: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class Platform:
     name: str
-    level: str | None                      # pull level the account-daily series reads
-    facts: Callable[[Landing], DataFrame]  # per (pull_id, metric_date)
+    level: str | None                        # pull level the account-daily series reads
+    table: str                               # landed fact table
+    facts: Callable[[DataFrame], DataFrame]  # its rows per (pull_id, metric_date)
 
 
 PLATFORMS: dict[str, Platform] = {
-    "google": Platform("google", None, lambda L: google_facts(L.google_rows)),
-    "meta": Platform("meta", "account", lambda L: meta_facts(L.meta_insights)),
-    "linkedin": Platform("linkedin", "account", lambda L: linkedin_facts(L.linkedin_analytics)),
+    "google": Platform("google", None, "google_rows", google_facts),
+    "meta": Platform("meta", "account", "meta_insights", meta_facts),
+    "linkedin": Platform("linkedin", "account", "linkedin_analytics", linkedin_facts),
 }
 
 
+#: Pull ids are short, so that many take some 100 MB on each executor.
+MOST_SENT_PULLS = 2_000_000
+
+
 def platform_usable(L: Landing, platform: str, level: str | None = "default",
                     pulled_before: str | None = None, pulled_from: str | None = None) -> DataFrame:
     p = PLATFORMS[platform]
@@ -182,6 +187,33 @@ def platform_usable(L: Landing, platform: str, level: str | None = "default",
                           pulled_before=pulled_before, pulled_from=pulled_from)
 
 
+def winning_pulls(L: Landing, platform: str, level: str | None = "default", window: tuple[str, str] | None = None,
+                  accounts: DataFrame | None = None, pulled_before: str | None = None,
+                  pulled_from: str | None = None) -> DataFrame:
+    """The newest usable pull per account and day; of the days in ``window`` (inclusive) and
+    the (source, account_id) pairs in ``accounts``, if given."""
+    usable = platform_usable(L, platform, level, pulled_before=pulled_before, pulled_from=pulled_from)
+    if accounts is not None:
+        usable = usable.join(accounts, ["source", "account_id"], "left_semi")
+    days = P.pull_days(usable)
+    if window is not None:
+        days = days.where(F.col("metric_date").between(*[F.to_date(F.lit(d)) for d in window]))
+    return P.newest_pull_per_day(days)
+
+
+def facts_of(L: Landing, platform: str, pulls: DataFrame) -> DataFrame:
+    """Landed fact rows of the given pulls, before anything is parsed or shuffled.
+
+    Most landed rows belong to superseded pulls, so pull ids are sent to the scan.  A log of over
+    ``MOST_SENT_PULLS`` pages is too large for that.  All rows are returned then, so callers still
+    join the result to their pulls.
+    """
+    rows = getattr(L, PLATFORMS[platform].table)
+    if L.pull_pages > MOST_SENT_PULLS:
+        return rows
+    return rows.join(F.broadcast(pulls.select("pull_id").distinct()), "pull_id", "left_semi")
+
+
 def _finish(joined: DataFrame, platform: str, extra: list[str]) -> DataFrame:
     """Zero-fill missing measures, apply the B2B conversion grant, fix the output types."""
     conv_ok = F.coalesce(F.col("conversions_ok"), F.lit(False))
@@ -200,13 +232,11 @@ def _finish(joined: DataFrame, platform: str, extra: list[str]) -> DataFrame:
         F.col("pulled_at").alias("synced_at"), *extra)
 
 
-def platform_daily(L: Landing, platform: str, pulled_before: str | None = None,
-                   with_pull: bool = False, pulled_from: str | None = None) -> DataFrame:
+def platform_daily(L: Landing, platform: str, with_pull: bool = False, **limits) -> DataFrame:
     """The platform's daily series: for each account and covered day, the newest usable
-    pull decides; a covered day without rows is zeros."""
-    usable = platform_usable(L, platform, pulled_before=pulled_before, pulled_from=pulled_from)
-    winners = P.newest_pull_per_day(P.pull_days(usable))
-    facts = PLATFORMS[platform].facts(L)
+    pull decides; a covered day without rows is zeros.  ``limits`` as in ``winning_pulls``."""
+    winners = winning_pulls(L, platform, **limits)
+    facts = PLATFORMS[platform].facts(facts_of(L, platform, winners))
     joined = winners.join(facts, ["pull_id", "metric_date"], "left")
     return _finish(joined, platform, ["pull_id"] if with_pull else [])
 
@@ -218,7 +248,7 @@ def platform_pull_daily(L: Landing, platform: str, pulled_before: str | None = N
     days = usable.select(
         "source", "account_id", "pull_id", "pulled_at", "conversions_ok", "landed_at",
         F.explode(dates.window_days(F.col("range_start"), F.col("range_end"))).alias("metric_date"))
-    facts = PLATFORMS[platform].facts(L)
+    facts = PLATFORMS[platform].facts(facts_of(L, platform, usable))
     joined = days.join(facts, ["pull_id", "metric_date"], "left")
     return _finish(joined, platform, ["pull_id", "landed_at"])
 
@@ -242,12 +272,11 @@ def newest_per_day(pull_daily: DataFrame) -> DataFrame:
             .select("source", "account_id", "metric_date", "r.*"))
 
 
-def paid_daily(L: Landing, pulled_before: str | None = None, with_pull: bool = False,
-               pulled_from: str | None = None) -> DataFrame:
-    """Union of the three ad platforms' daily series."""
+def paid_daily(L: Landing, with_pull: bool = False, **limits) -> DataFrame:
+    """Union of the three ad platforms' daily series; ``limits`` as in ``winning_pulls``."""
     out = None
     for name in PLATFORMS:
-        d = platform_daily(L, name, pulled_before=pulled_before, with_pull=with_pull, pulled_from=pulled_from)
+        d = platform_daily(L, name, with_pull, **limits)
         out = d if out is None else out.unionByName(d)
     return out
 

@@ -2,8 +2,8 @@
 
 Entity rows of a day come from the newest usable pull of the report's level that
 covers the day (the same rule as the daily series), so re-pulled days are never
-summed twice.  Facts are aggregated per (pull, day, entity) before they meet the
-small winners table, and only then summed per entity.
+summed twice.  Only facts of those pulls are parsed; they are aggregated per (pull, day, entity)
+before they meet the small winners table, and only then summed per entity.
 """
 
 from __future__ import annotations
@@ -22,14 +22,9 @@ from adtide.sources.tables import Landing
 M4 = ["spend", "clicks", "impressions", "conversions"]
 
 
-def _in_range(c: Column, start: str, end: str) -> Column:
-    return c.between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-
-
 def range_winners(L: Landing, platform: str, level: str | None, start: str, end: str) -> DataFrame:
     """Newest usable pull of a level per (account, day), for days in the range."""
-    usable = D.platform_usable(L, platform, level=level)
-    return P.newest_pull_per_day(P.pull_days(usable)).where(_in_range(F.col("metric_date"), start, end))
+    return D.winning_pulls(L, platform, level, (start, end))
 
 
 def _money(c: str) -> Column:
@@ -51,7 +46,7 @@ def meta_entity_rows(L: Landing, level: str, start: str, end: str) -> DataFrame:
     """Insight rows of the winning pull of each (account, day) in range, copies removed."""
     winners = range_winners(L, "meta", level, start, end).select(
         "pull_id", "metric_date", "account_id", "pulled_at")
-    rows = D.meta_row_measures(L.meta_insights).drop("account_id")
+    rows = D.meta_row_measures(D.facts_of(L, "meta", winners)).drop("account_id")
     return rows.join(winners, ["pull_id", "metric_date"])
 
 
@@ -104,7 +99,7 @@ def linkedin_entity_rows(L: Landing, level: str, urn_type: str, start: str, end:
     """
     winners = range_winners(L, "linkedin", level, start, end).select(
         "pull_id", "metric_date", "account_id", "conversions_ok")
-    el = D.linkedin_element_measures(L.linkedin_analytics, dedup=False)
+    el = D.linkedin_element_measures(D.facts_of(L, "linkedin", winners), dedup=False)
     wanted = F.filter("pivots", lambda u: (media.urn_type(u) == urn_type)
                       & (F.substring_index(u, ":", -1) != ""))
     per_urn = el.select("pull_id", "page_no", "pos", "metric_date", *D.MEASURES,
@@ -188,7 +183,7 @@ def linkedin_creative_report(L: Landing, start: str, end: str, campaign_id: str
 # --- totals -------------------------------------------------------------------------------
 
 def _range_daily_totals(L: Landing, platform: str, start: str, end: str) -> DataFrame:
-    d = D.platform_daily(L, platform).where(_in_range(F.col("metric_date"), start, end))
+    d = D.platform_daily(L, platform, window=(start, end))
     return d.groupBy("account_id").agg(*[F.sum(c).alias(c) for c in D.MEASURES])
 
 
@@ -258,7 +253,8 @@ def google_account_summary(L: Landing, start: str, end: str) -> DataFrame:
     accounts = idx.select("account_id").distinct()
     d = _range_daily_totals(L, "google", start, end)
     usable = D.platform_usable(L, "google").select("pull_id", "account_id", "pulled_at")
-    rows = D.google_row_measures(L.google_rows).select("pull_id", "page_no", "pos", "descriptive_name")
+    # Copies of a row can't change which name is the last.
+    rows = L.google_rows.select("pull_id", "page_no", "pos", "customer.descriptive_name")
     order = F.struct("pulled_at", "pull_id", "page_no", "pos")
     names = (rows.join(usable, "pull_id").groupBy("account_id")
              .agg(_last_non_empty("descriptive_name", order).alias("name")))

@@ -160,7 +160,8 @@ def metrics_table(spark, root) -> DataFrame:
 
 def query_metrics(spark, root, from_date=MONTH[0], to_date=MONTH[1], source=None, account_id=None,
                   limit=W.DEFAULT_LIMIT):
-    return W.query_metrics(D.paid_daily(_L(spark, root)), from_date, to_date, source, account_id, limit)
+    daily = D.paid_daily(_L(spark, root), window=(from_date, to_date))
+    return W.query_metrics(daily, from_date, to_date, source, account_id, limit)
 
 
 def source_row_counts(spark, root):
@@ -262,7 +263,8 @@ def scope_to_client(spark, root, client_key="flagship"):
     props = REG.load_web_properties(L.registry_entries).where(F.col("client_key") == key)
     wanted = REG.client_accounts(clients).select("source", "account_id").unionByName(
         props.select(F.lit("ga4").alias("source"), "account_id")).distinct()
-    return metrics_table(spark, root).join(F.broadcast(wanted), ["source", "account_id"], "left_semi")
+    web = web_daily(spark, root).join(F.broadcast(wanted), ["source", "account_id"], "left_semi")
+    return D.paid_daily(L, accounts=wanted).unionByName(web)
 
 
 def query_accounts(spark, root):
@@ -273,7 +275,7 @@ def query_accounts(spark, root):
     idx = P.pull_index(L.pulls).where(F.col("source") == "google")
     newest = idx.groupBy("account_id").agg(
         F.max_by(F.struct("pull_id", "status", "error"), P.newest_key()).alias("n")).select("account_id", "n.*")
-    rows = L.google_rows.select("pull_id", "page_no", "pos").distinct().groupBy("pull_id") \
+    rows = D.facts_of(L, "google", wanted.join(newest, "account_id")).select("pull_id", "page_no", "pos").distinct().groupBy("pull_id") \
         .agg(F.count("*").alias("rows"))
     j = wanted.join(newest, "account_id", "left").join(rows, "pull_id", "left")
     ok = F.col("status") == "ok"
@@ -476,18 +478,18 @@ def linkedin_video_performance(spark, root, window=QUARTER, listing_window=LOOKB
 
 def client_daily_blend(spark, root, window=MONTH):
     L = _L(spark, root)
-    return AN.client_daily_blend(REG.load_sync_clients(L.registry_entries), D.paid_daily(L), *window)
+    return AN.client_daily_blend(REG.load_sync_clients(L.registry_entries), D.paid_daily(L, window=window), *window)
 
 
 def client_platform_totals(spark, root, window=QUARTER):
     L = _L(spark, root)
-    return AN.client_platform_totals(REG.load_sync_clients(L.registry_entries), D.paid_daily(L), *window)
+    return AN.client_platform_totals(REG.load_sync_clients(L.registry_entries), D.paid_daily(L, window=window), *window)
 
 
 def web_vs_paid_daily(spark, root, window=WEB_WINDOW):
     L = _L(spark, root)
     return AN.web_vs_paid_daily(REG.load_sync_clients(L.registry_entries),
-                                REG.load_web_properties(L.registry_entries), D.paid_daily(L),
+                                REG.load_web_properties(L.registry_entries), D.paid_daily(L, window=window),
                                 web_daily(spark, root, window), *window)
 
 

@@ -67,10 +67,10 @@ def sync_batch(L: Landing, clients: DataFrame, window_start: str, window_end: st
                pulled_before: str) -> DataFrame:
     """Account-daily rows of every registered client account for the window, tagged with
     the warehouse location they are written to."""
-    paid = D.paid_daily(L, pulled_before=pulled_before).where(
-        F.col("metric_date").between(F.to_date(F.lit(window_start)), F.to_date(F.lit(window_end))))
     targets = client_targets(clients).where(F.col("account_id").isNotNull()) \
         .select("platform", "account_id", "project", "dataset").distinct()
+    paid = D.paid_daily(L, pulled_before=pulled_before, window=(window_start, window_end),
+                        accounts=targets.withColumnRenamed("platform", "source"))
     return W.as_account_daily(paid).join(targets, ["platform", "account_id"])
 
 
