@@ -114,10 +114,11 @@ def dedup_numeric(df: DataFrame, keys: list[str], values: list[str]) -> DataFram
     return df.groupBy("pull_id", "page_no", "pos", *keys).agg(*[F.max(c).alias(c) for c in values])
 
 
-def _google_values(rows: DataFrame) -> DataFrame:
+def google_values(rows: DataFrame) -> DataFrame:
     m = F.col("metrics")
     return rows.select(
         "pull_id", "page_no", "pos", dates.iso_date(F.col("segments.date")).alias("metric_date"),
+        F.col("campaign.id").alias("campaign_id"), F.col("campaign.name").alias("campaign_name"),
         _long0(measures.to_long(m["cost_micros"])).alias("cost_micros"),
         _long0(measures.to_long(m["clicks"])).alias("clicks"),
         _long0(measures.to_long(m["impressions"])).alias("impressions"),
@@ -128,7 +129,7 @@ def _google_values(rows: DataFrame) -> DataFrame:
 
 def google_facts(rows: DataFrame) -> DataFrame:
     vals = ["cost_micros", "clicks", "impressions", "conversions", "conversion_value"]
-    r = dedup_numeric(_google_values(rows), ["metric_date"], vals)
+    r = dedup_numeric(google_values(rows), ["metric_date"], vals)
     return r.groupBy("pull_id", "metric_date").agg(*[F.sum(c).alias(c) for c in vals]).select(
         "pull_id", "metric_date",
         (F.col("cost_micros").cast("decimal(38,0)") / F.lit(1_000_000)).cast(WIDE).alias("spend"),

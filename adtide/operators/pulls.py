@@ -106,6 +106,18 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
     return chosen.join(pages, "pull_id").select(*request, "pull_id", "page_no", "pulled_at")
 
 
+def request_refresh(pulls: DataFrame, as_of: str, fresh_seconds: int = 3600) -> DataFrame:
+    """For every request sent by ``as_of``: its newest answer, and whether that may be reused or must be fetched again."""
+    now = F.lit(as_of).cast("timestamp")
+    idx = pull_index(pulls).where(F.col("valid_source") & (F.col("pulled_at") <= now))
+    request = ["source", "account_id", "endpoint", "level", "granularity", "range_start", "range_end"]
+    answer = F.max_by(F.struct("pull_id", "pulled_at"), F.when(F.col("status") == "ok", newest_key()))
+    newest = idx.groupBy(*request).agg(answer.alias("w")).select(*request, "w.*")
+    expires = F.col("pulled_at") + F.make_dt_interval(secs=F.lit(fresh_seconds))
+    return newest.withColumn("expires_at", expires).withColumn(
+        "action", F.when(F.col("expires_at") > now, "reuse").otherwise("fetch"))
+
+
 def quarantine_bad_pulls(pulls: DataFrame, meta_insights: DataFrame,
                          linkedin_analytics: DataFrame) -> DataFrame:
     """Pulls that must not be written, each with its first failing check."""

@@ -35,7 +35,7 @@ def _count(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
 
-def _last_non_empty(c: str, order: Column) -> Column:
+def last_non_empty(c: str, order: Column) -> Column:
     ok = F.col(c).isNotNull() & (F.col(c) != "")
     return F.max_by(F.when(ok, F.col(c)), F.when(ok, order))
 
@@ -61,7 +61,7 @@ def meta_campaign_report(L: Landing, start: str, end: str) -> DataFrame:
     r = meta_entity_rows(L, "campaign", start, end).where(F.col("campaign_id").isNotNull())
     order = F.struct("pulled_at", "pull_id", "page_no", "pos")
     names = (r.groupBy("account_id", F.col("campaign_id").alias("id"))
-             .agg(_last_non_empty("campaign_name", order).alias("name")))
+             .agg(last_non_empty("campaign_name", order).alias("name")))
     out = _meta_sums(r, "campaign_id").join(names, ["account_id", "id"])
     return out.select(
         "account_id", "id", F.lit("campaign").alias("entity_level"),
@@ -74,7 +74,7 @@ def meta_adset_report(L: Landing, start: str, end: str, campaign_id: str | None
     r = meta_entity_rows(L, "adset", start, end).where(F.col("adset_id").isNotNull())
     order = F.struct("pulled_at", "pull_id", "page_no", "pos")
     names = (r.groupBy("account_id", F.col("adset_id").alias("id"))
-             .agg(_last_non_empty("adset_name", order).alias("name"),
+             .agg(last_non_empty("adset_name", order).alias("name"),
                   F.max_by(F.struct("campaign_id", "campaign_name"), order).alias("parent")))
     out = _meta_sums(r, "adset_id").join(names, ["account_id", "id"])
     out = out.select(
@@ -92,13 +92,18 @@ def meta_adset_report(L: Landing, start: str, end: str, campaign_id: str | None
 # --- B2B platform -------------------------------------------------------------------------
 
 def linkedin_entity_rows(L: Landing, level: str, urn_type: str, start: str, end: str) -> DataFrame:
-    """Per (account, entity): summed measures of the winning pulls' elements in range.
+    """Per (account, entity): summed measures of the winning pulls' elements in range."""
+    days = linkedin_entity_days(L, level, urn_type, (start, end))
+    return days.groupBy("account_id", "id").agg(*[F.sum(c).alias(c) for c in D.MEASURES])
+
+
+def linkedin_entity_days(L: Landing, level: str, urn_type: str, window: tuple[str, str] | None = None) -> DataFrame:
+    """Per (account, entity, day): summed measures of the winning pull's elements.
 
     An element counts in full for every pivot URN of exactly the wanted type with a
     non-empty id.  Conversions count only from pulls that were granted them.
     """
-    winners = range_winners(L, "linkedin", level, start, end).select(
-        "pull_id", "metric_date", "account_id", "conversions_ok")
+    winners = D.winning_pulls(L, "linkedin", level, window)
     el = D.linkedin_element_measures(D.facts_of(L, "linkedin", winners), dedup=False)
     wanted = F.filter("pivots", lambda u: (media.urn_type(u) == urn_type)
                       & (F.substring_index(u, ":", -1) != ""))
@@ -111,9 +116,8 @@ def linkedin_entity_rows(L: Landing, level: str, urn_type: str, start: str, end:
                 .agg(*[F.sum(c).alias(c) for c in D.MEASURES]))
     j = per_pull.join(winners, ["pull_id", "metric_date"])
     ok = F.coalesce(F.col("conversions_ok"), F.lit(False))
-    j = j.withColumn("conversions", F.when(ok, F.col("conversions")).otherwise(F.lit(0).cast(WIDE))) \
-         .withColumn("conversion_value", F.when(ok, F.col("conversion_value")).otherwise(F.lit(0).cast(WIDE)))
-    return j.groupBy("account_id", "id").agg(*[F.sum(c).alias(c) for c in D.MEASURES])
+    return j.withColumn("conversions", F.when(ok, F.col("conversions")).otherwise(F.lit(0).cast(WIDE))) \
+            .withColumn("conversion_value", F.when(ok, F.col("conversion_value")).otherwise(F.lit(0).cast(WIDE)))
 
 
 def _m4() -> list[Column]:
@@ -257,7 +261,7 @@ def google_account_summary(L: Landing, start: str, end: str) -> DataFrame:
     rows = L.google_rows.select("pull_id", "page_no", "pos", "customer.descriptive_name")
     order = F.struct("pulled_at", "pull_id", "page_no", "pos")
     names = (rows.join(usable, "pull_id").groupBy("account_id")
-             .agg(_last_non_empty("descriptive_name", order).alias("name")))
+             .agg(last_non_empty("descriptive_name", order).alias("name")))
     j = accounts.join(d, "account_id", "left").join(names, "account_id", "left")
     spend = F.coalesce(F.col("spend"), F.lit(0)).cast(MONEY)
     clicks = F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint")

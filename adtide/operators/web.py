@@ -7,10 +7,11 @@ so a hot property never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.functions import dates, keys
+from adtide.operators.daily import WEB_CONVERSION_EVENTS
 
 # log2 of the sketch size of the mergeable distinct-user sketches: about 0.8% standard error
 # at large counts, while small counts stay exact (the sketch keeps hash coupons until full).
@@ -33,6 +34,26 @@ def web_event_counts(events: DataFrame) -> DataFrame:
              F.count_distinct(session).alias("sessions"))
 
 
+def url_parameter(url: Column, name: str) -> Column:
+    """Value of the first parameter of that name in a URL, as written; empty if there is none."""
+    whole = F.substring_index(url, "#", 1)
+    query = F.when(F.instr(whole, "?") > 0, F.substr(whole, F.instr(whole, "?") + 1))
+    first = F.get(F.filter(F.split(query, "&"), lambda p: F.substring_index(p, "=", 1) == name), F.lit(0))
+    return F.coalesce(F.substr(first, F.lit(len(name) + 2)), F.lit(""))
+
+
+def web_campaign_attribution(events: DataFrame) -> DataFrame:
+    """Sessions and their conversions by the campaign tags of the URL on which each session began."""
+    time, url = F.col("event_timestamp"), F.col("page_location")
+    known = events.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
+    # Events without a time or URL begin a session only if no other does.
+    landing = F.min(F.struct(time.isNull().alias("timeless"), time, url.isNull().alias("blank"), url))
+    sessions = known.groupBy(keys.property_id("account_id").alias("account_id"), "user_pseudo_id", "session_id").agg(
+        landing["page_location"].alias("url"), F.count_if(F.col("event_name").isin(*WEB_CONVERSION_EVENTS)).alias("conversions"))
+    tags = [url_parameter(F.col("url"), tag).alias(tag) for tag in ("utm_source", "utm_medium", "utm_campaign")]
+    return sessions.groupBy("account_id", *tags).agg(F.count("*").alias("sessions"), F.sum("conversions").alias("conversions"))
+
+
 def web_data_quality(events: DataFrame) -> DataFrame:
     """Per property and event day: rows, exact duplicates, late arrivals, missing ids."""
     cols = events.columns

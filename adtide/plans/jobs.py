@@ -13,7 +13,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtide.functions import dates
 from adtide.operators import analytics as AN
+from adtide.operators import campaigns as C
 from adtide.operators import daily as D
 from adtide.operators import entities as E
 from adtide.operators import linkedin_listing as LL
@@ -72,6 +74,43 @@ def resolve_date_ranges(spark, root):
     return P.resolve_date_ranges(_L(spark, root).pulls)
 
 
+def request_refresh(spark, root, as_of=f"{AS_OF}T12:00:00Z"):
+    return P.request_refresh(_L(spark, root).pulls, as_of)
+
+
+# --- campaigns and creatives per day ---------------------------------------------------------
+
+def campaign_daily_series(spark, root):
+    """Write the campaign-daily table of each platform and read the rows back."""
+    path = f"{run_dir(spark, 'campaign_daily')}/metrics_campaign_daily"
+    loc = F.create_map(*[F.lit(x) for kv in REG.DEFAULT_DATASETS.items() for x in kv])
+    rows = C.as_doubles(C.campaign_days(_L(spark, root)))
+    rows = rows.withColumn("project", F.lit("warehouse")).withColumn("dataset", F.element_at(loc, F.col("platform")))
+    W.upsert(spark, path, rows, W.CAMPAIGN_DAILY_TABLE)
+    return W.read_stored(spark, path, W.CAMPAIGN_DAILY_TABLE).select(
+        "platform", "account_id", "campaign_id", "campaign_name", "metric_date", "spend", "clicks", "impressions",
+        "conversions", "conversion_value", "synced_at")
+
+
+def campaign_range_report(spark, root, presets=(*dates.DAY_PRESETS, *dates.MONTH_PRESETS), as_of=AS_OF):
+    """Every campaign's sums over named date ranges; an unknown name is an error."""
+    names = dict.fromkeys(p.strip().upper().replace("-", "_") for p in presets)
+    unknown = [n for n in names if n not in (*dates.DAY_PRESETS, *dates.MONTH_PRESETS)]
+    if unknown or not names:
+        raise ValueError(f"unknown date ranges: {unknown or 'none given'}")
+    ranges = {n: S.resolve_window(spark, n, as_of) for n in names}
+    whole = min(start for start, _ in ranges.values()), max(end for _, end in ranges.values())
+    return C.campaign_ranges(C.campaign_days(_L(spark, root), whole), ranges)
+
+
+def creative_daily_series(spark, root):
+    return C.creative_days(_L(spark, root))
+
+
+def sync_window_check(spark, root):
+    return C.completeness_by_age(D.all_pull_daily(_L(spark, root)))
+
+
 # --- staging ---------------------------------------------------------------------------------
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -210,7 +249,6 @@ def merge_account_daily(spark, root, cutoff=MERGE_CUTOFF):
 
 def landing_batches(L: Landing) -> DataFrame:
     """Daily rows each usable pull yields on its own, tagged with its landing day (UTC)."""
-    from adtide.functions import dates
     out = None
     for p in D.PLATFORMS:
         d = D.platform_pull_daily(L, p)
@@ -344,6 +382,10 @@ def web_event_counts(spark, root):
     return WEB.web_event_counts(_L(spark, root).web_events)
 
 
+def web_campaign_attribution(spark, root):
+    return WEB.web_campaign_attribution(_L(spark, root).web_events)
+
+
 def web_data_quality(spark, root):
     return WEB.web_data_quality(_L(spark, root).web_events)
 
