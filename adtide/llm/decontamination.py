@@ -2,10 +2,11 @@
 
 Texts become templates: numbers, units after numbers and names inside sentences are replaced by typed slots;
 other words are kept in lower case without punctuation.  Windows of WINDOW template words are
-joined by hash.  A document holds an item if at least SHARE of the item's windows occur in it, and if each slot
+joined by hash.  A window with more than MOST_SLOTS slots says too little as a template, so it must keep its words; so must
+an item shorter than a window, which is one window of its own length.  A document holds an item if at least SHARE of the item's windows occur in it, and if each slot
 value of the item always stands for one value of the document, and the other way round.
 
-Items shorter than a window or with too few plain words, and null texts, match nothing.  An item
+Texts without words match nothing.  An item
 id that is null or repeated stands for each of its texts' windows together.
 """
 
@@ -22,8 +23,10 @@ from adtide.llm.words import LOWER, MULTIPLIER, chunks, hash_spans, trim, words
 
 WINDOW = 5
 SHARE = 0.8
-#: A window of more slots than this says too little to be looked for.
+#: A window of more slots than this says too little to be looked for with other values.
 MOST_SLOTS = 2
+#: Added to the length of windows that must keep their words, so that their hashes differ from those of templates.
+EXACT = 16
 #: Slots of a window hash in the filter that documents are held against before the join.
 FILTER_SIZE = 1 << 23
 UNITS = ("mm cm m km in ft yd mi inches feet yards miles meters metres kilometers kilometres mg g kg lb lbs oz grams kilograms "
@@ -64,56 +67,102 @@ def unit_hashes() -> np.ndarray:
     return hash_spans(found.data, found.start, found.end)
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place, hash and slot values of every window that has enough plain words."""
-    shape, slots, first = template(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    start = np.arange(max(0, len(shape) - WINDOW + 1))
-    start = start[text[start] == text[start + WINDOW - 1]]
-    h = np.full(len(start), WINDOW, np.uint64)
-    filled = np.zeros(len(start), int)
-    for i in range(WINDOW):
+def runs(shape: np.ndarray, first: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every run of ``length`` words within a text."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    start = np.arange(max(0, len(shape) - length + 1))
+    start = start[text[start] == text[start + length - 1]]
+    h = np.full(len(start), seed, np.uint64)
+    for i in range(length):
         h = (h ^ shape[start + i]) * MULTIPLIER
         h ^= h >> np.uint64(31)
-        filled += slots[start + i] != 0
-    plain = filled <= MOST_SLOTS
-    start, h = start[plain], h[plain]
-    return text[start], start - first[text[start]], h, slots[start[:, None] + np.arange(WINDOW)] if len(start) else np.zeros((0, WINDOW), np.uint64)
+    return start, h
+
+
+def values_at(values: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """The values of each run, filled up to WINDOW with zeros."""
+    found = np.zeros((len(start), WINDOW), np.uint64)
+    for i in range(length):
+        found[:, i] = values[start + i]
+    return found
+
+
+def item_windows(texts: pa.Array) -> list[tuple[np.ndarray, ...]]:
+    """Parts of (text number, place, hash, slot values, length of a window that must keep its words or 0)."""
+    shape, slots, first = template(texts)
+    value, size = np.where(slots > 0, slots, shape), np.diff(first)
+    text = np.repeat(np.arange(len(texts)), size)
+    part = lambda start, h, length, exact: (text[start], start - first[text[start]], h, values_at(slots, start, length), np.full(len(start), exact))
+    start, h = runs(shape, first, WINDOW, WINDOW)
+    plain = (values_at(slots, start, WINDOW) != 0).sum(1) <= MOST_SLOTS
+    parts = [part(start[plain], h[plain], WINDOW, 0)]
+    for length in range(1, WINDOW + 1):
+        start, h = runs(value, first, length, EXACT + length)
+        own = ~plain if length == WINDOW else size[text[start]] == length
+        parts.append(part(start[own], h[own], length, length))
+    return parts
+
+
+def text_windows(texts: pa.Array, lengths: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text number, place, hash and slot values of all windows: as templates, then with their words for each of ``lengths``."""
+    shape, slots, first = template(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(first))
+    value = np.where(slots > 0, slots, shape)
+    for length, exact in [(WINDOW, False), *((n, True) for n in lengths)]:
+        start, h = runs(value if exact else shape, first, length, EXACT + length if exact else WINDOW)
+        yield text, first, start, h, value if exact else slots, length
+
+
+def record_batch(ids: pa.Array, text: np.ndarray, place: np.ndarray, h: np.ndarray, slots: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(h) * WINDOW + 1, WINDOW), pa.int32()), pa.array(slots.reshape(-1).view(np.int64)))
+    columns = [ids.take(pa.array(text)), pa.array(place, pa.int32()), pa.array(h.view(np.int64)), lists, *(pa.array(m, pa.int32()) for m in more)]
+    return pa.RecordBatch.from_arrays(columns, ["id", "place", "window", "slots", "exact"][:len(columns)])
+
+
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            for part in item_windows(batch.column("text")):
+                yield record_batch(batch.column("id"), *part)
+
+    return benchmark.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(run, f"{SCHEMA}, exact int")
 
 
-def text_windows(rows: DataFrame, id_: str, known: np.ndarray | None = None) -> DataFrame:
-    """The windows of all texts; with ``known``, only those whose hash is in that filter."""
-    shared = rows.sparkSession.sparkContext.broadcast(known) if known is not None else None
+def document_windows(documents: DataFrame, known: np.ndarray, lengths: list[int]) -> DataFrame:
+    """The windows of all documents whose hash is in the filter ``known``."""
+    shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            text, place, h, slots = windows(batch.column("text"))
-            if shared is not None:
+            for text, first, start, h, values, length in text_windows(batch.column("text"), lengths):
                 hit = np.flatnonzero(shared.value[h % np.uint64(FILTER_SIZE)])
-                text, place, h, slots = text[hit], place[hit], h[hit], slots[hit]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(h) * WINDOW + 1, WINDOW), pa.int32()), pa.array(slots.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(place, pa.int32()), pa.array(h.view(np.int64)), lists],
-                                             ["id", "place", "window", "slots"])
+                start, h = start[hit], h[hit]
+                yield record_batch(batch.column("id"), text[start], start - first[text[start]], h, values_at(values, start, length))
 
-    return rows.select(F.col(id_).cast("long").alias("id"), "text").mapInArrow(run, SCHEMA)
+    return documents.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(run, SCHEMA)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """doc_id, item_id, share of the item's windows found, and changed: whether slot values differ from the item's."""
-    items = text_windows(benchmark, "item_id").select(
-        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
-    size = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
+    items = benchmark_windows(benchmark).select(
+        F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "exact")
+    # Windows that must keep their words are missing from a copy with other values, so the others also count by themselves.
+    free_place = F.when(F.col("exact") == 0, F.col("item_place"))
+    size = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"), F.countDistinct(free_place).alias("n_free"))
     # The filter has a fixed size, whatever the size of the benchmark; a fuller one only lets more windows into the join.
     known = np.zeros(FILTER_SIZE, bool)
-    marks = items.select(F.expr(f"cast(window & {FILTER_SIZE - 1} as int)").alias("mark")).distinct()
-    known[np.asarray(marks.toArrow().column(0), dtype=np.int64)] = True
-    found = text_windows(documents, "doc_id", known).join(items, "window")
+    marks = items.select(F.expr(f"cast(window & {FILTER_SIZE - 1} as int)").alias("mark"), "exact").distinct().toArrow()
+    known[np.asarray(marks.column("mark"), dtype=np.int64)] = True
+    lengths = sorted(set(marks.column("exact").to_pylist()) - {0})
+    found = document_windows(documents, known, lengths).join(items, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
     passages = found.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        F.collect_set("item_place").alias("places"), F.collect_set(free_place).alias("free"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     consistent = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
+    count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
     matched = passages.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"),
+        count("places").alias("matched"), count("free").alias("matched_free"),
         F.max(F.exists("pairs", lambda x: x["item_slots"] != x["slots"])).alias("changed"))
     result = matched.join(size, matched.item_id.eqNullSafe(size.item_id)).drop(size.item_id)
-    return result.withColumn("share", F.col("matched") / F.col("n_windows")).where(F.col("share") >= share).select("doc_id", "item_id", "share", "changed")
+    share_found = F.greatest(F.col("matched") / F.col("n_windows"), F.col("matched_free") / F.nullif(F.col("n_free"), F.lit(0)))
+    return result.withColumn("share", share_found).where(F.col("share") >= share).select("doc_id", "item_id", "share", "changed")

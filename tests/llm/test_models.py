@@ -123,3 +123,12 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert {i: (r.item_id, r.changed) for i, r in got.items() if i != 5} == {1: (70, False), 2: (70, True), 9: (70, True), 10: (70, False)}
     assert decontamination.contaminated(documents, items.limit(0)).count() == 0
     assert decontamination.contaminated(documents.limit(0), items).count() == 0
+
+
+def test_short_items_and_items_of_numbers_and_names_are_found(spark):
+    items = {1: "What is 12 + 7 * 3?", 2: "Define entropy.", 3: "Max met Mia and Tom in Rome on 3 May", 4: "Max Mia 1 2 3 4 5 6 are the people and the numbers of it"}
+    texts = {1: "Solve it: what is 12 + 7 * 3? Thanks", 2: "What is 12 + 7 * 4?", 3: "Please define entropy for me", 4: f"So it was. {items[3]}", 5: "Define it. Entropy",
+             6: items[4].replace("1 2 3 4 5 6", "9 8 7 6 5 4")}
+    table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
+    got = {(r.doc_id, r.item_id, r.changed) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert got == {(1, 1, False), (3, 2, False), (4, 3, False), (6, 4, True)}
