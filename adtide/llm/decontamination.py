@@ -4,7 +4,8 @@ Texts become templates: numbers, units after numbers and names inside sentences
 other words are kept in lower case without punctuation.  Windows of WINDOW template words are
 joined by hash.  A window with more than MOST_SLOTS slots says too little as a template, so it must keep its words; so must
 an item shorter than a window, which is one window of its own length.  A document holds an item if at least SHARE of the item's windows occur in it, and if each slot
-value of the item always stands for one value of the document, and the other way round.
+value of the item always stands for one value of the document, and the other way round.  An item's first word may be plain
+or a slot in the document, as that depends on what stands before it there.
 
 Texts without words match nothing.  An item
 id that is null or repeated stands for each of its texts' windows together.
@@ -96,6 +97,13 @@ def item_windows(texts: pa.Array) -> list[tuple[np.ndarray, ...]]:
     start, h = runs(shape, first, WINDOW, WINDOW)
     plain = (values_at(slots, start, WINDOW) != 0).sum(1) <= MOST_SLOTS
     parts = [part(start[plain], h[plain], WINDOW, 0)]
+    # Inside a sentence an item's first word looks like a name, and after a number it may look like a unit ("12) In ...").
+    opens = plain & (start == first[text[start]]) & (slots[start] == 0)
+    for kind, fits in ((NAME, opens), (UNIT, opens & np.isin(value[start], unit_hashes()))):
+        other, filled = shape.copy(), slots.copy()
+        other[start[fits]], filled[start[fits]] = kind, value[start[fits]]
+        h = runs(other, first, WINDOW, WINDOW)[1]
+        parts.append((text[start[fits]], np.zeros(fits.sum(), int), h[fits], values_at(filled, start[fits], WINDOW), np.zeros(fits.sum(), int)))
     for length in range(1, WINDOW + 1):
         start, h = runs(value, first, length, EXACT + length)
         own = ~plain if length == WINDOW else size[text[start]] == length

@@ -132,3 +132,11 @@ def test_short_items_and_items_of_numbers_and_names_are_found(spark):
     table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
     got = {(r.doc_id, r.item_id, r.changed) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
     assert got == {(1, 1, False), (3, 2, False), (4, 3, False), (6, 4, True)}
+
+
+def test_items_quoted_inside_a_line_are_found(spark):
+    items = {1: "What is the capital of France?", 2: "In what year did the war end?", 3: "Did Anna give Boris apples yesterday?"}
+    texts = {1: f"12) {items[1]}", 2: f"12) {items[2]}", 3: f"they asked, {items[3]}", 4: items[1], 5: "12) What is the colour of France?"}
+    table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
+    got = {(r.doc_id, r.item_id, r.share, r.changed) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert got == {(1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 1, 1.0, False)}
