@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtide.llm.sampling import excerpt
 from adtide.llm.words import MULTIPLIER, chunks, hash_spans, words
 
 UNKNOWN = "und"
 ORDER = 4
-#: Documents per language, and their most characters, from which the models are fitted.
+#: Documents per language from which the models are fitted.
 SAMPLE_DOCUMENTS = 400
-SAMPLE_CHARS = 20_000
 #: Characters after which a text is as sure as a longer one, and standard errors allowed to short texts.
 SURE_CHARS = 60
 ERRORS_ALLOWED = 6.0
@@ -166,12 +166,12 @@ def sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sample(documents: DataFrame, size: int = SAMPLE_DOCUMENTS) -> list[tuple[str, str]]:
-    """About ``size`` documents of each language, and never over twice as many, chosen by the hash of their ids."""
-    rows = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    rows = rows.select("lang", "text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
+    """About ``size`` documents of each language, and never over twice as many, chosen by the hash of their ids; passages of long ones."""
+    rows = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    rows = rows.select("lang", "doc_id", "text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
     share = rows.groupBy("lang").agg((F.lit(size) / F.count("*")).alias("share"))
     # The models hold a column per language, so the list of languages is small; a join by language would put each in one task.
-    found = rows.join(F.broadcast(share), "lang").where("draw < share").select("lang", "text").collect()
+    found = rows.join(F.broadcast(share), "lang").where("draw < share").select("lang", excerpt("text", "doc_id").alias("text")).collect()
     return sorted((r.lang, r.text) for r in found)
 
 

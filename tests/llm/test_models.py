@@ -109,6 +109,15 @@ def test_samples_are_bounded_and_repeatable(spark, documents):
     assert sampling.labelled_sample(documents, labels.limit(0), "good", 20) == []
 
 
+def test_labels_of_long_documents_are_learned(spark, rows, documents):
+    labels = spark.createDataFrame([(305, 1), (1, 0)], "doc_id long, good int")
+    found = {label: text for text, label in sampling.labelled_sample(documents, labels, "good", 20)}
+    texts = {r[0]: r[1] for r in rows}
+    passages = found[1].split("\n")
+    assert found[0] == texts[1] and len(passages) == sampling.PASSAGES and all(p in texts[305] for p in passages)
+    assert sum(map(len, passages)) == sampling.MOST_CHARS
+
+
 QUESTION = "A train leaves the old station with Anna at 9 and carries 40 kg of green apples over 12 bridges while Anna counts every single bridge twice"
 
 

@@ -108,6 +108,13 @@ def test_languages_of_held_out_texts(spark, documents, no_documents, rows):
     assert {r.lang_pred for r in language.identify(spark, documents, language.fit([])).collect()} == {"und"}
 
 
+def test_languages_of_long_texts_only_are_learned(spark, documents, rows):
+    models = language.fit(language.sample(documents.where("lang = 'en' or doc_id = 305")))
+    assert models.languages == ["de", "en"]
+    german = [r[1] for r in rows if r[2] == "de" and len(r[1]) > 60]
+    assert (language.judge(models, pa.array(german))[0] == "de").all()
+
+
 def test_likelihood_beats_word_counts_on_held_out_texts(spark, documents, no_documents, rows):
     got = {r.doc_id: r for r in pitman_yor.score_texts(spark, documents, F.col("doc_id") % 4 != 1).collect()}
     tokens = {r[0]: [*plain_words(r[1]), None] for r in rows}
