@@ -1,21 +1,25 @@
 """Score texts with a hierarchical Pitman-Yor model of words.
 
-A word depends on the end of the word before it: each of CONTEXTS classes of endings has a
-restaurant of its own, in which customers are words and tables serve one word each.  A new table's word
-comes from a parent restaurant that all contexts share, whose own base is uniform over the
-training words and one unknown word.  Seatings are sampled by Gibbs moves, and a word's probability is
-averaged over the samples.
+A word depends on the whole word before it: each previous word has a restaurant of its own, in which customers are
+words and tables serve one word each.  A new table's word comes from the restaurant of the previous word's class, one of
+CONTEXTS classes of endings.  Its new tables in turn come from a restaurant that all classes share, whose own base is
+uniform over the training words and one unknown word.
+
+In a previous word's restaurant each word has one table, as in interpolated Kneser-Ney smoothing.  Seatings of the other
+restaurants are sampled by Gibbs moves, and a word's probability is averaged over the samples.
 
 The work runs in these steps, so that neither a common word nor the vocabulary meets in one task:
 
-1. Texts are cut into chunks.  Each chunk keeps its tokens as places in its list of distinct
-   (word, context) pairs, and sends that list, with counts, to shards by the word's hash.
-2. Each shard merges its lists and seats its words.  Only the totals of each restaurant, a fixed number of values, are
+1. Texts are cut into chunks.  Each chunk keeps its tokens as places in its lists of distinct (word, class) pairs and of
+   distinct word pairs, and sends the word pairs, with counts, to shards by their hash.
+2. Each of these shards adds up its word pairs, and names one chunk for each that counts it as a new one.
+3. Each chunk sends its (word, class) pairs to shards by the word's hash, with the numbers of new word pairs.
+4. Each shard merges its lists and seats its words.  Only the totals of each class, a fixed number of values, are
    exchanged between sweeps.  A sweep draws from a seed of its own, so a lost task repeats the same draws.
-3. Each shard answers every chunk's list with probabilities, and each chunk adds them up by text.
+5. Each shard answers every chunk's list with probabilities; each chunk joins them with its word pairs and adds them up by text.
 
 Null texts are empty; each text ends with an end token.  Repeated or null ids keep their rows.  Words are told
-apart by 56 bits of their hash.
+apart by 56 bits of their hash, word pairs by PAIR_BITS bits.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm.words import chunks, hash_spans, words
+from adtide.llm.words import MULTIPLIER, chunks, hash_spans, words
 from adtide.session import run_dir
 
 CONTEXTS = 256
@@ -41,11 +45,16 @@ SWEEPS = 4
 BURN_IN = 1
 MOVES = 6
 STRENGTH = 20.0
+#: The same for the restaurants of previous words, most of which have few customers.
+WORD_STRENGTH = 2.0
+PAIR_BITS = 48
 END = np.uint64(0x9E3779B97F4A7C00)
 TEXTS = -1
 
-INDEX = "chunk long, shard int, keys binary, counts binary, tokens binary, lengths binary, doc_ids array<long>"
-SHARDS = "shard int, keys binary, counts binary, chunks array<long>, places array<binary>, facts array<long>"
+INDEX = "chunk long, shard int, keys binary, counts binary, tokens binary, word_pairs binary, lengths binary, doc_ids array<long>"
+WORD_PAIRS = "chunk long, shard int, found binary, once long, twice long"
+LISTS = "chunk long, shard int, keys binary, counts binary, kinds binary, followers binary"
+SHARDS = "shard int, keys binary, counts binary, kinds binary, followers binary, chunks array<long>, places array<binary>, facts array<long>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -77,20 +86,36 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return h | np.append(np.uint64(0), ending[:-1]) & low, np.diff(found.first) + 1
 
 
+def word_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Hash of each token's word and the word before it.  The end token of a text stands before the next text."""
+    word = pairs >> np.uint64(8)
+    h = (word * MULTIPLIER ^ np.roll(word, 1)) * MULTIPLIER
+    return ((h ^ h >> np.uint64(32)) * MULTIPLIER) >> np.uint64(64 - PAIR_BITS)
+
+
+def by_shard(keys: np.ndarray, bits: int, shard_bits: int) -> Iterator[tuple[int, int, int]]:
+    """Shard, start and end of each run of sorted keys with the same upper bits."""
+    shard = (keys >> np.uint64(bits - shard_bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    yield from zip(shard[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)])
+
+
 def write_index(documents: DataFrame, learn: Column, path: str, shard_bits: int) -> None:
-    """Write every chunk's tokens, and its distinct pairs by shard with their counts in texts to learn from."""
+    """Write every chunk's tokens and (word, class) pairs, and its word pairs by shard, with counts in texts to learn from."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in chunks(batches, size=CHUNK_BYTES):
             pairs, lengths = tokens(batch.column("text"))
             keys, place = np.unique(pairs, return_inverse=True)
+            both, both_place = np.unique(word_pairs(pairs), return_inverse=True)
             learned = np.repeat(np.asarray(batch.column("learn").fill_null(False).cast(pa.int8())), lengths)
-            counts = np.bincount(place, learned, len(keys)).astype(np.int64)
-            rows = [(chunk, TEXTS, None, None, pack(place.astype(np.uint32)), pack(lengths.astype(np.uint32)), batch.column("doc_id").to_pylist())]
-            shard = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
-            for a, b in zip(starts := np.flatnonzero(np.diff(shard, prepend=-1)), np.append(starts[1:], len(keys))):
-                rows.append((chunk, int(shard[a]), pack_sorted(keys[a:b]), pack(counts[a:b]), None, None, None))
-            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+            count = lambda at, size: np.bincount(at, learned, size).astype(np.int64)
+            rows = [(chunk, TEXTS, pack_sorted(keys), pack(count(place, len(keys))), pack(place.astype(np.uint32)), pack(both_place.astype(np.uint32)),
+                     pack(lengths.astype(np.uint32)), batch.column("doc_id").to_pylist())]
+            counts = count(both_place, len(both))
+            for shard, a, b in by_shard(both, PAIR_BITS, shard_bits):
+                rows.append((chunk, shard, pack_sorted(both[a:b]), pack(counts[a:b]), None, None, None, None))
+            kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in INDEX.split(", ")])
             chunk += 1
 
@@ -98,21 +123,54 @@ def write_index(documents: DataFrame, learn: Column, path: str, shard_bits: int)
     columns.mapInArrow(run, INDEX).write.option("compression", "uncompressed").parquet(path)
 
 
+def merge_word_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each chunk, twice the total count of each of its word pairs, plus one where this chunk counts it as a new one."""
+    rows = rows.sort_values("chunk")
+    parts = [unpack_sorted(k) for k in rows["keys"]]
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    own = np.concatenate([unpack(c, np.int64) for c in rows["counts"]])
+    total = np.bincount(place, own, len(keys)).astype(np.int64)
+    found, learned = 2 * total[place], np.flatnonzero(own)
+    found[learned[np.unique(place[learned], return_index=True)[1]]] += 1
+    facts = np.zeros((2, len(rows)), np.int64)
+    facts[:, 0] = (total == 1).sum(), (total == 2).sum()
+    return pd.DataFrame({"chunk": rows["chunk"].to_numpy(), "shard": rows["shard"].to_numpy(), "once": facts[0], "twice": facts[1],
+                         "found": [pack(f) for f in np.split(found, np.cumsum([len(p) for p in parts])[:-1])]})[[f.split()[0] for f in WORD_PAIRS.split(", ")]]
+
+
+def pair_lists(shard_bits: int):
+    """A chunk's (word, class) pairs by shard: counts, new word pairs of each, and new word pairs that its word begins."""
+    def run(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        new = np.concatenate([unpack(x, np.int64) for x in found.sort_values("shard")["found"]]) & 1
+        token, both = (unpack(texts[c].iloc[0], np.uint32) for c in ("tokens", "word_pairs"))
+        keys, counts = unpack_sorted(texts["keys"].iloc[0]), unpack(texts["counts"].iloc[0], np.int64)
+        at = np.zeros(len(new), np.int64)
+        at[both] = np.arange(len(both))
+        at = at[new > 0]
+        kinds, followers = np.bincount(token[at], minlength=len(keys)), np.bincount(token[at - 1], minlength=len(keys))
+        rows = [(texts["chunk"].iloc[0], shard, pack_sorted(keys[a:b]), *(pack(x[a:b]) for x in (counts, kinds, followers)))
+                for shard, a, b in by_shard(keys, 64, shard_bits)]
+        return pd.DataFrame(rows, columns=[f.split()[0] for f in LISTS.split(", ")])
+    return run
+
+
 def merge_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row with a shard's distinct pairs and their counts, and where each chunk's pairs are among them.
+    """One row with a shard's distinct (word, class) pairs and their numbers, and where each chunk's pairs are among them.
 
-    Facts are the tokens and distinct words learned from, then how many words, and how many pairs, were seen once and twice.
+    Facts are the tokens and distinct words learned from, then how many words were seen in one and two classes, and how
+    many pairs after one and two different words.
     """
     rows = rows.sort_values("chunk")
     parts = [unpack_sorted(k) for k in rows["keys"]]
     keys, place = np.unique(np.concatenate(parts), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([unpack(c, np.int64) for c in rows["counts"]]), len(keys)).astype(np.int64)
+    counts, kinds, followers = (np.bincount(place, np.concatenate([unpack(c, np.int64) for c in rows[name]]), len(keys)).astype(np.int64)
+                                for name in ("counts", "kinds", "followers"))
     _, word = np.unique(keys >> np.uint64(8), return_inverse=True)
-    kinds = np.bincount(word, counts > 0)
-    facts = [counts.sum(), (kinds > 0).sum(), (kinds == 1).sum(), (kinds == 2).sum(), (counts == 1).sum(), (counts == 2).sum()]
+    classes = np.bincount(word, counts > 0)
+    facts = [counts.sum(), (classes > 0).sum(), (classes == 1).sum(), (classes == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
     places = [pack(p.astype(np.uint32)) for p in np.split(place, np.cumsum([len(p) for p in parts])[:-1])]
-    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "keys": [pack_sorted(keys)], "counts": [pack(counts)],
-                         "chunks": [rows["chunk"].tolist()], "places": [places], "facts": [[int(x) for x in facts]]})
+    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "keys": [pack_sorted(keys)], "counts": [pack(counts)], "kinds": [pack(kinds)],
+                         "followers": [pack(followers)], "chunks": [rows["chunk"].tolist()], "places": [places], "facts": [[int(x) for x in facts]]})
 
 
 class Totals(NamedTuple):
@@ -130,6 +188,7 @@ class Model(NamedTuple):
     parent_discount: float
     discount: float
     history: list[Totals]
+    word_discount: float = 0.5
 
 
 def alone(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
@@ -219,17 +278,19 @@ def shard_totals(model: Model):
 
 
 def shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard's (word, class) pairs and their customers, which are the different words before them."""
     for batch in batches:
-        for shard, keys, counts in zip(*(batch.column(c) for c in ("shard", "keys", "counts"))):
-            yield shard.as_py(), unpack_sorted(keys.as_py()), unpack(counts.as_py(), np.int64)
+        for shard, keys, kinds in zip(*(batch.column(c) for c in ("shard", "keys", "kinds"))):
+            yield shard.as_py(), unpack_sorted(keys.as_py()), unpack(kinds.as_py(), np.int64)
 
 
-def fit(shards: DataFrame) -> Model:
+def fit(shards: DataFrame, found: DataFrame) -> Model:
     """Sample seatings of all shards; only restaurant totals pass through the driver."""
     facts = shards.select([F.sum(F.get("facts", F.lit(i))).alias(str(i)) for i in range(6)]).first()
     n, v, word_once, word_twice, once, twice = (x or 0 for x in facts)
     discount = lambda a, b: min(0.95, max(0.05, a / (a + 2 * b))) if a else 0.5
-    model = Model(n, v, discount(word_once, word_twice), discount(once, twice), [])
+    model = Model(n, v, discount(word_once, word_twice), discount(once, twice), [],
+                  discount(*(x or 0 for x in found.agg(F.sum("once"), F.sum("twice")).first())))
     # Before the first sweep each pair is taken to have one table.
     start = shards.mapInArrow(shard_counts, "place int, value double")
     sums = start
@@ -252,35 +313,38 @@ def shard_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def answers(shards: DataFrame, model: Model) -> DataFrame:
-    """For each chunk and shard: the averaged log probability and the word's count for each of the chunk's pairs."""
+    """For each of a chunk's pairs: its averaged probability in the class, and the count and different followers of its word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 one = batch.slice(i, 1)
-                (shard, keys, counts), = shard_rows([one])
-                kept = [chance for *_, chance in sweeps(keys, counts, shard, model)][BURN_IN:]
-                logs = np.log10(np.mean(kept, axis=0)).astype(np.float32)
+                (shard, keys, kinds), = shard_rows([one])
+                kept = [chance for *_, chance in sweeps(keys, kinds, shard, model)][BURN_IN:]
                 _, word = np.unique(keys >> np.uint64(8), return_inverse=True)
-                seen = np.bincount(word, counts)[word].astype(np.int64)
+                by_word = lambda name: np.bincount(word, unpack(one.column(name)[0].as_py(), np.int64))[word].astype(np.int64)
+                values = {"chance": np.mean(kept, axis=0).astype(np.float32), "seen": by_word("counts"), "followers": by_word("followers")}
                 for chunk, place in zip(one.column("chunks")[0].as_py(), one.column("places")[0]):
                     place = unpack(place.as_py(), np.uint32)
                     yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk]), "shard": pa.array([shard], pa.int32()),
-                                                      "logs": pa.array([pack(logs[place])]), "seen": pa.array([pack(seen[place])])})
+                                                      **{name: pa.array([pack(v[place])]) for name, v in values.items()}})
 
-    return shards.mapInArrow(run, "chunk long, shard int, logs binary, seen binary")
+    return shards.mapInArrow(run, "chunk long, shard int, chance binary, seen binary, followers binary")
 
 
 def score_chunk(model: Model):
-    def run(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("shard")
-        logs = np.concatenate([unpack(x, np.float32) for x in found["logs"]]).astype(float)
-        seen = np.concatenate([unpack(x, np.int64) for x in found["seen"]])
+    def run(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("shard")
+        column = lambda name, kind: np.concatenate([unpack(x, kind) for x in rows[name].dropna()])
+        chance, seen, followers = column("chance", np.float32).astype(float), column("seen", np.int64), column("followers", np.int64)
+        token, both = (unpack(texts[c].iloc[0], np.uint32) for c in ("tokens", "word_pairs"))
+        count, before = (column("found", np.int64) >> 1)[both], np.roll(token, 1)
+        new = WORD_STRENGTH + model.word_discount * followers[before]
+        logs = np.log10((count - model.word_discount * (count > 0) + new * chance[token]) / (WORD_STRENGTH + seen[before]))
         base = np.log10((seen + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
-        token, length = unpack(texts["tokens"].iloc[0], np.uint32), unpack(texts["lengths"].iloc[0], np.uint32).astype(np.int64)
-        first = np.cumsum(length) - length
-        total = lambda values: np.add.reduceat(values[token], first)
-        return pd.DataFrame({"doc_id": pd.array(list(texts["doc_ids"].iloc[0]), "Int64"), "n_tokens": length, "n_known": total((seen > 0).astype(np.int64)),
-                             "train_tokens": model.tokens, "base_score": total(base), "score": total(logs)})
+        length = unpack(texts["lengths"].iloc[0], np.uint32).astype(np.int64)
+        total = lambda values: np.add.reduceat(values, np.cumsum(length) - length)
+        return pd.DataFrame({"doc_id": pd.array(list(texts["doc_ids"].iloc[0]), "Int64"), "n_tokens": length, "n_known": total((seen > 0).astype(np.int64)[token]),
+                             "train_tokens": model.tokens, "base_score": total(base[token]), "score": total(logs)})
     return run
 
 
@@ -292,12 +356,19 @@ def score_texts(spark: SparkSession, documents: DataFrame, learn: Column) -> Dat
     """
     path = run_dir(spark, "language-model")
     parts = documents.select("doc_id").rdd.getNumPartitions()
-    write_index(documents, learn, f"{path}/index", max(4, (2 * parts - 1).bit_length()))
+    shard_bits = max(4, (2 * parts - 1).bit_length())
+    write_index(documents, learn, f"{path}/index", shard_bits)
     index = spark.read.schema(INDEX).parquet(f"{path}/index")
+    save = lambda rows, name: rows.write.option("compression", "uncompressed").parquet(f"{path}/{name}")
     lists = index.where(F.col("shard") != TEXTS).select("chunk", "shard", "keys", "counts")
-    lists.groupBy("shard").applyInPandas(merge_shard, SHARDS).write.option("compression", "uncompressed").parquet(f"{path}/shards")
+    save(lists.groupBy("shard").applyInPandas(merge_word_pairs, WORD_PAIRS), "word-pairs")
+    found = spark.read.schema(WORD_PAIRS).parquet(f"{path}/word-pairs")
+    texts = index.where(F.col("shard") == TEXTS)
+    lists = texts.select("chunk", "keys", "counts", "tokens", "word_pairs").groupBy("chunk").cogroup(
+        found.select("chunk", "shard", "found").groupBy("chunk")).applyInPandas(pair_lists(shard_bits), LISTS)
+    save(lists.groupBy("shard").applyInPandas(merge_shard, SHARDS), "shards")
     shards = spark.read.schema(SHARDS).parquet(f"{path}/shards")
-    model = fit(shards)
-    texts = index.where(F.col("shard") == TEXTS).select("chunk", "tokens", "lengths", "doc_ids")
-    return texts.groupBy("chunk").cogroup(answers(shards, model).groupBy("chunk")).applyInPandas(
+    model = fit(shards, found)
+    rows = answers(shards, model).unionByName(found.select("chunk", "shard", "found"), allowMissingColumns=True)
+    return texts.select("chunk", "tokens", "word_pairs", "lengths", "doc_ids").groupBy("chunk").cogroup(rows.groupBy("chunk")).applyInPandas(
         score_chunk(model), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -129,6 +129,15 @@ def test_likelihood_beats_word_counts_on_held_out_texts(spark, documents, no_doc
     assert pitman_yor.score_texts(spark, documents, F.lit(False)).count() == len(rows)
 
 
+def test_whole_previous_words_tell_texts_apart(spark):
+    # "the", "he" and "she" end alike, but other words follow them.
+    follower = {"the": "dog", "he": "ran", "she": "sang"}
+    learned = [(i, " ".join(f"{w} {follower[w]}" for w in ("the", "he", "she"))) for i in range(40)]
+    asked = [(100, "the dog"), (101, "the ran"), (102, "she sang"), (103, "she dog")]
+    got = {r.doc_id: r.score for r in pitman_yor.score_texts(spark, spark.createDataFrame(learned + asked, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 0.5 and got[102] > got[103] + 0.5
+
+
 def test_restaurant_probabilities_add_up_to_one():
     rng = np.random.default_rng(3)
     words_, contexts = np.arange(1, 41, dtype=np.uint64) << np.uint64(8), np.arange(3, dtype=np.uint64)
