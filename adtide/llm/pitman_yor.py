@@ -10,8 +10,8 @@ restaurants are sampled by Gibbs moves, and a word's probability is averaged ove
 
 The work runs in these steps, so that neither a common word nor the vocabulary meets in one task:
 
-1. Texts are cut into chunks.  Each chunk keeps its tokens as places in its lists of distinct (word, class) pairs and of
-   distinct word pairs, and sends the word pairs, with counts, to shards by their hash.
+1. Texts are cut into chunks.  Each chunk keeps its tokens as places in its list of distinct (word, class) pairs, and
+   sends its distinct word pairs, with counts, to shards by their hash.
 2. Each of these shards adds up its word pairs, and names one chunk for each that counts it as a new one.
 3. Each chunk sends its (word, class) pairs to shards by the word's hash, with the numbers of new word pairs.
 4. Each shard merges its lists and seats its words.  Only the totals of each class, a fixed number of values, are
@@ -51,7 +51,7 @@ PAIR_BITS = 48
 END = np.uint64(0x9E3779B97F4A7C00)
 TEXTS = -1
 
-INDEX = "chunk long, shard int, keys binary, counts binary, tokens binary, word_pairs binary, lengths binary, doc_ids array<long>"
+INDEX = "chunk long, shard int, keys binary, counts binary, tokens binary, lengths binary, doc_ids array<long>"
 WORD_PAIRS = "chunk long, shard int, found binary, once long, twice long"
 LISTS = "chunk long, shard int, keys binary, counts binary, kinds binary, followers binary"
 SHARDS = "shard int, keys binary, counts binary, kinds binary, followers binary, chunks array<long>, places array<binary>, facts array<long>"
@@ -110,12 +110,12 @@ def write_index(documents: DataFrame, learn: Column, path: str, shard_bits: int)
             both, both_place = np.unique(word_pairs(pairs), return_inverse=True)
             learned = np.repeat(np.asarray(batch.column("learn").fill_null(False).cast(pa.int8())), lengths)
             count = lambda at, size: np.bincount(at, learned, size).astype(np.int64)
-            rows = [(chunk, TEXTS, pack_sorted(keys), pack(count(place, len(keys))), pack(place.astype(np.uint32)), pack(both_place.astype(np.uint32)),
+            rows = [(chunk, TEXTS, pack_sorted(keys), pack(count(place, len(keys))), pack(place.astype(np.uint32)),
                      pack(lengths.astype(np.uint32)), batch.column("doc_id").to_pylist())]
             counts = count(both_place, len(both))
             for shard, a, b in by_shard(both, PAIR_BITS, shard_bits):
-                rows.append((chunk, shard, pack_sorted(both[a:b]), pack(counts[a:b]), None, None, None, None))
-            kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int64()))
+                rows.append((chunk, shard, pack_sorted(both[a:b]), pack(counts[a:b]), None, None, None))
+            kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in INDEX.split(", ")])
             chunk += 1
 
@@ -138,12 +138,18 @@ def merge_word_pairs(rows: pd.DataFrame) -> pd.DataFrame:
                          "found": [pack(f) for f in np.split(found, np.cumsum([len(p) for p in parts])[:-1])]})[[f.split()[0] for f in WORD_PAIRS.split(", ")]]
 
 
+def token_places(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's (word, class) pairs, and each token's place among these and among the chunk's word pairs."""
+    keys, token = unpack_sorted(texts["keys"].iloc[0]), unpack(texts["tokens"].iloc[0], np.uint32)
+    return keys, token, np.unique(word_pairs(keys[token]), return_inverse=True)[1]
+
+
 def pair_lists(shard_bits: int):
     """A chunk's (word, class) pairs by shard: counts, new word pairs of each, and new word pairs that its word begins."""
     def run(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         new = np.concatenate([unpack(x, np.int64) for x in found.sort_values("shard")["found"]]) & 1
-        token, both = (unpack(texts[c].iloc[0], np.uint32) for c in ("tokens", "word_pairs"))
-        keys, counts = unpack_sorted(texts["keys"].iloc[0]), unpack(texts["counts"].iloc[0], np.int64)
+        keys, token, both = token_places(texts)
+        counts = unpack(texts["counts"].iloc[0], np.int64)
         at = np.zeros(len(new), np.int64)
         at[both] = np.arange(len(both))
         at = at[new > 0]
@@ -336,7 +342,7 @@ def score_chunk(model: Model):
         rows = rows.sort_values("shard")
         column = lambda name, kind: np.concatenate([unpack(x, kind) for x in rows[name].dropna()])
         chance, seen, followers = column("chance", np.float32).astype(float), column("seen", np.int64), column("followers", np.int64)
-        token, both = (unpack(texts[c].iloc[0], np.uint32) for c in ("tokens", "word_pairs"))
+        _, token, both = token_places(texts)
         count, before = (column("found", np.int64) >> 1)[both], np.roll(token, 1)
         new = WORD_STRENGTH + model.word_discount * followers[before]
         logs = np.log10((count - model.word_discount * (count > 0) + new * chance[token]) / (WORD_STRENGTH + seen[before]))
@@ -364,11 +370,11 @@ def score_texts(spark: SparkSession, documents: DataFrame, learn: Column) -> Dat
     save(lists.groupBy("shard").applyInPandas(merge_word_pairs, WORD_PAIRS), "word-pairs")
     found = spark.read.schema(WORD_PAIRS).parquet(f"{path}/word-pairs")
     texts = index.where(F.col("shard") == TEXTS)
-    lists = texts.select("chunk", "keys", "counts", "tokens", "word_pairs").groupBy("chunk").cogroup(
+    lists = texts.select("chunk", "keys", "counts", "tokens").groupBy("chunk").cogroup(
         found.select("chunk", "shard", "found").groupBy("chunk")).applyInPandas(pair_lists(shard_bits), LISTS)
     save(lists.groupBy("shard").applyInPandas(merge_shard, SHARDS), "shards")
     shards = spark.read.schema(SHARDS).parquet(f"{path}/shards")
     model = fit(shards, found)
     rows = answers(shards, model).unionByName(found.select("chunk", "shard", "found"), allowMissingColumns=True)
-    return texts.select("chunk", "tokens", "word_pairs", "lengths", "doc_ids").groupBy("chunk").cogroup(rows.groupBy("chunk")).applyInPandas(
+    return texts.select("chunk", "keys", "tokens", "lengths", "doc_ids").groupBy("chunk").cogroup(rows.groupBy("chunk")).applyInPandas(
         score_chunk(model), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
