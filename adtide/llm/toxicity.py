@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from adtide.llm.words import chunks, hash_spans, trim, words
 
-#: Labelled documents of each kind to learn from, and how many of them a word must be in.
+#: Labelled documents of each kind to learn from.  A word must be in as many as this share of the toxic ones, and in two at least.
 SAMPLE_DOCUMENTS = 3000
-LEAST_DOCUMENTS = 8
+LEAST_SHARE = 8 / 3000
 MILD_WORDS = 2
 TYPICAL_ODDS = 20.0
 PENALTY = 2e-3
@@ -63,7 +63,7 @@ def fit(rows: list[tuple[str, int]]) -> Grader:
         return Grader(np.zeros(0, np.uint64), np.zeros(0), np.full(2, 30.0))
     text, h = distinct_words(pa.array([t for t, _ in rows]))
     keys, column, count = np.unique(h, return_inverse=True, return_counts=True)
-    common = count >= LEAST_DOCUMENTS
+    common = count >= max(2, LEAST_SHARE * (toxic > 0).sum())
     text, column, keys = text[common[column]], (np.cumsum(common) - 1)[column[common[column]]], keys[common]
     inside = np.bincount(column, toxic[text] > 0, len(keys))
     outside = np.bincount(column, toxic[text] == 0, len(keys))

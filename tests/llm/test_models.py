@@ -102,6 +102,14 @@ def test_toxic_words_are_learned_and_graded(spark, rows, documents):
     assert toxicity.grade(spark, documents, toxicity.fit([])).where("toxic").count() == 0
 
 
+def test_toxic_words_of_few_documents_are_learned(rows):
+    clean = [(r[1], 0) for r in rows[:160]]
+    # "blah" and "meh" stand for toxic words in made-up documents.
+    toxic = [(f"{t} {'blah' if i % 2 else 'meh'}", 1) for i, (t, _) in enumerate(clean[:8])]
+    above = toxicity.grade_texts(toxicity.fit(clean + toxic), pa.array([t for t, _ in toxic]))
+    assert (above[:, 0] > 0.5).all()
+
+
 def test_samples_are_bounded_and_repeatable(spark, documents):
     labels = spark.createDataFrame([(i, i % 2, "x") for i in range(160)] + [(None, 1, "x"), (3, None, "x"), (999, 1, "x")], "doc_id long, good int, text string")
     found = sampling.labelled_sample(documents, labels, "good", 20)
