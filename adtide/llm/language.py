@@ -3,8 +3,8 @@
 The models are fitted on a bounded sample of labelled documents.  All models share sorted hash
 arrays: for each order, the hashes of its character sequences and one column of log
 probabilities per language.  A text gets the language with the lowest cross-entropy per
-character.  It is rejected if it has no letter, or if its cross-entropy is above what the
-language's own documents show.
+character.  It is rejected if it has no letter, or if its cross-entropy, and that of most of its passages, is above
+what the language's own documents show.
 
 Null and empty texts have no letter, so their language is ``und`` with score 0.  Columns other than
 doc_id and text are ignored when languages are predicted.  Without any labelled row, all are ``und``.
@@ -13,6 +13,7 @@ doc_id and text are ignored when languages are predicted.  Without any labelled
 from __future__ import annotations
 
 import functools
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,10 @@ SAMPLE_DOCUMENTS = 400
 #: Characters after which a text is as sure as a longer one, and standard errors allowed to short texts.
 SURE_CHARS = 60
 ERRORS_ALLOWED = 6.0
+#: Share of the calibration texts that set the limit of rejection; the oddest ones, such as texts in two languages, do not.
+CALIBRATED = 0.95
+#: Words of the passages by which a text in several languages is told from one in an unknown language.
+PASSAGE_WORDS = 40
 
 
 class Models(NamedTuple):
@@ -78,9 +83,9 @@ def hashes(codes: np.ndarray, order: int) -> np.ndarray:
 
 
 def fit(rows: list[tuple[str, str]]) -> Models:
-    """Fit a model for each language of (language, text) rows; a fifth of them only sets the limits of rejection."""
+    """Fit a model for each language of (language, text) rows; a fifth of them, chosen by hash, only sets the limits of rejection."""
     languages = sorted({language for language, _ in rows})
-    texts = {l: [t for language, t in rows if language == l] for l in languages}
+    texts = {l: sorted((t for language, t in rows if language == l), key=lambda t: zlib.crc32(t.encode())) for l in languages}
     codes = {l: characters(" ".join(t[len(t) // 5:]).split())[:2] for l, t in texts.items()}
     alphabet = len(np.unique(np.concatenate([c for c, _ in codes.values()]))) + 1 if codes else 1
     grams = {l: [sequences(c, at, n) for n in range(1, ORDER + 1)] for l, (c, at) in codes.items()}
@@ -111,7 +116,8 @@ def fit(rows: list[tuple[str, str]]) -> Models:
     models = Models(languages, keys, logs, contexts, back, float(np.log(1 / alphabet)), np.full(len(languages), np.inf))
     for column, own in enumerate(texts.values()):
         entropy, letters_ = cross_entropy(models, pa.array(own[:max(1, len(own) // 5)]))
-        models.limit[column] = entropy[letters_ > 0, column].max(initial=0) * 1.25 if len(own) >= 50 else np.inf
+        known = entropy[letters_ > 0, column]
+        models.limit[column] = np.quantile(known, CALIBRATED) * 1.25 if len(own) >= 50 and len(known) else np.inf
     return models
 
 
@@ -175,6 +181,24 @@ def sample(documents: DataFrame, size: int = SAMPLE_DOCUMENTS) -> list[tuple[str
     return sorted((r.lang, r.text) for r in found)
 
 
+def unlike(models: Models, entropy: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Whether texts of such cross-entropies and numbers of letters are unlike their best language."""
+    return entropy.min(1) > models.limit[entropy.argmin(1)] + ERRORS_ALLOWED / np.sqrt(np.maximum(count, 1))
+
+
+def mostly_unlike(models: Models, texts: pa.Array) -> np.ndarray:
+    """Whether at least half of each text's letters are in passages unlike every language."""
+    passages, owner = [], []
+    for i, text in enumerate(texts.to_pylist()):
+        own = text.split()
+        passages += [" ".join(own[a:a + PASSAGE_WORDS]) for a in range(0, len(own), PASSAGE_WORDS)]
+        owner += [i] * (len(passages) - len(owner))
+    if not passages:
+        return np.zeros(0, bool)
+    entropy, count = cross_entropy(models, pa.array(passages))
+    return 2 * np.bincount(owner, count * unlike(models, entropy, count), len(texts)) >= np.bincount(owner, count, len(texts))
+
+
 def judge(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's language, the score of it (0 to 1), and whether it is rejected."""
     names = np.array([*models.languages, UNKNOWN], object)
@@ -183,7 +207,9 @@ def judge(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
     entropy, count = cross_entropy(models, texts)
     best, low = entropy.argmin(1), entropy.min(1)
     score = 1 / np.exp((low[:, None] - entropy) * np.minimum(count, SURE_CHARS)[:, None]).sum(1)
-    odd = low > models.limit[best] + ERRORS_ALLOWED / np.sqrt(np.maximum(count, 1))
+    odd = unlike(models, entropy, count)
+    again = np.flatnonzero(odd & (count > 0))
+    odd[again] = mostly_unlike(models, texts.take(pa.array(again)))
     return names[np.where(count > 0, best, -1)], np.where(count > 0, score, 0), odd | (count == 0)
 
 

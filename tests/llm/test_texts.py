@@ -115,6 +115,16 @@ def test_languages_of_long_texts_only_are_learned(spark, documents, rows):
     assert (language.judge(models, pa.array(german))[0] == "de").all()
 
 
+def test_one_odd_text_does_not_switch_rejection_off(rows):
+    german, english = ([r[1] for r in rows[:160] if r[2] == l] for l in ("de", "en"))
+    german = [t for t in german if len(t) > 100]
+    foreign = ["zxq vrrk wqpt jjxz kkvq " * 30, "qqxv zzkj wvrx pxqz " * 30]
+    models = language.fit(sorted([("de", t) for t in german * 2] + [("en", t) for t in english] + [("de", "! " + foreign[0])]))
+    assert language.judge(models, pa.array(foreign[1:]))[2].all()
+    mixed = [f"{a} {b}" for a, b in zip(german, english)]
+    assert not language.judge(models, pa.array(german + english + mixed))[2].any()
+
+
 def test_likelihood_beats_word_counts_on_held_out_texts(spark, documents, no_documents, rows):
     got = {r.doc_id: r for r in pitman_yor.score_texts(spark, documents, F.col("doc_id") % 4 != 1).collect()}
     tokens = {r[0]: [*plain_words(r[1]), None] for r in rows}
