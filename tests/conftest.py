@@ -1,23 +1,13 @@
-"""Shared fixtures: a local session, the test-table folder and a DuckDB connection."""
+"""Shared fixtures: a local session and the test-table folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from adtide.session import build_session
-
-TABLES = ("pulls", "google_rows", "meta_insights", "linkedin_analytics", "web_events", "google_videos",
-          "meta_ads", "linkedin_creatives", "listings", "registry_entries")
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -32,38 +22,3 @@ def spark():
 @pytest.fixture(scope="session")
 def root() -> str:
     return data_dir("sf0.01")
-
-
-def duck(root_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return v.quantize(decimal.Decimal("0.000001"))
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(spark_df, con, sql: str) -> None:
-    got, want = rows_of_spark(spark_df), rows_of_duck(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[0]}"

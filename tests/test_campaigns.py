@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtide.operators import web
 from adtide.plans import jobs
-from tests.conftest import data_dir
+from helpers import data_dir
 
 QUARTER = "metric_date BETWEEN '2025-10-01' AND '2025-12-31'"
 
