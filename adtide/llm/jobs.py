@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtide.llm import decontamination, language, lexical_search, mixing, near_copies, pitman_yor, quality, sampling, token_files, top_scores, toxicity
+from adtide.llm import decontamination, language, lexical_search, mixing, near_copies, page_text, pitman_yor, quality, sampling, token_files, top_scores, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Documents whose id's checksum leaves this remainder are never learned from, so they can test a model.
@@ -87,3 +87,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_searches(spark: SparkSession, root: str) -> DataFrame:
     """The twenty documents that rank highest for every benchmark item."""
     return lexical_search.rank_documents(spark, table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_text.extract_text(spark, table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
