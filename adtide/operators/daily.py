@@ -25,6 +25,7 @@ from adtide.functions.measures import (LINKEDIN_CONVERSION_FIELDS, LINKEDIN_SPEN
                                       META_CONVERSION_HINTS, WIDE)
 from adtide.operators import pulls as P
 from adtide.schemas import MEASURES, METRICS_COLUMNS, MONEY
+from adtide.session import run_dir
 from adtide.sources.tables import Landing
 
 def _zero() -> Column:
@@ -175,44 +176,34 @@ PLATFORMS: dict[str, Platform] = {
 }
 
 
-#: Pull ids are short, so that many take some 100 MB on each executor.
-MOST_SENT_PULLS = 2_000_000
-
-
 def platform_usable(L: Landing, platform: str, level: str | None = "default",
-                    pulled_before: str | None = None, pulled_from: str | None = None) -> DataFrame:
+                    **limits) -> DataFrame:
+    """Usable pulls of the level that the platform's daily series reads, or another; ``limits`` as in ``usable_pulls``."""
     p = PLATFORMS[platform]
     lvl = p.level if level == "default" else level
     return P.usable_pulls(L.pulls, platform, lvl,
-                          meta_insights=L.meta_insights if platform == "meta" else None,
-                          pulled_before=pulled_before, pulled_from=pulled_from)
+                          meta_insights=L.meta_insights if platform == "meta" else None, **limits)
 
 
 def winning_pulls(L: Landing, platform: str, level: str | None = "default", window: tuple[str, str] | None = None,
-                  accounts: DataFrame | None = None, pulled_before: str | None = None,
-                  pulled_from: str | None = None) -> DataFrame:
-    """The newest usable pull per account and day; of the days in ``window`` (inclusive) and
-    the (source, account_id) pairs in ``accounts``, if given."""
-    usable = platform_usable(L, platform, level, pulled_before=pulled_before, pulled_from=pulled_from)
-    if accounts is not None:
-        usable = usable.join(accounts, ["source", "account_id"], "left_semi")
-    days = P.pull_days(usable)
+                  **limits) -> DataFrame:
+    """The newest usable pull per account and day; of the days in ``window`` (inclusive), if given.
+
+    This small table is written once: it both selects the facts to read and is joined to their
+    sums, and its size on disk tells Spark whether to send it to the scan or to filter the scan by a Bloom filter of it.
+    """
+    days = P.pull_days(platform_usable(L, platform, level, window=window, **limits))
     if window is not None:
         days = days.where(F.col("metric_date").between(*[F.to_date(F.lit(d)) for d in window]))
-    return P.newest_pull_per_day(days)
+    winners = P.newest_pull_per_day(days)
+    path = run_dir(L.spark, "deciding_pulls")
+    winners.write.parquet(path)
+    return L.spark.read.schema(winners.schema).parquet(path).where(F.col("source") == platform)
 
 
 def facts_of(L: Landing, platform: str, pulls: DataFrame) -> DataFrame:
-    """Landed fact rows of the given pulls, before anything is parsed or shuffled.
-
-    Most landed rows belong to superseded pulls, so pull ids are sent to the scan.  A log of over
-    ``MOST_SENT_PULLS`` pages is too large for that.  All rows are returned then, so callers still
-    join the result to their pulls.
-    """
-    rows = getattr(L, PLATFORMS[platform].table)
-    if L.pull_pages > MOST_SENT_PULLS:
-        return rows
-    return rows.join(F.broadcast(pulls.select("pull_id").distinct()), "pull_id", "left_semi")
+    """Landed fact rows of the given pulls, before anything is parsed: most rows belong to superseded pulls."""
+    return P.rows_of(getattr(L, PLATFORMS[platform].table), pulls)
 
 
 def _finish(joined: DataFrame, platform: str, extra: list[str]) -> DataFrame:
@@ -244,12 +235,12 @@ def platform_daily(L: Landing, platform: str, with_pull: bool = False, **limits)
 
 def platform_pull_daily(L: Landing, platform: str, pulled_before: str | None = None) -> DataFrame:
     """Daily rows each usable pull yields on its own (every window day, zeros where empty),
-    with the pull's id, time and first landing time."""
+    with the pull's id, time and first landing time.  Nearly all facts belong to usable pulls, so all are read."""
     usable = platform_usable(L, platform, pulled_before=pulled_before)
     days = usable.select(
         "source", "account_id", "pull_id", "pulled_at", "conversions_ok", "landed_at",
         F.explode(dates.window_days(F.col("range_start"), F.col("range_end"))).alias("metric_date"))
-    facts = PLATFORMS[platform].facts(facts_of(L, platform, usable))
+    facts = PLATFORMS[platform].facts(getattr(L, PLATFORMS[platform].table))
     joined = days.join(facts, ["pull_id", "metric_date"], "left")
     return _finish(joined, platform, ["pull_id", "landed_at"])
 

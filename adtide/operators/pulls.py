@@ -33,6 +33,11 @@ def pull_index(pulls: DataFrame) -> DataFrame:
              .withColumn("account_id", keys.canonical_account(F.col("source"), F.col("account_raw"))))
 
 
+def rows_of(facts: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Landed rows of the given pulls; a plain semi-join, so Spark picks the join and its runtime filter."""
+    return facts.join(pulls.select("pull_id"), "pull_id", "left_semi")
+
+
 def meta_bad_pulls(meta_insights: DataFrame) -> DataFrame:
     """Pull ids holding a present spend, clicks or impressions that is not a number."""
     bad = (measures.is_bad_number("spend") | measures.is_bad_number("clicks")
@@ -42,13 +47,16 @@ def meta_bad_pulls(meta_insights: DataFrame) -> DataFrame:
 
 def usable_pulls(pulls: DataFrame, platform: str, level: str | None = None,
                  meta_insights: DataFrame | None = None,
-                 pulled_before: str | None = None, pulled_from: str | None = None) -> DataFrame:
+                 pulled_before: str | None = None, pulled_from: str | None = None,
+                 window: tuple[str, str] | None = None, accounts: DataFrame | None = None) -> DataFrame:
     """Successful pulls of one platform (optionally one level).
 
+    ``pulled_before`` (exclusive) and ``pulled_from`` (inclusive) bound ``pulled_at``: a
+    scheduled run sees only what had been pulled by its cut-off.  ``window`` (inclusive) keeps
+    pulls that cover one of its days, ``accounts`` those of its (source, account_id) pairs.
+
     The social platform also needs its insight rows: a pull with a malformed
-    measure counts as failed.  ``pulled_before`` (exclusive) and ``pulled_from``
-    (inclusive) bound ``pulled_at``: a scheduled run sees only what had been
-    pulled by its cut-off.
+    measure counts as failed.  Only rows of pulls that pass everything else are checked.
     """
     idx = pull_index(pulls).where((F.col("source") == platform) & (F.col("status") == "ok"))
     if level is not None:
@@ -57,10 +65,15 @@ def usable_pulls(pulls: DataFrame, platform: str, level: str | None = None,
         idx = idx.where(F.col("pulled_at") < F.lit(pulled_before).cast("timestamp"))
     if pulled_from is not None:
         idx = idx.where(F.col("pulled_at") >= F.lit(pulled_from).cast("timestamp"))
+    if window is not None:
+        start, end = (F.to_date(F.lit(d)) for d in window)
+        idx = idx.where((F.col("range_start") <= end) & (F.col("range_end") >= start))
+    if accounts is not None:
+        idx = idx.join(accounts, ["source", "account_id"], "left_semi")
     if platform == "meta":
         if meta_insights is None:
             raise ValueError("social-platform pulls need their insight rows to be validated")
-        idx = idx.join(meta_bad_pulls(meta_insights), "pull_id", "left_anti")
+        idx = idx.join(meta_bad_pulls(rows_of(meta_insights, idx)), "pull_id", "left_anti")
     return idx
 
 

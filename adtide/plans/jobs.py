@@ -12,6 +12,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adtide.functions import dates
 from adtide.operators import analytics as AN
@@ -27,7 +28,7 @@ from adtide.operators import web as WEB
 from adtide.plans import adhoc as Q
 from adtide.plans import scheduled as S
 from adtide.plans import warehouse as W
-from adtide.schemas import METRICS_COLUMNS
+from adtide.schemas import MEASURES, METRICS_COLUMNS
 from adtide.session import run_dir
 from adtide.sources import registry as REG
 from adtide.sources.tables import Landing
@@ -66,8 +67,10 @@ def latest_pulls(spark, root):
 
 
 def quarantine_bad_pulls(spark, root):
+    """Write the pulls that must not be used to a quarantine table and return them."""
     L = _L(spark, root)
-    return P.quarantine_bad_pulls(L.pulls, L.meta_insights, L.linkedin_analytics)
+    bad = P.quarantine_bad_pulls(L.pulls, L.meta_insights, L.linkedin_analytics)
+    return _stage(spark, bad, "quarantined_pulls")
 
 
 def resolve_date_ranges(spark, root):
@@ -113,10 +116,14 @@ def sync_window_check(spark, root):
 
 # --- staging ---------------------------------------------------------------------------------
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """The rows written to a new folder and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{run_dir(spark, name)}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored(df, f"{run_dir(spark, name)}/{name}")
 
 
 def stage_google_rows(spark, root):
@@ -145,7 +152,11 @@ def load_web_properties(spark, root):
 
 
 def registry_validation(spark, root):
-    return REG.registry_validation(_L(spark, root).registry_entries)
+    """Check all registry entries; dropped ones go to a quarantine table with their reason."""
+    run = run_dir(spark, "registry_validation")
+    checked = _stored(REG.registry_validation(_L(spark, root).registry_entries), f"{run}/entries")
+    checked.where(~F.col("outcome").isin("kept", "overridden")).write.parquet(f"{run}/quarantined_entries")
+    return checked
 
 
 # --- daily series and the warehouse -------------------------------------------------------
@@ -248,32 +259,37 @@ def merge_account_daily(spark, root, cutoff=MERGE_CUTOFF):
 
 
 def landing_batches(L: Landing) -> DataFrame:
-    """Daily rows each usable pull yields on its own, tagged with its landing day (UTC)."""
-    out = None
-    for p in D.PLATFORMS:
-        d = D.platform_pull_daily(L, p)
-        out = d if out is None else out.unionByName(d)
-    return out.withColumn("batch_day", dates.utc_date("landed_at"))
+    """Daily rows of each landing day's (UTC) usable pulls; of equal keys in a batch the newest pull's row stays."""
+    rows = D.all_pull_daily(L).withColumn("batch_day", dates.utc_date("landed_at"))
+    version = F.struct("synced_at", "pull_id")
+    return (rows.groupBy("batch_day", "source", "account_id", "metric_date")
+            .agg(F.max_by(F.struct(*MEASURES, "synced_at", "pull_id"), version).alias("r"))
+            .select("batch_day", "source", "account_id", "metric_date", "r.*"))
 
 
 def batch_key_counts(batches: DataFrame) -> DataFrame:
-    """Keys written by each landing-day batch after in-batch deduplication."""
-    return batches.select("batch_day", "source", "account_id", "metric_date").distinct() \
-                  .groupBy("batch_day").agg(F.count("*").alias("keys_written"))
+    """Keys that each batch writes when batches are applied by landing day.
+
+    A batch writes a key unless an earlier batch holds a newer pull for it.
+    """
+    earlier = Window.partitionBy("source", "account_id", "metric_date").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)
+    version = F.struct("synced_at", "pull_id")
+    stored = F.max(version).over(earlier)
+    written = batches.select("batch_day", (stored.isNull() | (version >= stored)).alias("written"))
+    return written.groupBy("batch_day").agg(F.count_if("written").alias("keys_written"))
 
 
 def upsert_metrics_daily(spark, root):
     """Apply every landing-day batch to an empty ``metrics_daily`` table.
 
-    Each batch is deduplicated to the newest pull per key, and a row replaces a stored
-    row only if its pull is not older.  That merge keeps the maximum version per key, so
-    it is associative and commutative: folding the batches in landing order equals one
-    merge of all of them, which is what is written (one job instead of one per day).
+    A row replaces a stored row only if its pull is not older.  That merge keeps the
+    maximum version per key, so it is associative and commutative: folding the batches in
+    landing order equals one merge of all of them, which is what is written (one job
+    instead of one per day).  The keys that each batch writes are counted beside the table.
     """
-    L = _L(spark, root)
-    batches = landing_batches(L)
     run = run_dir(spark, "upsert_metrics_daily")
-    batch_key_counts(batches).write.mode("overwrite").parquet(f"{run}/batch_key_counts")
+    batches = _stored(landing_batches(_L(spark, root)), f"{run}/batches")
+    batch_key_counts(batches).write.parquet(f"{run}/batch_key_counts")
     W.write_metrics_daily(spark, f"{run}/metrics_daily", batches.select(*METRICS_COLUMNS, "pull_id"),
                           versioned=True)
     return W.read_metrics_daily(spark, f"{run}/metrics_daily")

@@ -37,10 +37,10 @@ def sync_outcomes(L: Landing, clients: DataFrame, window_start: str, window_end:
     ws, we = F.to_date(F.lit(window_start)), F.to_date(F.lit(window_end))
     idx = P.pull_index(L.pulls).where(
         F.col("valid_source") & (F.col("pulled_at") < F.lit(pulled_before).cast("timestamp")))
-    bad = P.meta_bad_pulls(L.meta_insights).withColumn("bad", F.lit(True))
     level_ok = (F.col("source") == "google") | (F.col("level") == "account")
-    cand = (idx.where(level_ok & (F.col("range_start") <= we) & (F.col("range_end") >= ws))
-            .join(bad, "pull_id", "left")
+    idx = idx.where(level_ok & (F.col("range_start") <= we) & (F.col("range_end") >= ws))
+    bad = P.meta_bad_pulls(P.rows_of(L.meta_insights, idx)).withColumn("bad", F.lit(True))
+    cand = (idx.join(bad, "pull_id", "left")
             .withColumn("bad", F.coalesce(F.col("bad") & (F.col("source") == "meta"), F.lit(False)))
             .withColumn("usable", (F.col("status") == "ok") & ~F.col("bad")))
     newest = cand.groupBy(F.col("source").alias("platform"), "account_id").agg(

@@ -1,18 +1,20 @@
 """Warehouse tables on Parquet: creation, upserts and the read/status routes.
 
 Tables are folders of Parquet files partitioned by date.  An upsert reads only
-the partitions the batch touches, lets the winning row of each key survive and
-overwrites exactly those partitions (dynamic partition overwrite), so other
-accounts' rows on the same dates are kept and other dates are never rewritten.
+the partitions the batch touches, lets the winning row of each key survive, writes
+the result beside the table and then overwrites exactly those partitions (dynamic
+partition overwrite).  Other accounts' rows on the same dates are kept, other dates are
+never rewritten, and a stop at any point loses nothing.
 Writes go by path; the folder is cluster-shared storage.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +58,11 @@ def has_partitions(spark: SparkSession, path: str) -> bool:
 
 
 def ensure_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
-    """Create an empty table at ``path`` if none exists (idempotent)."""
+    """Make the table at ``path`` ready for a writer: create it empty if none exists, or finish
+    an upsert that was stopped half-way (idempotent)."""
     hpath, fs = _fs(spark, path)
     if fs.exists(hpath):
+        finish_upserts(spark, path, spec)
         return
     spark.createDataFrame([], spec.schema).write.mode("ignore") \
         .partitionBy(*spec.partitions).parquet(path)
@@ -88,6 +92,37 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(path)
 
 
+# A merge is first written whole below this folder (hidden from readers of the table), then put in place.
+PENDING = "_pending"
+DONE = "_DONE"
+
+
+def finish_upserts(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Put merges in place that were written whole but whose run stopped before their dates were all replaced."""
+    folder, fs = _fs(spark, f"{path}/{PENDING}")
+    if not fs.exists(folder):
+        return
+    for merge in sorted(st.getPath().toString() for st in fs.listStatus(folder)):
+        whole, done = (_fs(spark, f"{merge}/{name}")[0] for name in ("_SUCCESS", DONE))
+        if fs.exists(whole) and not fs.exists(done):
+            replace_dates(spark, path, merge, spec)
+            fs.create(done).close()
+
+
+def replace_dates(spark: SparkSession, path: str, merge: str, spec: TableSpec) -> None:
+    """Overwrite exactly the dates that a written merge holds; doing it again changes nothing."""
+    merged = spark.read.schema(spec.schema).parquet(merge)
+    rows = merged.groupBy(spec.partitions[-1]).count().agg(F.count("*"), F.max("count")).first()
+    # An explicit writer count writes dates in parallel (adaptive execution would put small ones
+    # in one serial writer); the largest date decides into how many slices each is split.
+    slices = 1 + (rows[1] or 0) // ROWS_PER_FILE
+    writers = max(1, min(rows[0] * slices, spark.sparkContext.defaultParallelism * 4))
+    slice_ = F.pmod(F.xxhash64(*spec.key), F.lit(slices))
+    (merged.repartition(writers, *spec.partitions, slice_)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*spec.partitions).parquet(path))
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
            versioned: bool = False) -> int:
     """Merge ``batch`` into the table at ``path``; returns the number of keys written.
@@ -95,60 +130,45 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
     Duplicate batch keys resolve to the newest ``(synced_at, pull_id)``.  Matched keys
     take the batch row, new keys are inserted and nothing is deleted.  With
     ``versioned`` a batch row replaces a stored row only if it is not older.
+
+    The merged rows of all touched dates are written beside the table before any date is
+    replaced.  If a run stops in between, the next writer finishes the job first, so no stored row
+    is ever lost.  One writer at a time may change a table.
     """
     ensure_table(spark, path, spec)
     cols = [f.name for f in spec.schema.fields]
     pull = F.coalesce(F.col("pull_id"), F.lit("")) if "pull_id" in cols else F.lit("")
     version = F.struct(F.col("synced_at"), pull)
     values = [c for c in cols if c not in spec.key]
-    # The batch is computed once: it feeds the touched-partition list, the merge and the count.
-    b = (batch.select(*cols).groupBy(*spec.key)
-         .agg(F.max_by(F.struct(*values), version).alias("r"))
-         .select(*spec.key, "r.*").select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
-    merged = None
+    merged = b = (batch.select(*cols).groupBy(*spec.key)
+                  .agg(F.max_by(F.struct(*values), version).alias("r"))
+                  .select(*spec.key, "r.*", F.lit(1).alias("_from_batch")))
+    merge, fs = _fs(spark, f"{path}/{PENDING}/{uuid.uuid4().hex}")
+    counted = Observation()
     try:
-        touched = b.select(*spec.partitions).distinct()
-        day = spec.partitions[-1]
-        # Partition values are bounded by the calendar (and the warehouse locations), so the
-        # touched days are collected to prune the stored table's scan statically.
-        rows_by_day = dict(map(tuple, b.groupBy(day).count().collect()))
-        days = list(rows_by_day)
-        if not days:
-            return 0
         if has_partitions(spark, path):
-            stored = (read_stored(spark, path, spec).where(F.col(day).isin(days))
-                      .join(touched, list(spec.partitions), "left_semi").select(*cols))
-            for stored_day, rows in map(tuple, stored.groupBy(day).count().collect()):
-                rows_by_day[stored_day] += rows
+            # The batch is computed once: it names the touched dates and is merged into them.
+            b = b.persist(StorageLevel.MEMORY_AND_DISK)
+            touched = b.select(*spec.partitions).distinct()
+            day = spec.partitions[-1]
+            # Partition values are bounded by the calendar (and the warehouse locations), so the
+            # touched days are collected to prune the stored table's scan statically.
+            days = [r[0] for r in b.select(day).distinct().collect()]
+            stored = (spark.read.schema(spec.schema).parquet(path).where(F.col(day).isin(days))
+                      .join(touched, list(spec.partitions), "left_semi"))
             order = F.struct(version, F.col("_from_batch")) if versioned else F.col("_from_batch")
-            merged = (stored.withColumn("_from_batch", F.lit(0))
-                      .unionByName(b.withColumn("_from_batch", F.lit(1)))
+            merged = (stored.select(*cols, F.lit(0).alias("_from_batch")).unionByName(b)
                       .groupBy(*spec.key)
                       .agg(F.max_by(F.struct(*values, "_from_batch"), order).alias("r"))
                       .select(*spec.key, "r.*"))
-            if versioned:
-                # counted and written: computed once
-                merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-                written = merged.where(F.col("_from_batch") == 1).count()
-            else:
-                # Without the version rule every batch key is written (replaced or inserted).
-                written = b.count()
-        else:
-            # A new table has nothing to merge: the deduplicated batch is the table.
-            merged = b.withColumn("_from_batch", F.lit(1))
-            written = b.count()
-        # An explicit writer count writes dates in parallel (adaptive execution would put small ones
-        # in one serial writer); the largest date decides into how many slices each is split.
-        slices = 1 + max(rows_by_day.values()) // ROWS_PER_FILE
-        writers = max(1, min(len(days) * slices, spark.sparkContext.defaultParallelism * 4))
-        slice_ = F.pmod(F.xxhash64(*spec.key), F.lit(slices))
-        (merged.select(*cols).repartition(writers, *spec.partitions, slice_)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*spec.partitions).parquet(path))
+        merged = merged.observe(counted, F.sum("_from_batch").alias("written"))
+        merged.select(*cols).write.parquet(merge.toString())
     finally:
-        if merged is not None and merged.is_cached:
-            merged.unpersist()
         b.unpersist()
+    written = counted.get["written"] or 0
+    if written:
+        replace_dates(spark, path, merge.toString(), spec)
+    fs.delete(merge, True)
     return written
 
 

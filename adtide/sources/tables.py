@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adtide.schemas import LANDED
@@ -27,11 +25,6 @@ class Landing:
         self.spark = spark
         self.root = root
 
-    @cached_property
-    def pull_pages(self) -> int:
-        """Rows of the pull log: a bound on the number of pulls."""
-        return self.pulls.count()
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDED:
             return read_table(self.spark, self.root, name)

@@ -12,35 +12,38 @@ arbitrarily late and must still replace older values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtide.operators import daily as D
+from adtide.operators.pulls import rows_of
 from adtide.plans import warehouse as W
 from adtide.schemas import LANDED, METRICS_COLUMNS
 from adtide.sources.tables import Landing
 
 
 class _BatchLanding(Landing):
-    """The landed tables, with the pull log replaced by one micro-batch of it."""
+    """One micro-batch of the pull log and the facts of its pulls.
+
+    The batch's least and greatest pull id are pushed down to the scan: facts land in files by
+    pull, so Parquet skips the files and row groups of all other pulls.
+    """
 
     def __init__(self, spark: SparkSession, root: str, pulls: DataFrame):
         super().__init__(spark, root)
         self._pulls = pulls
+        self._span = tuple(pulls.agg(F.min("pull_id"), F.max("pull_id")).first())
 
     def __getattr__(self, name: str) -> DataFrame:
         if name == "pulls":
             return self._pulls
-        return super().__getattr__(name)
+        return rows_of(super().__getattr__(name).where(F.col("pull_id").between(*self._span)), self._pulls)
 
 
 def merge_pulls(spark: SparkSession, root: str, table_path: str, pulls: DataFrame) -> int:
     """Merge the daily rows of a set of landed pulls into ``metrics_daily``."""
     L = _BatchLanding(spark, root, pulls)
-    rows = None
-    for platform in D.PLATFORMS:
-        d = D.platform_pull_daily(L, platform)
-        rows = d if rows is None else rows.unionByName(d)
-    return W.write_metrics_daily(spark, table_path, rows.select(*METRICS_COLUMNS, "pull_id"), versioned=True)
+    return W.write_metrics_daily(spark, table_path, D.all_pull_daily(L).select(*METRICS_COLUMNS, "pull_id"), versioned=True)
 
 
 def start_incremental_sync(spark: SparkSession, pulls_landing: str, facts_root: str, table_path: str,

@@ -103,3 +103,20 @@ def test_web_counts_are_exact_and_quiet_days_are_zero(spark):
     r = rows["2024-01-02"]
     assert (r["clicks"], r["impressions"], r["conversions"]) == (1, 1, Decimal("2.000000"))
     assert d("2024-01-01") == rows["2024-01-01"]["metric_date"]
+
+
+def test_superseded_facts_are_dropped_before_json_is_parsed(spark, root):
+    """Without broadcasts, as for a large pull log, Spark filters the scan by the ids of the deciding pulls."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        daily = D.platform_daily(Landing(spark, root), "linkedin")
+        plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    lines = plan.splitlines()
+    semi = next(i for i, line in enumerate(lines) if "Join LeftSemi" in line)
+    assert any("might_contain" in line for line in lines[semi:])
+    assert max(i for i, line in enumerate(lines) if "ariant" in line) < semi

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +52,27 @@ def test_empty_batch_writes_nothing(spark):
     assert _table(spark, path) == {}
 
 
+def test_stop_while_dates_are_replaced_loses_no_row(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(), "metrics_daily")
+    W.write_metrics_daily(spark, path, _rows(spark, [("A", D1, 1, 1, "p1"), ("B", D1, 2, 1, "p1"), ("B", D2, 5, 1, "p1")]))
+
+    def stopped(*args):
+        """The old files of one date are gone, the new ones not yet in place."""
+        shutil.rmtree(f"{path}/metric_date={D1}")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(W, "replace_dates", stopped)
+        W.write_metrics_daily(spark, path, _rows(spark, [("A", D1, 9, 2, "p2"), ("A", D2, 3, 2, "p2")]))
+    whole = {("A", D1): Decimal(9), ("B", D1): Decimal(2), ("A", D2): Decimal(3), ("B", D2): Decimal(5)}
+    W.ensure_table(spark, path, W.METRICS_DAILY_TABLE)
+    assert _table(spark, path) == whole
+    # a finished merge is not put in place again over later rows
+    assert W.write_metrics_daily(spark, path, _rows(spark, [("B", D1, 4, 3, "p3")])) == 1
+    W.ensure_table(spark, path, W.METRICS_DAILY_TABLE)
+    assert _table(spark, path) == whole | {("B", D1): Decimal(4)}
+
+
 def test_query_metrics_clamps_and_orders(spark):
     df = _rows(spark, [("B", D1, 1, 1, "p"), ("A", D1, 1, 1, "p"), ("A", D2, 1, 1, "p")]).drop("pull_id")
     assert [r["account_id"] for r in W.query_metrics(df, "2024-01-01", "2024-01-31", limit=0).collect()] == ["A"]
