@@ -79,7 +79,7 @@ def meta_accounts(listings: DataFrame) -> DataFrame:
         F.coalesce(LS.non_empty(F.col("name")), LS.non_empty(F.col("business_name")), F.lit("")).alias("name"),
         meta_status_label(F.col("account_status")).alias("status"),
         _blank(F.col("currency")).alias("currency"),
-        "ownership")
+        "ownership").orderBy("name", "account_id")
 
 
 def linkedin_accounts(listings: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from adtide.functions import dates
+from adtide.functions import dates, keys
 from adtide.operators import analytics as AN
 from adtide.operators import campaigns as C
+from adtide.operators import coverage as CO
 from adtide.operators import daily as D
 from adtide.operators import entities as E
 from adtide.operators import linkedin_listing as LL
@@ -97,11 +98,9 @@ def campaign_daily_series(spark, root):
 
 def campaign_range_report(spark, root, presets=(*dates.DAY_PRESETS, *dates.MONTH_PRESETS), as_of=AS_OF):
     """Every campaign's sums over named date ranges; an unknown name is an error."""
-    names = dict.fromkeys(p.strip().upper().replace("-", "_") for p in presets)
-    unknown = [n for n in names if n not in (*dates.DAY_PRESETS, *dates.MONTH_PRESETS)]
-    if unknown or not names:
-        raise ValueError(f"unknown date ranges: {unknown or 'none given'}")
-    ranges = {n: S.resolve_window(spark, n, as_of) for n in names}
+    ranges = {p.strip().upper().replace("-", "_"): S.named_window(spark, p, as_of) for p in presets}
+    if not ranges:
+        raise ValueError("no date range given")
     whole = min(start for start, _ in ranges.values()), max(end for _, end in ranges.values())
     return C.campaign_ranges(C.campaign_days(_L(spark, root), whole), ranges)
 
@@ -229,6 +228,30 @@ def date_coverage(spark, root):
     return W.date_coverage(accounts, D.paid_daily(L))
 
 
+def backfill_plan(spark, root, window=LOOKBACK_180):
+    """The days that registered ad accounts lack, as date ranges to pull again."""
+    L = _L(spark, root)
+    return CO.backfill_plan(L, REG.client_accounts(REG.load_sync_clients(L.registry_entries)), window)
+
+
+def sync_summary(spark, root, preset="LAST_30_DAYS", as_of=AS_OF):
+    """Sync a named range of all accounts into the shared table and report what each then has.
+
+    The table holds the other days already, as earlier syncs left them.
+    """
+    L = _L(spark, root)
+    window = S.named_window(spark, preset, as_of)
+    run = run_dir(spark, "sync_summary")
+    web = D.web_daily(L.web_events, *WEB_WINDOW, WEB_SYNCED_AT)
+    daily = _stored(D.paid_daily(L, with_pull=True).unionByName(web, allowMissingColumns=True), f"{run}/daily")
+    in_range = F.col("metric_date").between(*[F.to_date(F.lit(d)) for d in window])
+    for rows in (daily.where(~in_range), daily.where(in_range)):
+        W.write_metrics_daily(spark, f"{run}/metrics_daily", rows)
+    pulled = P.canonicalize_keys(L.pulls).where("valid").select("source", "account_id")
+    properties = L.web_events.select(F.lit("ga4").alias("source"), keys.property_id("account_id").alias("account_id")).distinct()
+    return CO.sync_summary(pulled.unionByName(properties), W.read_metrics_daily(spark, f"{run}/metrics_daily"), window)
+
+
 def merge_account_daily(spark, root, cutoff=MERGE_CUTOFF):
     """Store the series known before ``cutoff``, then merge the later pulls' rows into it.
 
@@ -523,6 +546,13 @@ def linkedin_image_catalog(spark, root, window=LOOKBACK_180):
     return ME.linkedin_image_catalog(_L(spark, root), *window)
 
 
+def video_thumbnail_snapshot(spark, root, snapshot_date=AS_OF, campaign_id=None, window=LOOKBACK_180):
+    """Store all ad videos of the three platforms under their snapshot date and return that snapshot."""
+    path = f"{run_dir(spark, 'video_thumbnails')}/video_thumbnails"
+    videos = ME.video_thumbnails(_L(spark, root), *window, campaign_id=campaign_id)
+    return W.write_snapshot(spark, path, videos, snapshot_date)
+
+
 def collect_media_urns(spark, root):
     L = _L(spark, root)
     return ME.collect_media_urns(L.linkedin_creatives, L.listings)

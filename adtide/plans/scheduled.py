@@ -99,6 +99,14 @@ def resolve_window(spark: SparkSession, preset: str, as_of: str) -> tuple[str, s
     return row[0], row[1]
 
 
+def named_window(spark: SparkSession, preset: str, as_of: str) -> tuple[str, str]:
+    """As ``resolve_window``, but an unknown name is an error."""
+    name = preset.strip().upper().replace("-", "_")
+    if name not in (*dates.DAY_PRESETS, *dates.MONTH_PRESETS):
+        raise ValueError(f"unknown date range: {preset!r}")
+    return resolve_window(spark, name, as_of)
+
+
 def next_day_instant(as_of: str) -> str:
     """Start of the day after ``as_of`` in UTC: pulls before it were pulled by then."""
     from datetime import date, timedelta

@@ -172,6 +172,15 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, spec: TableSpec,
     return written
 
 
+def write_snapshot(spark: SparkSession, path: str, rows: DataFrame, snapshot_date: str) -> DataFrame:
+    """Store ``rows`` as the snapshot of a date, in place of an earlier one of the same date; returns it as stored."""
+    day = F.to_date(F.lit(snapshot_date))
+    dated = rows.select(day.alias("snapshot_date"), "*")
+    # Only this date's folder is written, whole, also when the snapshot is empty.
+    rows.write.mode("overwrite").parquet(f"{path}/snapshot_date={snapshot_date}")
+    return spark.read.schema(dated.schema).option("basePath", path).parquet(path).where(F.col("snapshot_date") == day).select(*dated.columns)
+
+
 # --- metrics_daily routes -------------------------------------------------------------------
 
 def write_metrics_daily(spark: SparkSession, path: str, daily: DataFrame, versioned: bool = True) -> int:
