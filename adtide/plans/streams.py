@@ -39,8 +39,7 @@ def stream_web_daily(spark: SparkSession, root: str, files_per_batch: int | None
 def pull_health_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     run = run_dir(spark, "pull_health_stream")
     land_pulls(spark, root, f"{run}/landing")
-    q = pull_health.start_pull_health_stream(spark, f"{run}/landing", f"{run}/landed_pages", f"{run}/summary",
-                                             f"{run}/checkpoint", files_per_batch=files_per_batch)
+    q = pull_health.start_pull_health_stream(spark, f"{run}/landing", f"{run}/summary", f"{run}/checkpoint", files_per_batch=files_per_batch)
     q.awaitTermination()
     return pull_health.read_summary(spark, f"{run}/summary")
 

@@ -1,102 +1,116 @@
 """Pull-health monitor: per platform and landing day, pulls that succeeded or failed
 and pages landed.
 
-Every micro-batch appends its pages to a ``landed_pages`` table and then recomputes the
-summary rows of the landing days it touched.  Of a page that landed repeatedly only the
-earliest landing counts, so neither replayed pages nor a repeated batch change anything.
-A pull counts on the day its first page landed, which may move when an earlier page of it
-arrives later.
+The stream keeps a small state per pull: the earliest landing of the pull and of each of its
+pages.  Of a page that landed repeatedly only the earliest landing counts, and a pull counts on the
+day its first page landed, which may move when an earlier page of it arrives later.  A micro-batch
+therefore reads only its own pages and the state of their pulls, and puts out by how much counts change.
+
+The changes of each micro-batch are one small file set, named by the batch, so a repeated batch
+replaces its own changes.  The summary is their sum.  A summary folder belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator
+from datetime import date, datetime, timezone
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from adtide.functions import dates, keys
-from adtide.plans import warehouse as W
+from adtide.functions import keys
 from adtide.schemas import LANDED
 
-PAGES_TABLE = W.TableSpec(
-    T.StructType([T.StructField("pull_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
-                  T.StructField("source", T.StringType()), T.StructField("status", T.StringType()),
-                  T.StructField("landed_at", T.TimestampType()), T.StructField("landed_date", T.DateType())]),
-    ("pull_id", "page_no"), ("landed_date",))
-
-SUMMARY_TABLE = W.TableSpec(
-    T.StructType([T.StructField("source", T.StringType()), T.StructField("landed_date", T.DateType()),
-                  T.StructField("ok_pulls", T.LongType()), T.StructField("error_pulls", T.LongType()),
-                  T.StructField("pages", T.LongType())]),
-    ("source", "landed_date"), ("landed_date",))
-
-
-def first_landings(landings: DataFrame) -> DataFrame:
-    """One row per page, with its earliest landing."""
-    return (landings.groupBy("pull_id", "page_no")
-            .agg(F.min_by(F.struct("source", "status", "landed_at"), F.col("landed_at")).alias("p"))
-            .select("pull_id", "page_no", "p.*")
-            .withColumn("landed_date", dates.utc_date("landed_at")))
-
-
-def summarize(pages: DataFrame) -> DataFrame:
-    """Summary rows from the landed pages: pulls on their first day, distinct pages per day."""
-    firsts = pages.groupBy("pull_id").agg(
-        F.min_by(F.struct("source", "status", "landed_date"), F.col("landed_at")).alias("f")).select("f.*")
-    pulls = firsts.groupBy("source", "landed_date").agg(
-        F.count_if(F.col("status") == "ok").alias("ok_pulls"),
-        F.count_if(F.coalesce(F.col("status") != "ok", F.lit(True))).alias("error_pulls"))
-    pg = pages.groupBy("source", "landed_date").agg(F.count("*").alias("pages"))
-    j = pg.join(pulls, ["source", "landed_date"], "full")
-    return j.select("source", "landed_date", F.coalesce("ok_pulls", F.lit(0)).cast("bigint").alias("ok_pulls"),
-                    F.coalesce("error_pulls", F.lit(0)).cast("bigint").alias("error_pulls"),
-                    F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"))
-
-
-def merge_batch(spark: SparkSession, pages_path: str, summary_path: str, batch: DataFrame) -> None:
-    landings = batch.select("pull_id", "page_no", keys.canonical_source("source").alias("source"), "status", "landed_at")
-    new = first_landings(landings).persist()
-    try:
-        new.select([f.name for f in PAGES_TABLE.schema]).write.mode("append").partitionBy("landed_date").parquet(pages_path)
-        stored = W.read_stored(spark, pages_path, PAGES_TABLE)
-        # A pull of this batch may have counted on another day until now.
-        dates_of_pulls = stored.join(new.select("pull_id").distinct(), "pull_id", "left_semi").select("landed_date")
-        touched = [r[0] for r in dates_of_pulls.distinct().collect()]
-        on_days = stored.where(F.col("landed_date").isin(touched)).select("pull_id").distinct()
-        pages = first_landings(stored.join(on_days, "pull_id", "left_semi"))
-        s = summarize(pages).where(F.col("landed_date").isin(touched))
-        # A day that lost its last page to an earlier landing keeps no row, so a blank row replaces its old ones.
-        gone = spark.createDataFrame([(d,) for d in touched], "landed_date date").join(s, "landed_date", "left_anti")
-        s = s.unionByName(gone.select(F.lit(None).cast("string").alias("source"), "landed_date"), allowMissingColumns=True)
-        (s.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed_date").parquet(summary_path))
-    finally:
-        new.unpersist()
-
-
-def start_pull_health_stream(spark: SparkSession, pulls_landing: str, pages_path: str, summary_path: str,
-                             checkpoint: str, files_per_batch: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+#: Where Spark keeps keyed state; Python processors need this store.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNTS = ("ok_pulls", "error_pulls", "pages")
+CHANGES = f"source string, landed_date date, {', '.join(f'{c} long' for c in COUNTS)}"
+LANDING = "landed long, source string, status string"
+
+
+class Landed(NamedTuple):
+    """When a page landed (microseconds since 1970, UTC), and its source and status."""
+
+    landed: int
+    source: str
+    status: str
+
+    def day(self) -> date:
+        return datetime.fromtimestamp(self.landed // 1_000_000, timezone.utc).date()
+
+    def pull_count(self) -> str:
+        return "ok_pulls" if self.status == "ok" else "error_pulls"
+
+
+def moved(changes: Counter, old: Landed | None, new: Landed, old_count: str | None, new_count: str) -> None:
+    """Count something on its new day and no longer on its old one."""
+    if old is not None:
+        changes[old.source, old.day(), old_count] -= 1
+    changes[new.source, new.day(), new_count] += 1
+
+
+class PullState(StatefulProcessor):
+    """Turns the landings of one pull into changes of the counts."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", LANDING)
+        self.pages = handle.getMapState("pages", "page_no int", LANDING)
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        changes: Counter = Counter()
+        first = Landed(*self.first.get()) if self.first.exists() else None
+        earliest: dict[int, Landed] = {}
+        for row in rows:
+            new = Landed(row.landed, row.source or "", row.status or "")
+            if row.page_no not in earliest or new < earliest[row.page_no]:
+                earliest[row.page_no] = new
+        for page_no, new in earliest.items():
+            page = (page_no,)
+            old = Landed(*self.pages.getValue(page)) if self.pages.containsKey(page) else None
+            if old is None or new < old:
+                self.pages.updateValue(page, tuple(new))
+                moved(changes, old, new, "pages", "pages")
+        new = min(earliest.values())
+        if first is None or new < first:
+            self.first.update(tuple(new))
+            moved(changes, first, new, first and first.pull_count(), new.pull_count())
+        for source, day in {place[:2] for place, n in changes.items() if n}:
+            yield Row(source=source, landed_date=day, **{c: changes[source, day, c] for c in COUNTS})
+
+    def close(self) -> None:
+        pass
+
+
+def count_changes(landings: DataFrame) -> DataFrame:
+    """Changes of the counts from a stream of landed pages."""
+    pages = landings.select("pull_id", "page_no", F.unix_micros("landed_at").alias("landed"), keys.canonical_source("source").alias("source"), "status")
+    return pages.groupBy("pull_id").transformWithState(PullState(), CHANGES, "Append", "None")
+
+
+def start_pull_health_stream(spark: SparkSession, pulls_landing: str, summary_path: str, checkpoint: str,
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the monitor over the landed pull log at ``pulls_landing``."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(LANDED["pulls"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(pulls_landing)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                merge_batch(batch.sparkSession, pages_path, summary_path, batch)
-        finally:
-            batch.unpersist()
-
-    W.ensure_table(spark, pages_path, PAGES_TABLE)
-    W.ensure_table(spark, summary_path, SUMMARY_TABLE)
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        sums = changes.groupBy("source", "landed_date").agg(*[F.sum(c).alias(c) for c in COUNTS])
+        sums.write.mode("overwrite").parquet(f"{summary_path}/batch={batch_id}")
+
+    changes = count_changes(reader.parquet(pulls_landing))
+    writer = changes.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    return W.read_stored(spark, summary_path, SUMMARY_TABLE).where(F.col("pages").isNotNull()).select(
-        "source", "landed_date", "ok_pulls", "error_pulls", "pages")
+    """The counts so far; days that lost their last page to an earlier landing have no row."""
+    changes = spark.read.schema(f"{CHANGES}, batch long").parquet(summary_path)
+    sums = changes.groupBy("source", "landed_date").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return sums.where(F.col("pages") > 0)

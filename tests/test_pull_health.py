@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from adtide.plans import warehouse as W
+from adtide.schemas import LANDED
 from adtide.streaming import pull_health as H
+from helpers import pull
 
 
 def at(day: int, hour: int) -> dt.datetime:
@@ -24,11 +25,21 @@ WANT = {("google", dt.date(2025, 7, 1), 1, 0, 2), ("meta", dt.date(2025, 7, 1),
 @pytest.mark.parametrize("cuts", [[], [1], [2, 3], [1, 2, 3, 4, 5]])
 @pytest.mark.parametrize("reverse", [False, True])
 def test_all_batch_splits_agree(spark, tmp_path, cuts, reverse):
-    pages, summary = str(tmp_path / "pages"), str(tmp_path / "summary")
-    W.ensure_table(spark, pages, H.PAGES_TABLE)
-    W.ensure_table(spark, summary, H.SUMMARY_TABLE)
+    landing, summary, checkpoint = (str(tmp_path / name) for name in ("landing", "summary", "checkpoint"))
     landings = LANDINGS[::-1] if reverse else LANDINGS
     parts = [landings[a:b] for a, b in zip([0, *cuts], [*cuts, len(landings)])]
-    for part in [*parts, parts[-1]]:  # the last batch is repeated, as after a restart
-        H.merge_batch(spark, pages, summary, spark.createDataFrame(part, "pull_id string, page_no int, source string, status string, landed_at timestamp"))
-    assert {tuple(r) for r in H.read_summary(spark, summary).collect()} == WANT
+
+    def land(part):
+        rows = [pull(pull_id, source, "1", "account", "2025-07-01", "2025-07-01", "2025-07-01", status=status, page_no=page, landed_at=landed.isoformat())
+                for pull_id, page, source, status, landed in part]
+        spark.createDataFrame(rows, LANDED["pulls"]).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        H.start_pull_health_stream(spark, landing, summary, checkpoint, files_per_batch=1).awaitTermination()
+        return {tuple(r) for r in H.read_summary(spark, summary).collect()}
+
+    for part in parts:
+        land(part)
+    assert run() == WANT
+    land(parts[-1])  # the last pages land again after a stop
+    assert run() == WANT
