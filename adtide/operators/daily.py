@@ -185,6 +185,13 @@ def platform_usable(L: Landing, platform: str, level: str | None = "default",
                           meta_insights=L.meta_insights if platform == "meta" else None, **limits)
 
 
+def written_once(L: Landing, rows: DataFrame, name: str) -> DataFrame:
+    """A small table that several parts of a plan use, written to the shared folder and read back."""
+    path = run_dir(L.spark, name)
+    rows.write.parquet(path)
+    return L.spark.read.schema(rows.schema).parquet(path)
+
+
 def winning_pulls(L: Landing, platform: str, level: str | None = "default", window: tuple[str, str] | None = None,
                   **limits) -> DataFrame:
     """The newest usable pull per account and day; of the days in ``window`` (inclusive), if given.
@@ -195,10 +202,7 @@ def winning_pulls(L: Landing, platform: str, level: str | None = "default", wind
     days = P.pull_days(platform_usable(L, platform, level, window=window, **limits))
     if window is not None:
         days = days.where(F.col("metric_date").between(*[F.to_date(F.lit(d)) for d in window]))
-    winners = P.newest_pull_per_day(days)
-    path = run_dir(L.spark, "deciding_pulls")
-    winners.write.parquet(path)
-    return L.spark.read.schema(winners.schema).parquet(path).where(F.col("source") == platform)
+    return written_once(L, P.newest_pull_per_day(days), "deciding_pulls").where(F.col("source") == platform)
 
 
 def facts_of(L: Landing, platform: str, pulls: DataFrame) -> DataFrame:

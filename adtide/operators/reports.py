@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtide.functions import keys, media
+from adtide.functions import dates, keys, media
 from adtide.functions.measures import WIDE
 from adtide.operators import daily as D
 from adtide.operators import entities as E
@@ -196,55 +196,108 @@ def _platform_accounts(L: Landing, platform: str) -> DataFrame:
     return D.platform_usable(L, platform, level=None).select("account_id").distinct()
 
 
+#: The URN type that the elements of a pull level are listed by.
+LINKEDIN_LEVELS = {"campaign_group": "sponsoredCampaignGroup", "campaign": "sponsoredCampaign", "creative": "sponsoredCreative"}
+
+
+def level_winners(L: Landing, platform: str, window: tuple[str, str]) -> DataFrame:
+    """Newest usable pull per level, account and day in the window (inclusive)."""
+    days = D.platform_usable(L, platform, None, window=window).select(
+        "level", "account_id", "pull_id", "pulled_at", "conversions_ok",
+        F.explode(dates.window_days(F.col("range_start"), F.col("range_end"))).alias("metric_date"))
+    newest = (days.where(F.col("metric_date").between(*[F.to_date(F.lit(d)) for d in window]))
+              .groupBy("level", "account_id", "metric_date")
+              .agg(F.max_by(F.struct("pull_id", "conversions_ok"), P.newest_key()).alias("w"))
+              .select("level", "account_id", "metric_date", "w.*"))
+    return D.written_once(L, newest, "deciding_pulls")
+
+
+def _meta_level_sums(L: Landing, winners: DataFrame) -> DataFrame:
+    rows = D.meta_row_measures(D.facts_of(L, "meta", winners)).drop("account_id").join(winners, ["pull_id", "metric_date"])
+    level = F.col("level")
+    rows = rows.withColumn("id", F.when(level == "account", "").when(level == "campaign", F.col("campaign_id")).when(level == "adset", F.col("adset_id")))
+    single = D.dedup_numeric(rows.where(F.col("id").isNotNull()), ["level", "account_id", "metric_date", "id"], D.MEASURES)
+    # An account's day is decided by its last row; the rows of a campaign or ad set add up.
+    days = single.groupBy("level", "account_id", "metric_date", "id").agg(
+        *[F.when(level == "account", F.max_by(c, D.row_order())).otherwise(F.sum(c)).alias(c) for c in D.MEASURES])
+    return days.groupBy("level", "account_id", "id").agg(*[F.sum(c).alias(c) for c in D.MEASURES])
+
+
+def _linkedin_level_sums(L: Landing, winners: DataFrame) -> DataFrame:
+    elements = D.linkedin_element_measures(D.facts_of(L, "linkedin", winners), dedup=False)
+    listed = F.filter("pivots", lambda u: media.urn_type(u).isin(*LINKEDIN_LEVELS.values()) & (F.substring_index(u, ":", -1) != ""))
+    # Each element counts once for its account, at place 0, and for every listed entity.
+    every = F.concat(F.array(F.lit("")), F.coalesce(listed, F.array().cast("array<string>")))
+    per_urn = elements.select("pull_id", "page_no", "pos", "metric_date", *D.MEASURES, F.posexplode(every).alias("k", "urn"))
+    kind = F.lit("account")
+    for level, urn_type in LINKEDIN_LEVELS.items():
+        kind = F.when(media.urn_type("urn") == urn_type, level).otherwise(kind)
+    named = per_urn.withColumn("level", F.when(F.col("k") == 0, "account").otherwise(kind)).withColumn("id", F.substring_index("urn", ":", -1))
+    single = D.dedup_numeric(named, ["k", "level", "id"], ["metric_date", *D.MEASURES])
+    days = (single.where(F.col("metric_date").isNotNull()).groupBy("pull_id", "metric_date", "level", "id")
+            .agg(*[F.sum(c).alias(c) for c in D.MEASURES]))
+    granted = F.coalesce(F.col("conversions_ok"), F.lit(False))
+    days = days.join(winners, ["pull_id", "metric_date", "level"])
+    return days.groupBy("level", "account_id", "id").agg(
+        *[F.sum(c).alias(c) for c in D.MEASURES[:3]],
+        *[F.sum(F.when(granted, F.col(c)).otherwise(F.lit(0).cast(WIDE))).alias(c) for c in D.MEASURES[3:]])
+
+
+def level_sums(L: Landing, platform: str, winners: DataFrame) -> DataFrame:
+    """Sums of every account (level ``account``, blank id) and listed entity, from one scan of the platform's facts."""
+    return D.written_once(L, {"meta": _meta_level_sums, "linkedin": _linkedin_level_sums}[platform](L, winners), "level_sums")
+
+
+def _group_counts(L: Landing, sums: DataFrame, winners: DataFrame) -> DataFrame:
+    """Campaign groups that the group report lists per account: its own, or those of its campaigns if none was pulled."""
+    native = winners.where("level = 'campaign_group'").select("account_id").distinct()
+    parents = E.linkedin_campaign_meta(L.listings).select(F.col("campaign_id").alias("id"), F.nullif("campaign_group_id", F.lit("")).alias("parent"))
+    rolled = sums.where("level = 'campaign'").join(native, "account_id", "left_anti").join(parents, "id", "left").select(
+        "account_id", F.coalesce("parent", "id").alias("id")).distinct()
+    own = sums.where("level = 'campaign_group'").select("account_id", "id")
+    return own.unionByName(rolled).groupBy("account_id").agg(F.count("*").alias("entities"))
+
+
+#: Each report's platform and level, and whether its totals are those of the account or of the listed rows.
+REPORTS = {"meta_campaign": ("meta", "campaign", "account"), "meta_adset": ("meta", "adset", "listed"),
+           "linkedin_campaign": ("linkedin", "campaign", "account"), "linkedin_group": ("linkedin", "campaign_group", "account"),
+           "linkedin_creative": ("linkedin", "creative", "listed")}
+
+
 def report_totals(L: Landing, start: str, end: str) -> DataFrame:
-    """The totals block of each report per account with a usable pull of its platform."""
-    reports = {
-        "meta_campaign": ("meta", meta_campaign_report(L, start, end), "account"),
-        "meta_adset": ("meta", meta_adset_report(L, start, end), "listed"),
-        "linkedin_campaign": ("linkedin", linkedin_campaign_report(L, start, end), "account"),
-        "linkedin_group": ("linkedin", linkedin_group_report(L, start, end), "account"),
-        "linkedin_creative": ("linkedin", linkedin_creative_report(L, start, end), "listed"),
-    }
-    accounts = {p: _platform_accounts(L, p) for p in ("meta", "linkedin")}
-    daily = {p: _range_daily_totals(L, p, start, end) for p in ("meta", "linkedin")}
+    """The totals block of each report per account with a usable pull of its platform.
+
+    All reports of a platform share one aggregate of its facts.
+    """
+    winners = {p: level_winners(L, p, (start, end)) for p in ("meta", "linkedin")}
+    sums = {p: level_sums(L, p, w) for p, w in winners.items()}
+    accounts = {p: _platform_accounts(L, p) for p in winners}
     out = None
-    for name, (platform, rows, kind) in reports.items():
-        has_value = "conversion_value" in rows.columns
-        listed = rows.groupBy("account_id").agg(
-            F.count("*").alias("entities"),
-            *[F.sum(c).alias(c) for c in M4],
-            (F.sum("conversion_value") if has_value else F.lit(None)).alias("conversion_value"))
-        base = accounts[platform].join(listed, "account_id", "left")
-        if kind == "account":
-            base = base.drop(*M4, "conversion_value").join(daily[platform], "account_id", "left")
-        value = (F.coalesce(F.col("conversion_value"), F.lit(0)).cast(MONEY)
-                 if name != "linkedin_creative" else F.lit(None).cast(MONEY))
-        t = base.select(F.lit(name).alias("report"), "account_id",
-                        F.coalesce(F.col("entities"), F.lit(0)).cast("bigint").alias("entities"),
-                        *_m4(), value.alias("conversion_value"))
+    for name, (platform, level, kind) in REPORTS.items():
+        listed = sums[platform].where(F.col("level") == level)
+        counts = (_group_counts(L, sums[platform], winners[platform]) if level == "campaign_group"
+                  else listed.groupBy("account_id").agg(F.count("*").alias("entities")))
+        measured = sums[platform].where("level = 'account'") if kind == "account" else listed
+        totals = measured.groupBy("account_id").agg(*[F.sum(c).alias(c) for c in D.MEASURES])
+        value = _money("conversion_value") if name != "linkedin_creative" else F.lit(None).cast(MONEY).alias("conversion_value")
+        t = accounts[platform].join(counts, "account_id", "left").join(totals, "account_id", "left").select(
+            F.lit(name).alias("report"), "account_id", _count("entities"), *_m4(), value)
         out = t if out is None else out.unionByName(t)
     return out
 
 
 def reconcile_report_totals(L: Landing, start: str, end: str) -> DataFrame:
     """Account-level totals against the sum of campaign rows, per platform account."""
-    campaign = {"meta": meta_campaign_report(L, start, end),
-                "linkedin": linkedin_campaign_report(L, start, end)}
     out = None
-    for platform, rows in campaign.items():
-        acc = _platform_accounts(L, platform)
-        d = _range_daily_totals(L, platform, start, end).select(
-            "account_id", F.col("spend").alias("account_spend"), F.col("clicks").alias("account_clicks"))
-        c = rows.groupBy("account_id").agg(F.sum("spend").alias("campaign_spend"),
-                                           F.sum("clicks").alias("campaign_clicks"))
-        j = acc.join(d, "account_id", "left").join(c, "account_id", "left")
-        a_s = F.coalesce(F.col("account_spend"), F.lit(0)).cast(MONEY)
-        c_s = F.coalesce(F.col("campaign_spend"), F.lit(0)).cast(MONEY)
-        t = j.select(F.lit(platform).alias("platform"), "account_id",
-                     a_s.alias("account_spend"), c_s.alias("campaign_spend"),
-                     (a_s - c_s).cast(MONEY).alias("gap"),
-                     F.coalesce(F.col("account_clicks"), F.lit(0)).cast("bigint").alias("account_clicks"),
-                     F.coalesce(F.col("campaign_clicks"), F.lit(0)).cast("bigint").alias("campaign_clicks"))
+    for platform in ("meta", "linkedin"):
+        sums = level_sums(L, platform, level_winners(L, platform, (start, end)))
+        at = lambda level, c: F.sum(F.when(F.col("level") == level, F.col(c)))
+        both = sums.groupBy("account_id").agg(*[at(level, c).alias(f"{level}_{c}") for level in ("account", "campaign") for c in ("spend", "clicks")])
+        j = _platform_accounts(L, platform).join(both, "account_id", "left")
+        t = j.select(F.lit(platform).alias("platform"), "account_id", _money("account_spend"), _money("campaign_spend"),
+                     _count("account_clicks"), _count("campaign_clicks"))
+        t = t.select("platform", "account_id", "account_spend", "campaign_spend",
+                     (F.col("account_spend") - F.col("campaign_spend")).cast(MONEY).alias("gap"), "account_clicks", "campaign_clicks")
         out = t if out is None else out.unionByName(t)
     return out
 

@@ -25,13 +25,20 @@ def _prop_day(events: DataFrame) -> DataFrame:
 
 
 def web_event_counts(events: DataFrame) -> DataFrame:
-    """Events, users and sessions per property, event day and event name."""
+    """Events, users and sessions per property, event day and event name.
+
+    Events are counted per session, then per user, then per name.  Each step is a small
+    aggregation of the one before; two distinct counts in one step would copy every event instead.
+    """
     e = _prop_day(events)
-    session = F.when(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull(),
-                     F.struct("user_pseudo_id", "session_id"))
-    return e.groupBy(F.col("property_id").alias("account_id"), F.col("day").alias("event_date"), "event_name") \
-        .agg(F.count("*").alias("events"), F.count_distinct("user_pseudo_id").alias("users"),
-             F.count_distinct(session).alias("sessions"))
+    name = [F.col("property_id").alias("account_id"), F.col("day").alias("event_date"), "event_name"]
+    sessions = e.groupBy(*name, "user_pseudo_id", "session_id").agg(F.count("*").alias("events"))
+    users = sessions.groupBy("account_id", "event_date", "event_name", "user_pseudo_id").agg(
+        F.sum("events").alias("events"), F.count("session_id").alias("sessions"))
+    known = F.col("user_pseudo_id").isNotNull()
+    return users.groupBy("account_id", "event_date", "event_name").agg(
+        F.sum("events").alias("events"), F.count_if(known).alias("users"),
+        F.coalesce(F.sum(F.when(known, F.col("sessions"))), F.lit(0)).alias("sessions"))
 
 
 def url_parameter(url: Column, name: str) -> Column:

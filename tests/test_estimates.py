@@ -87,3 +87,8 @@ def test_forecast_beats_nothing_on_held_out_days(spark, root):
     assert (j["spend_forecast"] >= 0).all()
     err = (j["spend_forecast"] - j["actual"]).abs().sum()
     assert err < j["actual"].abs().sum()
+
+
+def test_exact_web_counts_do_not_copy_events(spark, root):
+    counts = WEB.web_event_counts(Landing(spark, root).web_events)
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
