@@ -83,10 +83,15 @@ def hashes(codes: np.ndarray, order: int) -> np.ndarray:
 
 
 def fit(rows: list[tuple[str, str]]) -> Models:
-    """Fit a model for each language of (language, text) rows; a fifth of them, chosen by hash, only sets the limits of rejection."""
+    """Fit a model for each language of (language, text) rows; a fifth of them, chosen by hash, only sets the limits of rejection.
+
+    A language whose texts hold no letters says nothing about its words and gets no model.
+    """
     languages = sorted({language for language, _ in rows})
     texts = {l: sorted((t for language, t in rows if language == l), key=lambda t: zlib.crc32(t.encode())) for l in languages}
     codes = {l: characters(" ".join(t[len(t) // 5:]).split())[:2] for l, t in texts.items()}
+    codes = {l: (c, at) for l, (c, at) in codes.items() if (c[at] != 32).any()}
+    languages, texts = list(codes), {l: texts[l] for l in codes}
     alphabet = len(np.unique(np.concatenate([c for c, _ in codes.values()]))) + 1 if codes else 1
     grams = {l: [sequences(c, at, n) for n in range(1, ORDER + 1)] for l, (c, at) in codes.items()}
     keys = [np.unique(np.concatenate([g[n][0][0] for g in grams.values()] or [np.zeros(0, np.uint64)])) for n in range(ORDER)]
@@ -138,6 +143,9 @@ def union_links(grams: dict, keys: list, contexts: list, n: int) -> tuple[np.nda
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted key, and whether it is there."""
+    if not len(sorted_keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
     place = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
     return place, sorted_keys[place] == wanted
 
@@ -202,9 +210,10 @@ def mostly_unlike(models: Models, texts: pa.Array) -> np.ndarray:
 def judge(models: Models, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's language, the score of it (0 to 1), and whether it is rejected."""
     names = np.array([*models.languages, UNKNOWN], object)
-    if not models.languages:
-        return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.ones(len(texts), bool)
     entropy, count = cross_entropy(models, texts)
+    if not models.languages:
+        # Nothing tells languages apart, so only texts without letters can be rejected.
+        return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), count == 0
     best, low = entropy.argmin(1), entropy.min(1)
     score = 1 / np.exp((low[:, None] - entropy) * np.minimum(count, SURE_CHARS)[:, None]).sum(1)
     odd = unlike(models, entropy, count)

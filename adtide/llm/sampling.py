@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 #: Of longer documents only passages are learned from, so that a sample's bytes are bounded.
 MOST_CHARS = 20_000
 PASSAGES = 10
+#: More values than this are no labels of a classifier.
+MOST_LABELS = 100
 
 
 def excerpt(text: str, doc_id: str) -> Column:
@@ -23,12 +25,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     """About ``size`` (text, label) rows of each label value, and never over a few more.
 
     Documents are chosen by the hash of id and text, so reruns agree.  Null labels and texts and labels
-    of unknown documents are left out; a document with several labels counts once for each.
+    of unknown documents are left out; a document with several labels counts once for each.  A column of more
+    than ``MOST_LABELS`` values is an error.
     """
     marks = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
     share = marks.groupBy("label").agg((F.lit(float(size)) / F.count("*")).alias("share"))
+    if share.limit(MOST_LABELS + 1).count() > MOST_LABELS:
+        raise ValueError(f"column {label} holds over {MOST_LABELS} values")
     draw = F.pmod(F.xxhash64(F.lit(label), "_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = marks.join(F.broadcast(share.limit(100)), "label").where(draw < F.col("share")).select("_id", "label")
+    chosen = marks.join(F.broadcast(share), "label").where(draw < F.col("share")).select("_id", "label")
     rows = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     found = rows.join(F.broadcast(chosen), rows.doc_id == F.col("_id")).select(excerpt("text", "_id").alias("text"), "label")
     return sorted((r.text, r.label) for r in found.collect())

@@ -57,13 +57,16 @@ def chance(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: list[tuple[str, int]]) -> Grader:
-    """Fit weights and thresholds on (text, toxic) rows."""
+    """Fit weights and thresholds on (text, toxic) rows; if no word tells toxic texts apart, none will be graded as toxic."""
     toxic = np.array([y for _, y in rows], int)
+    unable = Grader(np.zeros(0, np.uint64), np.zeros(0), np.full(2, 30.0))
     if not len(rows) or toxic.min() == toxic.max():
-        return Grader(np.zeros(0, np.uint64), np.zeros(0), np.full(2, 30.0))
+        return unable
     text, h = distinct_words(pa.array([t for t, _ in rows]))
     keys, column, count = np.unique(h, return_inverse=True, return_counts=True)
     common = count >= max(2, LEAST_SHARE * (toxic > 0).sum())
+    if not common.any():
+        return unable
     text, column, keys = text[common[column]], (np.cumsum(common) - 1)[column[common[column]]], keys[common]
     inside = np.bincount(column, toxic[text] > 0, len(keys))
     outside = np.bincount(column, toxic[text] == 0, len(keys))
@@ -75,6 +78,8 @@ def fit(rows: list[tuple[str, int]]) -> Grader:
     weights, thresholds = regress(text, column, above, len(keys), PENALTY)
     # The penalty also shrinks the weights it keeps, so these are fitted again almost without it.
     kept = np.flatnonzero(weights > 0)
+    if not len(kept):
+        return unable
     inside = np.isin(column, kept)
     weights, thresholds = regress(text[inside], np.searchsorted(kept, column[inside]), above, len(kept), PENALTY / 20)
     return Grader(keys[kept], weights, thresholds)

@@ -115,6 +115,14 @@ def test_languages_of_long_texts_only_are_learned(spark, documents, rows):
     assert (language.judge(models, pa.array(german))[0] == "de").all()
 
 
+def test_languages_known_only_from_texts_without_letters_get_no_model():
+    texts = pa.array(["hello world", "123", None])
+    for labelled in ([("en", ""), ("en", "123")], [("en", "1 2 3")] * 9 + [("de", "hallo welt, wie geht es dir")] * 9, []):
+        found, _, rejected = language.judge(language.fit(labelled), texts)
+        assert "en" not in found and rejected.tolist()[1:] == [True, True]
+        assert labelled and "de" in dict(labelled) or not rejected[0]
+
+
 def test_one_odd_text_does_not_switch_rejection_off(rows):
     german, english = ([r[1] for r in rows[:160] if r[2] == l] for l in ("de", "en"))
     german = [t for t in german if len(t) > 100]
