@@ -2,13 +2,14 @@
 
 Texts become templates: numbers, units after numbers and names inside sentences are replaced by typed slots;
 other words are kept in lower case without punctuation.  Windows of WINDOW template words are
-joined by hash.  A window with more than MOST_SLOTS slots says too little as a template, so it must keep its words; so must
-an item shorter than a window, which is one window of its own length.  A document holds an item if at least SHARE of the item's windows occur in it, and if each slot
-value of the item always stands for one value of the document, and the other way round.  An item's first word may be plain
-or a slot in the document, as that depends on what stands before it there.
-
-Texts without words match nothing.  An item
-id that is null or repeated stands for each of its texts' windows together.
+joined by hash.  A window with more than MOST_SLOTS slots says too little as a template, so it must keep its words, unless the
+item has no other window: then templates of at least LEAST_PLAIN kept words are looked for too, as in "What is 12 + 7 * 3?".  An item
+shorter than a window is one window of its own length; it must keep its words if it has under LEAST_SHORT words.  A document holds an item
+if at least SHARE of the item's windows occur in it, and if each slot value of the item always stands for one value of the document; two
+values may become the same one.  An item's first word may be plain or a slot in the document, as that depends on what stands before it there.
+
+Texts without words match nothing.  An item or document
+id that is null or repeated stands for the windows of all its texts together.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ WINDOW = 5
 SHARE = 0.8
 #: A window of more slots than this says too little to be looked for with other values.
 MOST_SLOTS = 2
+#: Kept words that a template needs if its item has no window of few slots, and words that a short item needs to be a template.
+LEAST_PLAIN = 2
+LEAST_SHORT = 4
 #: Added to the length of windows that must keep their words, so that their hashes differ from those of templates.
 EXACT = 16
 #: Slots of a window hash in the filter that documents are held against before the join.
@@ -35,9 +39,21 @@ UNITS = ("mm cm m km in ft yd mi inches feet yards miles meters metres kilometer
          "dollars euros cents percent degrees kmh mph w kw v hz").split()
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 
+#: Whether the character of each code point up to U+FFFF is a capital letter.
+CAPITAL = np.array([chr(i).isupper() for i in range(1 << 16)])
+
 SCHEMA = "id long, place int, window long, slots array<long>"
 
 
+def capitals(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the UTF-8 character at each place is a capital letter, and the place of the next one."""
+    byte = lambda i: data[np.minimum(at + i, len(data) - 1)].astype(np.uint32)
+    head = byte(0)
+    two, three = (head & 31) << 6 | byte(1) & 63, (head & 15) << 12 | (byte(1) & 63) << 6 | byte(2) & 63
+    size = np.select([head < 0x80, head < 0xE0, head < 0xF0], [1, 2, 3], 4)
+    return CAPITAL[np.select([size == 1, size == 2, size == 3], [head, two, three], 0)], at + size
+
+
 def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template word hashes of all texts, the hash of each slot's value (0: no slot), and each text's first word."""
     raw = words(texts, lower=False)
@@ -46,7 +62,7 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lower = inner.data.copy()
     lower[:] = LOWER[lower]
     value = hash_spans(lower, inner.start, inner.end)
-    head, second = inner.data[inner.start], inner.data[np.minimum(inner.start + 1, np.maximum(inner.end - 1, 0))]
+    head = inner.data[inner.start]
     number = solid & (head >= 48) & (head <= 57)
     before = np.zeros(len(value), bool)
     before[1:] = number[:-1]
@@ -56,7 +72,8 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     last = raw.data[raw.end[:-1] - 1] if len(value) else raw.data[:0]
     opened[1:] = np.isin(last, list(b".!?:")) | np.isin(raw.data[raw.end[:-1]], list(b"\n\r"))
     opened[raw.first[:-1][raw.first[:-1] < len(value)]] = True
-    name = solid & ~opened & (head >= 65) & (head <= 90) & ((second < 65) | (second > 90))
+    capital, after = capitals(inner.data, inner.start)
+    name = solid & ~opened & capital & ~((after < inner.end) & capitals(inner.data, after)[0])
     kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
     keep = solid
     first = np.concatenate([[0], np.cumsum(keep)])[raw.first]
@@ -89,13 +106,18 @@ def values_at(values: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
 
 
 def item_windows(texts: pa.Array) -> list[tuple[np.ndarray, ...]]:
-    """Parts of (text number, place, hash, slot values, length of a window that must keep its words or 0)."""
+    """Parts of (text number, place, hash, slot values, kind of window).
+
+    The kind is 0 for templates, the length of a window that must keep its words, or minus the length of a shorter template.
+    """
     shape, slots, first = template(texts)
     value, size = np.where(slots > 0, slots, shape), np.diff(first)
     text = np.repeat(np.arange(len(texts)), size)
     part = lambda start, h, length, exact: (text[start], start - first[text[start]], h, values_at(slots, start, length), np.full(len(start), exact))
     start, h = runs(shape, first, WINDOW, WINDOW)
-    plain = (values_at(slots, start, WINDOW) != 0).sum(1) <= MOST_SLOTS
+    filled = (values_at(slots, start, WINDOW) != 0).sum(1)
+    usable = np.bincount(text[start], filled <= MOST_SLOTS, len(texts)) > 0
+    plain = np.where(usable[text[start]], filled <= MOST_SLOTS, filled <= WINDOW - LEAST_PLAIN)
     parts = [part(start[plain], h[plain], WINDOW, 0)]
     # Inside a sentence an item's first word looks like a name, and after a number it may look like a unit ("12) In ...").
     opens = plain & (start == first[text[start]]) & (slots[start] == 0)
@@ -106,18 +128,22 @@ def item_windows(texts: pa.Array) -> list[tuple[np.ndarray, ...]]:
         parts.append((text[start[fits]], np.zeros(fits.sum(), int), h[fits], values_at(filled, start[fits], WINDOW), np.zeros(fits.sum(), int)))
     for length in range(1, WINDOW + 1):
         start, h = runs(value, first, length, EXACT + length)
-        own = ~plain if length == WINDOW else size[text[start]] == length
+        own = ~(plain & usable[text[start]]) if length == WINDOW else size[text[start]] == length
         parts.append(part(start[own], h[own], length, length))
+        if LEAST_SHORT <= length < WINDOW:
+            h = runs(shape, first, length, length)[1]
+            own &= (values_at(slots, start, length) != 0).sum(1) <= length - LEAST_PLAIN
+            parts.append(part(start[own], h[own], length, -length))
     return parts
 
 
-def text_windows(texts: pa.Array, lengths: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text number, place, hash and slot values of all windows: as templates, then with their words for each of ``lengths``."""
+def text_windows(texts: pa.Array, kinds: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text number, place, hash and slot values of all windows: as templates, then for each other kind of window in ``kinds``."""
     shape, slots, first = template(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     value = np.where(slots > 0, slots, shape)
-    for length, exact in [(WINDOW, False), *((n, True) for n in lengths)]:
-        start, h = runs(value if exact else shape, first, length, EXACT + length if exact else WINDOW)
+    for length, exact in [(WINDOW, False), *((abs(n), n > 0) for n in kinds)]:
+        start, h = runs(value if exact else shape, first, length, EXACT + length if exact else length)
         yield text, first, start, h, value if exact else slots, length
 
 
@@ -136,13 +162,13 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return benchmark.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(run, f"{SCHEMA}, exact int")
 
 
-def document_windows(documents: DataFrame, known: np.ndarray, lengths: list[int]) -> DataFrame:
+def document_windows(documents: DataFrame, known: np.ndarray, kinds: list[int]) -> DataFrame:
     """The windows of all documents whose hash is in the filter ``known``."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            for text, first, start, h, values, length in text_windows(batch.column("text"), lengths):
+            for text, first, start, h, values, length in text_windows(batch.column("text"), kinds):
                 hit = np.flatnonzero(shared.value[h % np.uint64(FILTER_SIZE)])
                 start, h = start[hit], h[hit]
                 yield record_batch(batch.column("id"), text[start], start - first[text[start]], h, values_at(values, start, length))
@@ -155,18 +181,18 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = SHAR
     items = benchmark_windows(benchmark).select(
         F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "exact")
     # Windows that must keep their words are missing from a copy with other values, so the others also count by themselves.
-    free_place = F.when(F.col("exact") == 0, F.col("item_place"))
+    free_place = F.when(F.col("exact") <= 0, F.col("item_place"))
     size = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"), F.countDistinct(free_place).alias("n_free"))
     # The filter has a fixed size, whatever the size of the benchmark; a fuller one only lets more windows into the join.
     known = np.zeros(FILTER_SIZE, bool)
     marks = items.select(F.expr(f"cast(window & {FILTER_SIZE - 1} as int)").alias("mark"), "exact").distinct().toArrow()
     known[np.asarray(marks.column("mark"), dtype=np.int64)] = True
-    lengths = sorted(set(marks.column("exact").to_pylist()) - {0})
-    found = document_windows(documents, known, lengths).join(items, "window")
+    kinds = sorted(set(marks.column("exact").to_pylist()) - {0})
+    found = document_windows(documents, known, kinds).join(items, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
     passages = found.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.collect_set(free_place).alias("free"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    consistent = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
+    consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
     count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
     matched = passages.where(consistent).groupBy("doc_id", "item_id").agg(
         count("places").alias("matched"), count("free").alias("matched_free"),

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.llm.words import chunks, words
@@ -63,14 +63,22 @@ def text_fingerprints(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarr
     return result
 
 
+MARKED = "doc_id long, row long, fingerprint long"
+
+
+def row_key() -> Column:
+    """A number for a row of documents, by its id and text: ids may be null or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every whole text."""
+    """doc_id, row_key and fingerprint (the 64 bits as a signed long) of every whole text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, size=2 << 20):
             values = text_fingerprints(batch.column("text"), shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(values)], ["doc_id", "row", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), "text").mapInArrow(run, MARKED)
 
 
 def forest(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -153,21 +161,30 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
         hung.select(F.col("x.b").alias("a"), F.col("x.low").alias("b")).where("a <> b").distinct().write.parquet(f"{path}/{step}")
 
 
-def near_copy_groups(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Each document's fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id it reaches."""
+def marked_groups(spark: SparkSession, documents: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """doc_id, row, fingerprint, the root of its group and component_id, the smallest doc_id in the group."""
     path = run_dir(spark, "fingerprints")
     fingerprints(documents, shingle).write.parquet(path)
-    marked = spark.read.schema("doc_id long, fingerprint long").parquet(path)
+    marked = spark.read.schema(MARKED).parquet(path)
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     roots = connected(spark, near_links(distinct.select("fingerprint"), radius))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked.join(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def near_copy_groups(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """Each document's fingerprint (16 hexadecimal digits) and component_id, the smallest doc_id it reaches."""
+    return marked_groups(spark, documents, shingle, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_copies(spark: SparkSession, documents: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One document of each group: the one whose id names the group, and only once if the row is repeated."""
-    kept = near_copy_groups(spark, documents, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept").dropDuplicates(["doc_id", "text"])
+    """One row of each group: that of the smallest id, null only if there is no other.
+
+    Rows are told apart by id and text, so neither a null nor a repeated id keeps a copy or drops another text.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row"))["row"]
+    kept = marked_groups(spark, documents, shingle, radius).groupBy("root").agg(first.alias("_kept")).select("_kept")
+    # Only equal rows can share a key, and they lie together after the join.
+    return documents.join(kept.hint("shuffle_hash"), row_key() == F.col("_kept")).dropDuplicates(["_kept"]).drop("_kept")

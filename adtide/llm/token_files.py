@@ -226,7 +226,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
         if doc_ids:
             yield _batch(segment_row(number, doc_ids, np.concatenate(ids), np.concatenate(lengths)))
 
-    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id")
+    ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(segments, FILE_SCHEMA).write.option("compression", "uncompressed").parquet(path)
 
 

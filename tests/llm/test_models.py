@@ -110,11 +110,20 @@ def test_toxic_words_of_few_documents_are_learned(rows):
     assert (above[:, 0] > 0.5).all()
 
 
+def test_texts_without_telling_words_grade_nothing_as_toxic(rows):
+    texts = [r[1] for r in rows[:60]]
+    for labelled in ([(t, i % 2) for i in range(2) for t in texts], [(f"w{i}", i % 2) for i in range(40)], [("", 1), (None, 0)]):
+        grader = toxicity.fit(labelled)
+        assert (toxicity.grade_texts(grader, pa.array(texts)) < 0.5).all()
+
+
 def test_samples_are_bounded_and_repeatable(spark, documents):
     labels = spark.createDataFrame([(i, i % 2, "x") for i in range(160)] + [(None, 1, "x"), (3, None, "x"), (999, 1, "x")], "doc_id long, good int, text string")
     found = sampling.labelled_sample(documents, labels, "good", 20)
     assert found == sampling.labelled_sample(documents, labels, "good", 20) and 0 < len(found) < 80
     assert sampling.labelled_sample(documents, labels.limit(0), "good", 20) == []
+    with pytest.raises(ValueError, match="over 100 values"):
+        sampling.labelled_sample(documents, labels, "doc_id", 20)
 
 
 def test_labels_of_long_documents_are_learned(spark, rows, documents):
@@ -148,7 +157,17 @@ def test_short_items_and_items_of_numbers_and_names_are_found(spark):
              6: items[4].replace("1 2 3 4 5 6", "9 8 7 6 5 4")}
     table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
     got = {(r.doc_id, r.item_id, r.changed) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
-    assert got == {(1, 1, False), (3, 2, False), (4, 3, False), (6, 4, True)}
+    # In 2 another sum is asked for in the same words.
+    assert got == {(1, 1, False), (2, 1, True), (3, 2, False), (4, 3, False), (6, 4, True)}
+
+
+def test_other_values_may_be_equal_or_begin_with_any_capital(spark):
+    items = {1: "A baker sells 12 loaves and 7 cakes to Anna every day", 2: "What is 12 + 7?", 3: "Born in 1990"}
+    texts = {1: "A baker sells 5 loaves and 5 cakes to Élodie every day", 2: "A baker sells 5 loaves and 5 cakes to Ωmega every day", 3: "So what is 3 + 4?",
+             4: "She was born in 1985", 5: "She was born in 1990", 6: "Today 5 loaves and 5 cakes were sold to Élodie by a baker"}
+    table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert got == {(1, 1), (2, 1), (3, 2), (5, 3)}
 
 
 def test_items_quoted_inside_a_line_are_found(spark):
