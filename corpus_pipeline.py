@@ -6,6 +6,7 @@ Each stage reads what the one before it wrote, so a stopped run loses one stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtide.llm import decontamination, language, mixing, near_copies, token_files
 from adtide.llm.jobs import table, tokenizer_path
@@ -13,7 +14,7 @@ from adtide.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones show."""
+    """Drop documents without letters or in no language that the labelled ones show; without labels all with letters stay."""
     return language.with_known_language(spark, docs, language.fit(language.sample(docs)))
 
 
@@ -23,9 +24,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark question."""
-    leaks = decontamination.contaminated(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark question; ids may be null or repeated, so rows are told apart by id and text."""
+    rows = docs.select(near_copies.row_key().alias("doc_id"), "text")
+    leaks = decontamination.contaminated(rows, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, near_copies.row_key() == F.col("_leak"), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
