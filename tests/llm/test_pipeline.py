@@ -21,3 +21,23 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, documents, tmp_pat
     assert kept["near_copies"] - kept["benchmark"] == {500}
     assert kept["mixing"] == kept["token_ids"] <= kept["benchmark"]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_stages_choose_rows_not_ids(spark, tmp_path):
+    """Null and repeated ids: copies and leaks go, other texts with the same id stay."""
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(3, text("long")), (5, text("long")), (5, text("clean")), (None, text("long")), (None, text("other")), (None, text("leak")), (7, text("leak") + " end"), (7, text("seven"))]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, text("leak", 50))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    stages = dict(corpus_pipeline.STAGES)
+    single = stages["near_copies"](spark, docs.union(docs), str(tmp_path))
+    kept = lambda df: sorted(((r.doc_id, r.text.split()[0]) for r in df.collect()), key=repr)
+    assert [k for k in kept(single) if k[1] != "leak0"] == [(3, "long0"), (5, "clean0"), (7, "seven0"), (None, "other0")]
+    assert kept(stages["benchmark"](spark, docs, str(tmp_path))) == [(3, "long0"), (5, "clean0"), (5, "long0"), (7, "seven0"), (None, "long0"), (None, "other0")]
+    assert stages["language"](spark, docs, str(tmp_path)).count() == len(rows)
+
+
+def test_empty_documents(spark, no_documents, tmp_path):
+    no_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "some text")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
