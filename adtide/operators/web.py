@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtide.functions import dates, keys
-from adtide.operators.daily import WEB_CONVERSION_EVENTS
+from adtide.operators.daily import WEB_CONVERSION_EVENTS, WEB_PAGE_VIEW_EVENT
 
 # log2 of the sketch size of the mergeable distinct-user sketches: about 0.8% standard error
 # at large counts, while small counts stay exact (the sketch keeps hash coupons until full).
@@ -49,18 +49,38 @@ def url_parameter(url: Column, name: str) -> Column:
     return F.coalesce(F.substr(first, F.lit(len(name) + 2)), F.lit(""))
 
 
+def _first_event(time: Column, url: Column) -> Column:
+    """The earliest event's time and URL; events without a time or URL begin a session only if no other does."""
+    return F.min(F.struct(time.isNull().alias("timeless"), time, url.isNull().alias("blank"), url))
+
+
 def web_campaign_attribution(events: DataFrame) -> DataFrame:
     """Sessions and their conversions by the campaign tags of the URL on which each session began."""
     time, url = F.col("event_timestamp"), F.col("page_location")
     known = events.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
-    # Events without a time or URL begin a session only if no other does.
-    landing = F.min(F.struct(time.isNull().alias("timeless"), time, url.isNull().alias("blank"), url))
+    landing = _first_event(time, url)
     sessions = known.groupBy(keys.property_id("account_id").alias("account_id"), "user_pseudo_id", "session_id").agg(
         landing["page_location"].alias("url"), F.count_if(F.col("event_name").isin(*WEB_CONVERSION_EVENTS)).alias("conversions"))
     tags = [url_parameter(F.col("url"), tag).alias(tag) for tag in ("utm_source", "utm_medium", "utm_campaign")]
     return sessions.groupBy("account_id", *tags).agg(F.count("*").alias("sessions"), F.sum("conversions").alias("conversions"))
 
 
+def web_sessions(events: DataFrame) -> DataFrame:
+    """One row per session: when and where it began and ended, and what happened in it.
+
+    A session is one property, user and session number over all days and shards.  Every column is
+    a running minimum, maximum or count, so events are combined before they are shuffled.
+    """
+    time, url, name = F.col("event_timestamp"), F.col("page_location"), F.col("event_name")
+    known = events.where(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
+    return known.groupBy(keys.property_id("account_id").alias("account_id"), "user_pseudo_id", "session_id").agg(
+        F.timestamp_micros(F.min(time)).alias("started_at"), F.timestamp_micros(F.max(time)).alias("ended_at"),
+        _first_event(time, url)["page_location"].alias("landing_page"), F.max(F.struct(time, url))["page_location"].alias("exit_page"),
+        F.count("*").alias("events"), F.count_if(name == WEB_PAGE_VIEW_EVENT).alias("page_views"),
+        F.count_if(name.isin(*WEB_CONVERSION_EVENTS)).alias("conversions"),
+        F.coalesce(F.sum("engagement_time_msec"), F.lit(0)).alias("engagement_msec"))
+
+
 def web_data_quality(events: DataFrame) -> DataFrame:
     """Per property and event day: rows, exact duplicates, late arrivals, missing ids."""
     cols = events.columns
@@ -134,6 +154,16 @@ SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id
 FROM d GROUP BY 1, 2
 """
 
+WEB_SESSIONS_SQL = """
+SELECT regexp_replace(account_id, '^(analytics_|properties/)', '') AS account_id, user_pseudo_id, session_id,
+       make_timestamp(min(event_timestamp)) AS started_at, make_timestamp(max(event_timestamp)) AS ended_at,
+       arg_min(page_location, (event_timestamp, page_location)) AS landing_page,
+       arg_max(page_location, (event_timestamp, page_location)) AS exit_page, count(*) AS events,
+       count(*) FILTER (event_name = 'page_view') AS page_views,
+       count(*) FILTER (event_name IN ('purchase', 'generate_lead', 'sign_up', 'form_submit')) AS conversions,
+       coalesce(sum(engagement_time_msec), 0)::BIGINT AS engagement_msec
+FROM web_events WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL GROUP BY 1, 2, 3
+"""
 
 
 def _resolve_property_targets_sql() -> str:

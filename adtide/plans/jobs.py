@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adtide.functions import dates, keys
+from adtide.operators import accounts as AC
 from adtide.operators import analytics as AN
 from adtide.operators import campaigns as C
 from adtide.operators import coverage as CO
 from adtide.operators import daily as D
 from adtide.operators import entities as E
 from adtide.operators import linkedin_listing as LL
+from adtide.operators import lookups as LU
 from adtide.operators import media as ME
 from adtide.operators import pulls as P
 from adtide.operators import reports as R
@@ -48,7 +50,8 @@ def last_days(n: int, as_of: str = AS_OF) -> tuple[str, str]:
 
 
 LOOKBACK_180 = last_days(180)
-WEB_WINDOW = last_days(30)
+LAST_30_DAYS = last_days(30)
+WEB_WINDOW = LAST_30_DAYS
 WEB_SYNCED_AT = "2026-01-01T00:00:00Z"
 MERGE_CUTOFF = "2025-10-01T00:00:00Z"
 
@@ -425,6 +428,11 @@ def web_campaign_attribution(spark, root):
     return WEB.web_campaign_attribution(_L(spark, root).web_events)
 
 
+def web_sessions(spark, root):
+    """Write the sessions table of the event export and return it."""
+    return _stage(spark, WEB.web_sessions(_L(spark, root).web_events), "web_sessions")
+
+
 def web_data_quality(spark, root):
     return WEB.web_data_quality(_L(spark, root).web_events)
 
@@ -456,6 +464,19 @@ def linkedin_accounts(spark, root):
     return E.linkedin_accounts(_L(spark, root).listings)
 
 
+def account_directory(spark, root, window=LAST_30_DAYS):
+    """All known ad accounts with their clients and recent spend: shows accounts nobody syncs and wrong registrations."""
+    L = _L(spark, root)
+    registered = REG.client_accounts(REG.load_sync_clients(L.registry_entries))
+    return AC.account_directory(AC.account_names(L.listings), registered, P.canonicalize_keys(L.pulls).where("valid"),
+                                D.paid_daily(L, window=window))
+
+
+def missing_lookups(spark, root, window=LOOKBACK_180):
+    """Accounts, campaigns, groups, posts, videos and images whose details must still be fetched."""
+    return LU.missing_lookups(_L(spark, root), *window)
+
+
 def linkedin_hierarchy(spark, root):
     L = _L(spark, root)
     return E.linkedin_hierarchy(L.linkedin_creatives, L.listings)
@@ -569,6 +590,14 @@ def client_daily_blend(spark, root, window=MONTH):
     return AN.client_daily_blend(REG.load_sync_clients(L.registry_entries), D.paid_daily(L, window=window), *window)
 
 
+def client_monthly_report(spark, root):
+    """Monthly statement per client, currency and platform over all stored days."""
+    L = _L(spark, root)
+    registered = REG.client_accounts(REG.load_sync_clients(L.registry_entries))
+    daily = D.paid_daily(L, accounts=registered.select("source", "account_id").distinct())
+    return AC.monthly_statement(registered, AC.account_names(L.listings), daily)
+
+
 def client_platform_totals(spark, root, window=QUARTER):
     L = _L(spark, root)
     return AN.client_platform_totals(REG.load_sync_clients(L.registry_entries), D.paid_daily(L, window=window), *window)
