@@ -18,24 +18,29 @@ from adtide.schemas import MEASURES, MONEY
 from adtide.sources.tables import Landing
 
 
-def _named_days(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """Sums of a campaign's rows per deciding pull and day, with the day's last non-empty name."""
-    rows = rows.where(F.trim("campaign_id") != "")
-    single = D.dedup_numeric(rows, ["metric_date", "campaign_id"], ["campaign_name", *MEASURES])
-    name = R.last_non_empty("campaign_name", D.row_order()).alias("campaign_name")
-    days = single.groupBy("pull_id", "metric_date", "campaign_id").agg(name, *[F.sum(c).alias(c) for c in MEASURES])
+def entity_days(rows: DataFrame, winners: DataFrame, entity: str = "campaign", last: tuple[str, ...] = ()) -> DataFrame:
+    """Sums of an entity's rows per deciding pull and day, with the day's last non-empty name.
+
+    Columns in ``last`` keep the value of the day's last row.
+    """
+    key, name = f"{entity}_id", f"{entity}_name"
+    rows = rows.where(keys.strip(key) != "")
+    single = D.dedup_numeric(rows, ["metric_date", key], [*last, name, *MEASURES])
+    days = single.groupBy("pull_id", "metric_date", key).agg(
+        R.last_non_empty(name, D.row_order()).alias(name), *[F.max_by(c, D.row_order()).alias(c) for c in last],
+        *[F.sum(c).alias(c) for c in MEASURES])
     return days.join(winners, ["pull_id", "metric_date"])
 
 
-def campaign_days(L: Landing, window: tuple[str, str] | None = None) -> DataFrame:
-    """One row per campaign and day of the three ad platforms, with exact sums."""
-    google, meta = D.winning_pulls(L, "google", window=window), D.winning_pulls(L, "meta", "campaign", window)
+def campaign_days(L: Landing, window: tuple[str, str] | None = None, **limits) -> DataFrame:
+    """One row per campaign and day of the three ad platforms, with exact sums; ``limits`` as in ``usable_pulls``."""
+    google, meta = D.winning_pulls(L, "google", window=window, **limits), D.winning_pulls(L, "meta", "campaign", window, **limits)
     micros = F.col("cost_micros").cast("decimal(38,0)") / F.lit(1_000_000)
-    linkedin = R.linkedin_entity_days(L, "campaign", "sponsoredCampaign", window).withColumnRenamed("id", "campaign_id")
+    linkedin = R.linkedin_entity_days(L, "campaign", "sponsoredCampaign", window, **limits).withColumnRenamed("id", "campaign_id")
     names = E.campaign_context(L.listings).select("campaign_id", "campaign_name")
     found = {
-        "google": _named_days(D.google_values(D.facts_of(L, "google", google)).withColumn("spend", micros), google),
-        "meta": _named_days(D.meta_row_measures(D.facts_of(L, "meta", meta)).drop("account_id"), meta),
+        "google": entity_days(D.google_values(D.facts_of(L, "google", google)).withColumn("spend", micros), google),
+        "meta": entity_days(D.meta_row_measures(D.facts_of(L, "meta", meta)).drop("account_id"), meta),
         "linkedin": linkedin.join(names, "campaign_id", "left"),
     }
     out = None

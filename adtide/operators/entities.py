@@ -136,6 +136,14 @@ def latest_creatives(creatives: DataFrame) -> DataFrame:
             .select("creative_id", "c.*"))
 
 
+def creative_names(creatives: DataFrame) -> DataFrame:
+    """Name, status and campaign of every creative, blank if unknown; one without a name shows its status."""
+    name, intended, status = (F.when(F.col(c) != "", F.col(c)) for c in ("name", "intendedStatus", "status"))
+    return latest_creatives(creatives).select(
+        "creative_id", F.coalesce(name, intended, F.lit("")).alias("name"), F.coalesce(intended, status, F.lit("")).alias("status"),
+        _blank(keys.urn_tail("campaign")).alias("campaign_id"))
+
+
 def linkedin_hierarchy(creatives: DataFrame, listings: DataFrame) -> DataFrame:
     """Every creative with its campaign and campaign group; misses keep the row blank."""
     cr = latest_creatives(creatives).select(

@@ -97,13 +97,13 @@ def linkedin_entity_rows(L: Landing, level: str, urn_type: str, start: str, end:
     return days.groupBy("account_id", "id").agg(*[F.sum(c).alias(c) for c in D.MEASURES])
 
 
-def linkedin_entity_days(L: Landing, level: str, urn_type: str, window: tuple[str, str] | None = None) -> DataFrame:
+def linkedin_entity_days(L: Landing, level: str, urn_type: str, window: tuple[str, str] | None = None, **limits) -> DataFrame:
     """Per (account, entity, day): summed measures of the winning pull's elements.
 
     An element counts in full for every pivot URN of exactly the wanted type with a
-    non-empty id.  Conversions count only from pulls that were granted them.
+    non-empty id.  Conversions count only from pulls that were granted them.  ``limits`` as in ``usable_pulls``.
     """
-    winners = D.winning_pulls(L, "linkedin", level, window)
+    winners = D.winning_pulls(L, "linkedin", level, window, **limits)
     el = D.linkedin_element_measures(D.facts_of(L, "linkedin", winners), dedup=False)
     wanted = F.filter("pivots", lambda u: (media.urn_type(u) == urn_type)
                       & (F.substring_index(u, ":", -1) != ""))
@@ -164,13 +164,7 @@ def linkedin_group_report(L: Landing, start: str, end: str) -> DataFrame:
 
 def linkedin_creative_report(L: Landing, start: str, end: str, campaign_id: str | None = None) -> DataFrame:
     rows = linkedin_entity_rows(L, "creative", "sponsoredCreative", start, end)
-    cr = E.latest_creatives(L.linkedin_creatives).select(
-        F.col("creative_id").alias("id"),
-        F.coalesce(F.when(F.col("name") != "", F.col("name")),
-                   F.when(F.col("intendedStatus") != "", F.col("intendedStatus")), F.lit("")).alias("name"),
-        F.coalesce(F.when(F.col("intendedStatus") != "", F.col("intendedStatus")),
-                   F.when(F.col("status") != "", F.col("status")), F.lit("")).alias("status"),
-        keys.null_to_blank(keys.urn_tail("campaign")).alias("campaign_id"))
+    cr = E.creative_names(L.linkedin_creatives).withColumnRenamed("creative_id", "id")
     ctx = E.campaign_context(L.listings)
     j = rows.join(cr, "id", "left").join(ctx, "campaign_id", "left")
     b = keys.null_to_blank

@@ -20,6 +20,7 @@ from adtide.operators import analytics as AN
 from adtide.operators import campaigns as C
 from adtide.operators import coverage as CO
 from adtide.operators import daily as D
+from adtide.operators import dashboards as DB
 from adtide.operators import entities as E
 from adtide.operators import linkedin_listing as LL
 from adtide.operators import lookups as LU
@@ -590,6 +591,20 @@ def client_daily_blend(spark, root, window=MONTH):
     return AN.client_daily_blend(REG.load_sync_clients(L.registry_entries), D.paid_daily(L, window=window), *window)
 
 
+def client_dashboard_daily(spark, root):
+    """Write the daily dashboard rows of every client, apart from other clients' rows, and read them back."""
+    L = _L(spark, root)
+    run = run_dir(spark, "client_dashboard")
+    path, spec = f"{run}/client_dashboard_daily", W.CLIENT_DASHBOARD_TABLE
+    clients = REG.load_sync_clients(L.registry_entries)
+    owners = REG.client_accounts(clients).join(clients.select("client_key", "project"), "client_key")
+    rows = DB.client_days(L, owners).withColumn("client", F.col("client_key"))
+    rows.select(*spec.schema.names).write.parquet(f"{run}/rows")
+    W.ensure_table(spark, path, spec)
+    W.replace_dates(spark, path, f"{run}/rows", spec)
+    return W.read_stored(spark, path, spec).select(*spec.key, "name", "campaign_id", *MEASURES)
+
+
 def client_monthly_report(spark, root):
     """Monthly statement per client, currency and platform over all stored days."""
     L = _L(spark, root)

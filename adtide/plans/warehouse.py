@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtide.schemas import ACCOUNT_DAILY, CAMPAIGN_DAILY, METRICS_COLUMNS, METRICS_DAILY
+from adtide.schemas import ACCOUNT_DAILY, CAMPAIGN_DAILY, MEASURES, METRICS_COLUMNS, METRICS_DAILY
 
 # Rows that one writer puts in a date's file at most, about.
 ROWS_PER_FILE = 2_000_000
@@ -74,6 +74,17 @@ CAMPAIGN_DAILY_TABLE = TableSpec(
     ("project", "dataset", "platform", "account_id", "campaign_id", "metric_date"),
     ("project", "dataset", "metric_date"))
 
+# Dashboard rows lie apart per project and client.  ``client`` names the folder; the key itself stays in the rows,
+# because a folder name cannot tell an empty key from a missing one.
+CLIENT_DASHBOARD_TABLE = TableSpec(
+    T.StructType([T.StructField(c, T.StringType()) for c in ("client_key", "platform", "entity_level", "account_id", "id")]
+                 + [T.StructField("metric_date", T.DateType())]
+                 + [T.StructField(c, T.StringType()) for c in ("name", "campaign_id")]
+                 + [f for f in ACCOUNT_DAILY.fields if f.name in MEASURES]
+                 + [T.StructField(c, T.StringType()) for c in ("project", "client")]),
+    ("client_key", "platform", "entity_level", "account_id", "id", "metric_date"),
+    ("project", "client", "metric_date"))
+
 WAREHOUSE_TABLES = {"metrics_daily": METRICS_DAILY_TABLE, "metrics_account_daily": ACCOUNT_DAILY_TABLE,
                     "metrics_campaign_daily": CAMPAIGN_DAILY_TABLE}
 
