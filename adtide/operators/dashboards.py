@@ -6,6 +6,8 @@ computed once and then given to every client that has it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +65,22 @@ def creative_level(L: Landing, accounts: DataFrame) -> DataFrame:
     return _level(rows, "linkedin", "creative", "id", "name", "campaign_id")
 
 
-def client_days(L: Landing, owners: DataFrame) -> DataFrame:
-    """One row per client, entity and day.
+def client_levels(L: Landing, owners: DataFrame) -> Iterator[DataFrame]:
+    """One row per client, entity and day; a DataFrame for each level in turn.
 
     ``owners`` has one row per client and account: ``source``, ``account_id`` and the client's columns,
-    which the result keeps.
+    which the result keeps.  Store each level before asking for the next: one plan of all levels would
+    be too large for the driver.
     """
-    accounts = owners.select("source", "account_id").distinct()
+    owners = D.written_once(L, owners.withColumnRenamed("source", "platform"), "owners")
+    accounts = owners.select(F.col("platform").alias("source"), "account_id").distinct()
+
+    def owned(rows: DataFrame) -> DataFrame:
+        return rows.join(owners, ["platform", "account_id"])
+    yield owned(account_level(L, accounts))
     # Campaign days serve two levels; they are few next to the facts that they come from.
     campaigns = D.written_once(L, C.campaign_days(L, accounts=accounts), "campaign_days")
-    levels = [account_level(L, accounts), _level(campaigns, F.col("platform"), "campaign", "campaign_id", "campaign_name", "campaign_id"),
-              adset_level(L, accounts), group_level(L, accounts, campaigns), creative_level(L, accounts)]
-    rows = levels[0]
-    for level in levels[1:]:
-        rows = rows.unionByName(level)
-    return rows.join(owners.withColumnRenamed("source", "platform"), ["platform", "account_id"])
+    yield owned(_level(campaigns, F.col("platform"), "campaign", "campaign_id", "campaign_name", "campaign_id"))
+    yield owned(adset_level(L, accounts))
+    yield owned(group_level(L, accounts, campaigns))
+    yield owned(creative_level(L, accounts))

@@ -598,8 +598,8 @@ def client_dashboard_daily(spark, root):
     path, spec = f"{run}/client_dashboard_daily", W.CLIENT_DASHBOARD_TABLE
     clients = REG.load_sync_clients(L.registry_entries)
     owners = REG.client_accounts(clients).join(clients.select("client_key", "project"), "client_key")
-    rows = DB.client_days(L, owners).withColumn("client", F.col("client_key"))
-    rows.select(*spec.schema.names).write.parquet(f"{run}/rows")
+    for level in DB.client_levels(L, owners):
+        level.withColumn("client", F.col("client_key")).select(*spec.schema.names).write.mode("append").parquet(f"{run}/rows")
     W.ensure_table(spark, path, spec)
     W.replace_dates(spark, path, f"{run}/rows", spec)
     return W.read_stored(spark, path, spec).select(*spec.key, "name", "campaign_id", *MEASURES)
