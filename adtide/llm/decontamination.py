@@ -18,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adtide.llm.words import LOWER, MULTIPLIER, chunks, hash_spans, trim, words
+from adtide.session import run_dir
 
 WINDOW = 5
 SHARE = 0.8
@@ -176,27 +178,61 @@ def document_windows(documents: DataFrame, known: np.ndarray, kinds: list[int])
     return documents.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(run, SCHEMA)
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
-    """doc_id, item_id, share of the item's windows found, and changed: whether slot values differ from the item's."""
+def ranked_windows(benchmark: DataFrame, share: float) -> DataFrame:
+    """The windows of all items, each item's numbers of places, and whether a window is telling.
+
+    A document that holds ``share`` of an item's places misses few of them, so it holds at least one of any larger set of
+    places.  Telling windows are such a set, made of the places whose windows the fewest items share.
+    """
     items = benchmark_windows(benchmark).select(
         F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "exact")
     # Windows that must keep their words are missing from a copy with other values, so the others also count by themselves.
-    free_place = F.when(F.col("exact") <= 0, F.col("item_place"))
-    size = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"), F.countDistinct(free_place).alias("n_free"))
+    items = items.withColumn("free", F.col("exact") <= 0)
+    item, rarest = Window.partitionBy("item_id"), ("common", "item_place")
+    ranked = items.join(items.groupBy("window").agg(F.count("*").alias("holders")), "window").withColumn(
+        "common", F.max("holders").over(Window.partitionBy("item_id", "item_place"))).withColumns({
+            "rank": F.dense_rank().over(item.orderBy(*rarest)),
+            "free_rank": F.when(F.col("free"), F.dense_rank().over(Window.partitionBy("item_id", "free").orderBy(*rarest)))}).withColumns({
+                "n_windows": F.max("rank").over(item), "n_free": F.max("free_rank").over(item)})
+    # The small number keeps rounding from making the set too small.
+    within = lambda rank, size: F.coalesce(F.col(rank) <= F.col(size) - F.ceil(F.col(size) * share - 1e-6) + 1, F.lit(False))
+    return ranked.withColumn("telling", within("rank", "n_windows") | within("free_rank", "n_free")).drop("holders", "common", "rank", "free_rank")
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
+    """doc_id, item_id, share of the item's windows found, and changed: whether slot values differ from the item's.
+
+    Telling windows name the items that a document may hold, and only these are compared in full.  A phrase that many
+    items and many documents share thus does not join them all.
+    """
+    spark = documents.sparkSession
+    path = run_dir(spark, "benchmark-leaks")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+    items = stored(ranked_windows(benchmark, share), "items")
     # The filter has a fixed size, whatever the size of the benchmark; a fuller one only lets more windows into the join.
     known = np.zeros(FILTER_SIZE, bool)
     marks = items.select(F.expr(f"cast(window & {FILTER_SIZE - 1} as int)").alias("mark"), "exact").distinct().toArrow()
     known[np.asarray(marks.column("mark"), dtype=np.int64)] = True
     kinds = sorted(set(marks.column("exact").to_pylist()) - {0})
-    found = document_windows(documents, known, kinds).join(items, "window")
+    windows = stored(document_windows(documents, known, kinds), "documents")
+
+    possible = windows.select("id", "window").join(items.where("telling").select("window", "item_id"), "window").select(
+        F.col("id").alias("doc_id"), F.col("item_id").alias("held")).distinct()
+    wanted = possible.join(items, F.col("held").eqNullSafe(F.col("item_id"))).withColumnRenamed("window", "item_window")
+    found = wanted.join(windows, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("item_window") == F.col("window")))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    passages = found.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"), F.collect_set(free_place).alias("free"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    sizes = [F.first(name).alias(name) for name in ("n_windows", "n_free")]
+    passages = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.collect_set("item_place").alias("places"), F.collect_set(F.when(F.col("free"), F.col("item_place"))).alias("free"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"), *sizes)
     consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
     count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
     matched = passages.where(consistent).groupBy("doc_id", "item_id").agg(
         count("places").alias("matched"), count("free").alias("matched_free"),
-        F.max(F.exists("pairs", lambda x: x["item_slots"] != x["slots"])).alias("changed"))
-    result = matched.join(size, matched.item_id.eqNullSafe(size.item_id)).drop(size.item_id)
-    share_found = F.greatest(F.col("matched") / F.col("n_windows"), F.col("matched_free") / F.nullif(F.col("n_free"), F.lit(0)))
-    return result.withColumn("share", share_found).where(F.col("share") >= share).select("doc_id", "item_id", "share", "changed")
+        F.max(F.exists("pairs", lambda x: x["item_slots"] != x["slots"])).alias("changed"), *sizes)
+    share_found = F.greatest(F.col("matched") / F.col("n_windows"), F.col("matched_free") / F.col("n_free"))
+    return matched.withColumn("share", share_found).where(F.col("share") >= share).select("doc_id", "item_id", "share", "changed")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from adtide.llm.words import SPACE, chunks, hash_spans, text_bytes
+from adtide.llm.words import MULTIPLIER, chunks, hash_spans, text_bytes
 from adtide.session import run_dir
 
 END_ID = 0
@@ -38,6 +38,7 @@ WORD = np.uint64(32)
 #: Pieces that a tokenizer remembers, and the most ids of one.
 SLOTS = 1 << 22
 SLOT_IDS = 8
+MARK_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 FILE_SCHEMA = ("segment long, doc_ids binary, lengths binary, symbols binary, frequencies binary, "
                "blocks array<struct<n_tokens: int, crc32: long, states: binary, offsets: binary, words: binary>>")
@@ -61,18 +62,26 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def piece_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A second, 32-bit hash of each piece, from its length and last eight bytes; ``data`` must end in eight spare bytes."""
+    length = ends - starts
+    eight = np.ndarray((len(data) - 7,), np.uint64, data, strides=(1,))
+    last = eight[np.where(length > 8, ends - 8, starts)] & (~np.uint64(0) >> (8 * (8 - np.clip(length, 1, 8))).astype(np.uint64))
+    return ((last ^ length.astype(np.uint64) * MULTIPLIER) * MARK_FACTOR >> np.uint64(32)).astype(np.uint32)
+
+
 class PieceTokenizer:
     """Ids of whole texts; a piece of text seen before is mostly remembered.
 
     Memory is fixed: a piece's hash names its only slot, which the first piece keeps, as common ones come early.
-    Pieces of more than SLOT_IDS ids are not remembered.
+    Pieces of more than SLOT_IDS ids are not remembered.  Pieces are the same if their hashes and marks are.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
-        self.keys, self.count = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.uint8)
+        self.keys, self.marks, self.count = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.uint32), np.zeros(SLOTS, np.uint8)
         self.ids = np.zeros((SLOTS, SLOT_IDS), np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +90,14 @@ class PieceTokenizer:
         starts = piece_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
         padded = np.append(data, np.zeros(8, np.uint8))
-        hashes, index, inverse = np.unique(hash_spans(padded, starts, ends), return_index=True, return_inverse=True)
-        slot = (hashes >> np.uint64(20)).astype(np.int64) % SLOTS
-        known = (self.keys[slot] == hashes) & (self.count[slot] > 0)
+        by_piece, marks = hash_spans(padded, starts, ends), piece_marks(padded, starts, ends)
+        hashes, index, inverse = np.unique(by_piece, return_index=True, return_inverse=True)
+        if (other := marks[index][inverse] != marks).any():
+            # Different pieces with one hash get hashes of their own.
+            by_piece[other] ^= marks[other] * MULTIPLIER
+            hashes, index, inverse = np.unique(by_piece, return_index=True, return_inverse=True)
+        marks, slot = marks[index], (hashes >> np.uint64(20)).astype(np.int64) % SLOTS
+        known = (self.keys[slot] == hashes) & (self.marks[slot] == marks) & (self.count[slot] > 0)
         count = self.count[slot].astype(np.int64)
         new, old = np.flatnonzero(~known), np.flatnonzero(known)
         found, count[new] = self.tokenize(data, starts[index[new]], ends[index[new]])
@@ -94,7 +108,7 @@ class PieceTokenizer:
         pool = np.concatenate([remembered, found])
 
         short = new[(count[new] <= SLOT_IDS) & (count[new] > 0) & (self.count[slot[new]] == 0)]
-        self.keys[slot[short]], self.count[slot[short]] = hashes[short], count[short]
+        self.keys[slot[short]], self.marks[slot[short]], self.count[slot[short]] = hashes[short], marks[short], count[short]
         self.ids[slot[short]] = np.append(pool, np.zeros(SLOT_IDS, np.uint32))[at[short, None] + np.arange(SLOT_IDS)]
 
         count = count[inverse]

@@ -176,3 +176,20 @@ def test_items_quoted_inside_a_line_are_found(spark):
     table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
     got = {(r.doc_id, r.item_id, r.share, r.changed) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
     assert got == {(1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 1, 1.0, False)}
+
+
+def test_leaks_among_items_that_share_phrases_equal_brute_force(spark):
+    rng = random.Random(3)
+    phrases = [" ".join(rng.choices("red green blue pink gray black white brown".split(), k=rng.randint(3, 6))) for _ in range(12)]
+    text = lambda size: " ".join(rng.choice(phrases) for _ in range(size))
+    items = {i: text(rng.randint(1, 4)) for i in range(60)} | {60: "red", 61: "blue pink", 62: None}
+    texts = {i: text(rng.randint(0, 12)) for i in range(80)} | {80 + i: f"gray {t} red" for i, t in items.items() if t} | {None: items[0]}
+
+    def holds(document: str, item: str) -> bool:
+        own, size = item.split(), min(5, len(item.split()))
+        runs = [" ".join(own[i:i + size]) for i in range(len(own) - size + 1)]
+        return sum(f" {r} " in f" {document} " for r in runs) >= 0.8 * len(runs)
+
+    table = lambda rows, id_: spark.createDataFrame(list(rows.items()), f"{id_} long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert got == {(d, i) for d, t in texts.items() for i, item in items.items() if item and holds(t, item)}

@@ -45,6 +45,17 @@ def test_token_files_hold_exactly_the_tokenizer_ids(spark, documents, no_documen
     assert token_files.tokenized_documents(spark, no_documents, tokenizer_path()).count() == 0
 
 
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch, rows):
+    plain = token_files.hash_spans
+    monkeypatch.setattr(token_files, "hash_spans", lambda *spans: plain(*spans) & np.uint64(3 << 20))
+    encoder = token_files.PieceTokenizer(tokenizer_path())
+    for part in (rows[:90], rows[90:], rows[:90]):
+        texts = [r[1] or "" for r in part]
+        wanted = [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [token_files.END_ID] for t in texts]
+        ids, lengths = encoder.encode(pa.array(texts))
+        assert lengths.tolist() == [len(w) for w in wanted] and ids.tolist() == [i for w in wanted for i in w]
+
+
 @pytest.mark.parametrize("size", [1, 2047, 2048, 2049, token_files.CHECKPOINT_STEPS * token_files.LANES + 5])
 def test_entropy_coding_round_trip_and_damage(size):
     ids = (np.random.default_rng(size).zipf(1.3, size) % 50_000).astype(np.uint32)
