@@ -100,24 +100,30 @@ def by_shard(keys: np.ndarray, bits: int, shard_bits: int) -> Iterator[tuple[int
     yield from zip(shard[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)])
 
 
+def chunk_index(texts: pa.RecordBatch, chunk: int, shard_bits: int) -> pa.RecordBatch:
+    """A chunk's tokens and (word, class) pairs, and its word pairs by shard, with counts in texts to learn from."""
+    # Tokens do not depend on other texts, so a few texts at a time save memory.
+    pairs, lengths = (np.concatenate(p) for p in zip(*(tokens(part.column("text")) for part in chunks([texts], size=CHUNK_BYTES // 4))))
+    learned = np.repeat(np.asarray(texts.column("learn").fill_null(False).cast(pa.int8())), lengths)
+
+    def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, place = np.unique(values, return_inverse=True)
+        return found, np.bincount(place, learned, len(found)).astype(np.int64), place.astype(np.uint32)
+    keys, counts, place = distinct(pairs)
+    rows = [(chunk, TEXTS, pack_sorted(keys), pack(counts), pack(place), pack(lengths.astype(np.uint32)), texts.column("doc_id").to_pylist())]
+    both, counts, _ = distinct(word_pairs(pairs))
+    for shard, a, b in by_shard(both, PAIR_BITS, shard_bits):
+        rows.append((chunk, shard, pack_sorted(both[a:b]), pack(counts[a:b]), None, None, None))
+    kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4, pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in INDEX.split(", ")])
+
+
 def write_index(documents: DataFrame, learn: Column, path: str, shard_bits: int) -> None:
-    """Write every chunk's tokens and (word, class) pairs, and its word pairs by shard, with counts in texts to learn from."""
+    """Write the index of every chunk of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in chunks(batches, size=CHUNK_BYTES):
-            pairs, lengths = tokens(batch.column("text"))
-            keys, place = np.unique(pairs, return_inverse=True)
-            both, both_place = np.unique(word_pairs(pairs), return_inverse=True)
-            learned = np.repeat(np.asarray(batch.column("learn").fill_null(False).cast(pa.int8())), lengths)
-            count = lambda at, size: np.bincount(at, learned, size).astype(np.int64)
-            rows = [(chunk, TEXTS, pack_sorted(keys), pack(count(place, len(keys))), pack(place.astype(np.uint32)),
-                     pack(lengths.astype(np.uint32)), batch.column("doc_id").to_pylist())]
-            counts = count(both_place, len(both))
-            for shard, a, b in by_shard(both, PAIR_BITS, shard_bits):
-                rows.append((chunk, shard, pack_sorted(both[a:b]), pack(counts[a:b]), None, None, None))
-            kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [f.split()[0] for f in INDEX.split(", ")])
-            chunk += 1
+        first = TaskContext.get().partitionId() << 32
+        for i, texts in enumerate(chunks(batches, size=CHUNK_BYTES)):
+            yield chunk_index(texts, first + i, shard_bits)
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn.alias("learn"))
     columns.mapInArrow(run, INDEX).write.option("compression", "uncompressed").parquet(path)
