@@ -70,7 +70,7 @@ def test_pull_health_counts_pulls_on_their_first_landing_day(spark):
     df = spark.createDataFrame(rows, LANDED["pulls"])
     df.write.parquet(land)
     df.limit(1).write.mode("append").parquet(land)      # a page landed twice
-    pull_health.start_pull_health_stream(spark, land, os.path.join(base, "pages"), os.path.join(base, "summary"),
+    pull_health.start_pull_health_stream(spark, land, os.path.join(base, "summary"),
                                          os.path.join(base, "ck")).awaitTermination()
     got = {(r["source"], r["landed_date"]): (r["ok_pulls"], r["error_pulls"], r["pages"])
            for r in pull_health.read_summary(spark, os.path.join(base, "summary")).collect()}
