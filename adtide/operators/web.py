@@ -81,20 +81,30 @@ def web_sessions(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("engagement_time_msec"), F.lit(0)).alias("engagement_msec"))
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """128 bits of the SHA-256 of a row.  Each text follows its length, so neither nulls nor neighbours are mixed up."""
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.left(F.sha2(F.concat(*parts), 256), F.lit(32)))
+
+
 def web_data_quality(events: DataFrame) -> DataFrame:
-    """Per property and event day: rows, exact duplicates, late arrivals, missing ids."""
-    cols = events.columns
-    # Exact copies: group on every column (nulls compare equal in grouping).
-    copies = events.groupBy(*cols).agg(F.count("*").alias("n"))
-    e = _prop_day(copies)
-    return e.groupBy(F.col("property_id").alias("account_id"), F.col("day").alias("event_date")).agg(
+    """Per property and event day: rows, exact duplicates, late arrivals, missing ids.
+
+    Copies are rare, so a task holds nearly one group per event.  A group therefore keeps a digest
+    of all columns instead of the row, and its three flags as bits of one number.
+    """
+    flags = {"late_rows": F.col("shard") > F.col("event_date"), "no_user_rows": F.col("user_pseudo_id").isNull(),
+             "no_session_rows": F.col("session_id").isNull()}
+    bits = {name: 1 << i for i, name in enumerate(flags)}
+    marks = sum((F.when(flag, bits[name]).otherwise(0) for name, flag in flags.items()), F.lit(0))
+    copies = _prop_day(events.withColumns({"digest": _row_digest(events.columns), "marks": marks})).groupBy(
+        F.col("property_id").alias("account_id"), F.col("day").alias("event_date"), "marks", "digest").agg(
+        F.count("*").alias("n"))
+    return copies.groupBy("account_id", "event_date").agg(
         F.sum("n").alias("rows"), (F.sum("n") - F.count("*")).alias("duplicate_rows"),
-        F.sum(F.when(F.col("shard") > F.col("event_date"), F.col("n")).otherwise(0)).alias("late_rows"),
-        F.sum(F.when(F.col("user_pseudo_id").isNull(), F.col("n")).otherwise(0)).alias("no_user_rows"),
-        F.sum(F.when(F.col("session_id").isNull(), F.col("n")).otherwise(0)).alias("no_session_rows"),
-    ).select("account_id", "event_date", *[F.col(c).cast("bigint") for c in
-                                          ("rows", "duplicate_rows", "late_rows", "no_user_rows",
-                                           "no_session_rows")])
+        *[F.sum(F.when(F.col("marks").bitwiseAND(bit) > 0, F.col("n")).otherwise(0)).alias(name)
+          for name, bit in bits.items()])
 
 
 def approx_daily_users(events: DataFrame, lg_k: int = USERS_LG_K) -> DataFrame:

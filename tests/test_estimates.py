@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from adtide.operators import analytics as AN
 from adtide.operators import daily as D
 from adtide.operators import web as WEB
+from adtide.schemas import LANDED
 from adtide.sources.tables import Landing
 
 
@@ -92,3 +94,19 @@ def test_forecast_beats_nothing_on_held_out_days(spark, root):
 def test_exact_web_counts_do_not_copy_events(spark, root):
     counts = WEB.web_event_counts(Landing(spark, root).web_events)
     assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_web_data_quality_keeps_digests_and_tells_similar_rows_apart(spark):
+    """All rows are made up: one copy, and rows whose joined texts are equal or differ in a null only."""
+    day = "20250702"
+    rows = [("properties/1", day, day, 1, "view", "u", 1, "https://a.example/", None, "WEB"),
+            ("properties/1", day, day, 1, "view", "u", 1, "https://a.example/", None, "WEB"),
+            ("analytics_1", day, day, 1, "view", "u", 1, "https://a.example/", None, "WEB"),
+            ("properties/1", day, day, 1, "vie", "wu", 1, "https://a.example/", None, "WEB"),
+            ("properties/1", "20250703", day, 1, "view", None, None, "https://a.example/", 1, "WEB"),
+            ("properties/1", "20250703", day, 1, "view", "", None, "https://a.example/", 1, "WEB"),
+            ("properties/1", "20250703", day, 1, "view", "-", 1, "https://a.example/", None, "WEB")]
+    found = WEB.web_data_quality(spark.createDataFrame(rows, LANDED["web_events"]))
+    assert [tuple(r)[2:] for r in found.collect()] == [(7, 1, 3, 1, 2)]
+    grouped = re.findall(r"Aggregate\(keys=\[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert grouped and not any("page_location" in keys for keys in grouped)
